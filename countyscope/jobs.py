@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import outages
+from countyscope.operators.correlation import correlation_matrix
+from countyscope.plans import county_table, facilities, indicators, outages, temperatures
+from countyscope.session import materialize
 from countyscope.sources.tables import read_table
 
 
@@ -66,3 +68,192 @@ def outage_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_samples_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and per-column type and present values of the sample table."""
     return outages.samples_profile(_samples(spark, data_dir))
+
+
+# ---- indicators ----------------------------------------------------------------------------
+
+def _wide(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    long = read_table(spark, data_dir, f"{source}_long")
+    return indicators.wide_indicators(long, indicators.SOURCES[source])
+
+
+def education_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education indicators for 2023, one text column per attribute (safe names)."""
+    return _wide(spark, data_dir, "education")
+
+
+def poverty_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poverty indicators for 2023, one text column per attribute."""
+    return _wide(spark, data_dir, "poverty")
+
+
+def unemployment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unemployment indicators for 2023, one text column per attribute."""
+    return _wide(spark, data_dir, "unemployment")
+
+
+def population_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population indicators for 2023, one text column per attribute."""
+    return _wide(spark, data_dir, "population")
+
+
+def county_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four wide tables joined into one row per integer area key."""
+    return indicators.demographics([_wide(spark, data_dir, s) for s in indicators.SOURCE_ORDER])
+
+
+def indicator_duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (area, attribute) cells in the long tables."""
+    longs = {s: read_table(spark, data_dir, f"{s}_long") for s in indicators.SOURCE_ORDER}
+    return indicators.duplicate_cells(longs)
+
+
+# ---- temperatures --------------------------------------------------------------------------
+
+def county_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One county code per adjacency-list label."""
+    return temperatures.name_lookup(read_table(spark, data_dir, "county_adjacency"))
+
+
+def county_temperatures_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature rows with their county code."""
+    return temperatures.keyed_temperatures(read_table(spark, data_dir, "county_temperature"),
+                                           read_table(spark, data_dir, "county_adjacency"))
+
+
+def unmatched_temperature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature rows that get no county code, with the reason."""
+    return temperatures.unmatched_temperatures(read_table(spark, data_dir, "county_temperature"),
+                                               read_table(spark, data_dir, "county_adjacency"))
+
+
+# ---- facilities ----------------------------------------------------------------------------
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facilities.located_facilities(read_table(spark, data_dir, "facility_sites"),
+                                         read_table(spark, data_dir, "county_shapes"))
+
+
+def facility_county_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility with usable coordinates and the county containing it."""
+    return _located(spark, data_dir)
+
+
+def county_facility_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, aligned lists of facility names, power use and carbon emission."""
+    return facilities.county_facility_lists(_located(spark, data_dir))
+
+
+def county_facility_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, facility count and mean power use and carbon emission."""
+    return facilities.county_facility_energy(_located(spark, data_dir))
+
+
+def unlocated_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities without a county, with the reason."""
+    return facilities.unlocated_facilities(read_table(spark, data_dir, "facility_sites"),
+                                           read_table(spark, data_dir, "county_shapes"))
+
+
+def county_boundary_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated boundaries with ring count, point count and bounding box."""
+    return facilities.boundary_index(read_table(spark, data_dir, "county_shapes"))
+
+
+# ---- county table --------------------------------------------------------------------------
+
+def _county_sources(spark: SparkSession, data_dir: str):
+    rollup = county_outage_rollup(spark, data_dir)
+    lists = county_facility_lists(spark, data_dir)
+    demo = county_demographics(spark, data_dir)
+    temps = county_temperatures_keyed(spark, data_dir)
+    return rollup, lists, demo, temps
+
+
+def _modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return county_table.modelling_table(*_county_sources(spark, data_dir))
+
+
+def county_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numeric row per county joined from outages, facilities, demographics and temperatures."""
+    return _modelling_table(spark, data_dir)
+
+
+def county_modelling_table_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table with a missing facility count read as zero."""
+    return county_table.filled_modelling_table(_modelling_table(spark, data_dir))
+
+
+def county_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap of county keys across the four sources."""
+    return county_table.join_coverage(*_county_sources(spark, data_dir))
+
+
+def indicator_unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present but non-numeric text values per demographic and temperature column."""
+    return county_table.unparsed_values(county_demographics(spark, data_dir),
+                                        county_temperatures_keyed(spark, data_dir))
+
+
+def modelling_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the modelling table."""
+    return county_table.missing_report(_modelling_table(spark, data_dir))
+
+
+def modelling_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and complete-row count of the modelling table."""
+    return county_table.complete_rows(_modelling_table(spark, data_dir))
+
+
+def modelling_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, present values and row count per column of the modelling table."""
+    return county_table.profile(_modelling_table(spark, data_dir))
+
+
+def county_correlations_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation matrix of every numeric column of the modelling table."""
+    return county_table.correlations(materialize(_modelling_table(spark, data_dir)))
+
+
+def county_correlations_with_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation matrix over counties with at least one data center."""
+    return county_table.correlations(materialize(_modelling_table(spark, data_dir)), with_facilities_only=True)
+
+
+def county_correlations_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation matrix of the measures, county code left out."""
+    return county_table.correlations(materialize(_modelling_table(spark, data_dir)), exclude=("fips_code",))
+
+
+def correlation_shift_with_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort-minus-all correlation differences."""
+    return county_table.correlation_shift(materialize(_modelling_table(spark, data_dir)))
+
+
+def strongest_outage_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten measures most correlated with total outage hours."""
+    return county_table.strongest_correlates(county_correlations_all(spark, data_dir))
+
+
+def outage_facility_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight outage and facility measures for every county with outages."""
+    return county_table.outage_facility_measures(county_outage_rollup(spark, data_dir),
+                                                 county_facility_lists(spark, data_dir), how="left")
+
+
+def matched_county_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight measures for counties with both outages and data centers."""
+    return county_table.outage_facility_measures(county_outage_rollup(spark, data_dir),
+                                                 county_facility_lists(spark, data_dir), how="inner")
+
+
+def outage_facility_correlations_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations of the eight measures over counties with outages and data centers."""
+    rows = materialize(matched_county_measures(spark, data_dir))
+    return correlation_matrix(rows, county_table.EIGHT_MEASURES)
+
+
+def outage_facility_correlations_outage_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations of the eight measures over every county with outages."""
+    rows = materialize(outage_facility_measures(spark, data_dir))
+    return correlation_matrix(rows, county_table.EIGHT_MEASURES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics, adaptive execution (partition
 # coalescing and skew-join splitting at run time), UTC session time and no UI.
@@ -51,3 +51,16 @@ def shared_work_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate table feeds several passes (statistics, then a
+    scan; a model fit, then scoring), so the upstream plan runs once and a lost
+    executor only recomputes from the checkpoint.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(shared_work_dir(df.sparkSession), "rdd"))
+    return df.checkpoint(eager=True)
