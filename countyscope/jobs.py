@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.operators.correlation import correlation_matrix
-from countyscope.plans import county_table, facilities, indicators, outages, temperatures
+from countyscope.plans import county_table, facilities, indicators, modelling, outages, temperatures
 from countyscope.session import materialize
 from countyscope.sources.tables import read_table
 
@@ -257,3 +257,77 @@ def outage_facility_correlations_outage_counties(spark: SparkSession, data_dir:
     """Correlations of the eight measures over every county with outages."""
     rows = materialize(outage_facility_measures(spark, data_dir))
     return correlation_matrix(rows, county_table.EIGHT_MEASURES)
+
+
+# ---- model ---------------------------------------------------------------------------------
+
+def _model(spark: SparkSession, data_dir: str) -> modelling.FittedModel:
+    return modelling.fit_model(materialize(_modelling_table(spark, data_dir)))
+
+
+def cleaned_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete county rows, features scaled to [0, 1], outage hours as the label."""
+    cleaned, _ = modelling.cleaned_inputs(materialize(_modelling_table(spark, data_dir)))
+    return cleaned
+
+
+def standardized_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population z-scores of every model feature, in long form."""
+    rows, features = modelling.complete_feature_rows(materialize(_modelling_table(spark, data_dir)))
+    return modelling.standardized_long(rows, features)
+
+
+def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible split of the model rows, one fifth for testing."""
+    cleaned, _ = modelling.cleaned_inputs(materialize(_modelling_table(spark, data_dir)))
+    return modelling.split_inputs(cleaned).select("fips_code", "is_test")
+
+
+def lasso_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out MAE and RMSE of the Lasso model of outage hours."""
+    return modelling.test_metrics(_model(spark, data_dir))
+
+
+def lasso_coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by absolute Lasso coefficient."""
+    return modelling.coefficient_ranking(_model(spark, data_dir))
+
+
+def lasso_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso predictions for the held-out counties."""
+    return _model(spark, data_dir).scored_test()
+
+
+def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out row and feature, the linear model's attribution."""
+    return modelling.shap_values(_model(spark, data_dir))
+
+
+def shap_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution."""
+    return modelling.shap_summary(_model(spark, data_dir))
+
+
+def permutation_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by the fall in held-out R squared when permuted."""
+    return modelling.permutation_ranking(_model(spark, data_dir))
+
+
+def partial_dependence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average prediction over a grid of the first two features."""
+    return modelling.dependence_curves(_model(spark, data_dir))
+
+
+def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five features kept by repeated Lasso refits."""
+    return modelling.elimination(_model(spark, data_dir))
+
+
+def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest impurity importances of the model features."""
+    return modelling.forest_ranking(_model(spark, data_dir))
+
+
+def lime_local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local surrogate explanations of the held-out predictions."""
+    return modelling.local_explanations(_model(spark, data_dir))

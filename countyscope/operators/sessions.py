@@ -6,20 +6,22 @@ than ``max_gap_minutes`` after the group's latest earlier sample; a gap of exact
 rows count each time.
 
 Design for skew. One group (a county) may hold a large share of all rows, so no
-step partitions by the group alone over raw rows:
+step partitions raw rows by the group alone, and the sample table is scanned once:
 
 1. Samples are pre-aggregated to one row per distinct ``(group, time)`` with the
    total value and the copy count (map-side partial aggregation absorbs copies).
-2. The previous time of each distinct time is found with ``lag`` inside
-   ``(group, day)`` partitions, which hold at most one day of distinct times.
-   The first time of a day looks up the last time of the group's previous
-   non-empty day in a per-day summary table.
-3. Event numbers are a running count of event starts: per-day start counts are
-   prefix-summed over the small per-day table and added to the running count
-   inside each day.
-
-Every window therefore sees at most one group-day of distinct times, or one
-group's list of days.
+2. Distinct times are partitioned by ``(group, calendar day)``. Because the gap
+   limit is shorter than a day, only times in the last ``max_gap`` of the previous
+   calendar day can bridge into a day; those times are also sent, marked as
+   carried, to the next day's partition. A ``lag`` inside each day partition then
+   gives every real time its true predecessor.
+3. Inside a day, a running count of event starts cuts the day into segments.
+   Segment 0 continues an event from an earlier day; the others open events.
+4. Segments (a handful per group-day) are numbered per group with a running sum
+   of openings, and events are the sums over their segments.
+
+Every window sees at most one group-day of distinct times, or one group's list
+of day segments. No self-join is needed to build events.
 """
 
 from __future__ import annotations
@@ -30,57 +32,46 @@ from pyspark.sql import functions as F
 from countyscope.functions.columns import add_minutes, hours_between
 
 
-def tag_sample_times(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135) -> DataFrame:
-    """One row per distinct (keys, ts): ``_magnitude`` (total value), ``_copies`` and ``event_no``.
-
-    ``samples`` must already be filtered to the rows that take part in events.
-    """
+def day_partitioned_points(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int) -> DataFrame:
+    """Distinct (keys, ts) with ``_magnitude``, ``_copies``, ``_day`` and ``_seg``
+    (segment number within the group-day); carried rows are dropped again."""
     keys = list(keys)
-    points = (
-        samples.groupBy(*keys, ts)
-        .agg(F.sum(value).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_day", F.to_date(F.col(ts)))
-    )
-    in_day = Window.partitionBy(*keys, "_day").orderBy(ts)
-    points = points.withColumn("_prev", F.lag(ts).over(in_day))
-
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    days = (
-        points.groupBy(*keys, "_day")
-        .agg(F.max(ts).alias("_day_last"))
-        .withColumn("_prev_day_last", F.lag("_day_last").over(by_day))
-        .select(*keys, "_day", "_prev_day_last")
-    )
-    previous = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    opens = previous.isNull() | (F.col(ts) > add_minutes(previous, max_gap_minutes))
-    points = (
-        points.join(days, on=[*keys, "_day"], how="inner")
-        .withColumn("_start", F.when(opens, 1).otherwise(0))
-        .drop("_prev", "_prev_day_last")
-    )
-
-    starts = (
-        points.groupBy(*keys, "_day")
-        .agg(F.sum("_start").alias("_day_starts"))
-        .withColumn("_starts_before", F.coalesce(
-            F.sum("_day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(*keys, "_day", "_starts_before")
-    )
-    running = F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        points.join(starts, on=[*keys, "_day"], how="inner")
-        .withColumn("event_no", (F.col("_starts_before") + running).cast("bigint"))
-        .drop("_start", "_starts_before", "_day")
-    )
+    points = samples.groupBy(*keys, ts).agg(F.sum(value).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"))
+    day = F.to_date(F.col(ts))
+    next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
+    late = F.col(ts) >= next_midnight - F.expr(f"INTERVAL {int(max_gap_minutes)} MINUTES")
+    own = F.struct(day.alias("d"), F.lit(False).alias("c"))
+    carried = F.struct(F.date_add(day, 1).alias("d"), F.lit(True).alias("c"))
+    rows = points.select(*keys, ts, "_magnitude", "_copies",
+                         F.explode(F.when(late, F.array(own, carried)).otherwise(F.array(own))).alias("_dc"))
+    rows = rows.select(*keys, ts, "_magnitude", "_copies", F.col("_dc.d").alias("_day"), F.col("_dc.c").alias("_carry"))
+    in_day = Window.partitionBy(*keys, "_day").orderBy(ts, "_carry")
+    prev = F.lag(ts).over(in_day)
+    rows = rows.withColumn("_prev", prev)
+    opens = F.col("_prev").isNull() | (F.col(ts) > add_minutes("_prev", max_gap_minutes))
+    rows = rows.withColumn("_open", F.when(~F.col("_carry") & opens, 1).otherwise(0))
+    rows = rows.withColumn("_seg", F.sum("_open").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.filter(~F.col("_carry")).select(*keys, ts, "_magnitude", "_copies", "_day", "_seg")
+
+
+def numbered_segments(points: DataFrame, keys, ts: str) -> DataFrame:
+    """Per (keys, _day, _seg): first and last time, totals and the group's event_no."""
+    keys = list(keys)
+    segments = points.groupBy(*keys, "_day", "_seg").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
+    by_time = Window.partitionBy(*keys).orderBy("_first").rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.when(F.col("_seg") > 0, 1).otherwise(0)
+    return segments.withColumn("event_no", F.sum(opens).over(by_time).cast("bigint"))
 
 
-def events_from_tagged(tagged: DataFrame, keys, ts: str, step_minutes: int = 15) -> DataFrame:
+def events_from_segments(segments: DataFrame, keys, step_minutes: int = 15) -> DataFrame:
     """One row per event: start_time, end_time (last sample plus one step), duration_hrs,
     magnitude and sample_count (repeated rows included)."""
     keys = list(keys)
     return (
-        tagged.groupBy(*keys, "event_no")
-        .agg(F.min(ts).alias("start_time"), F.max(ts).alias("_last"),
+        segments.groupBy(*keys, "event_no")
+        .agg(F.min("_first").alias("start_time"), F.max("_last").alias("_last"),
              F.sum("_magnitude").alias("magnitude"), F.sum("_copies").alias("sample_count"))
         .withColumn("end_time", add_minutes("_last", step_minutes))
         .withColumn("duration_hrs", hours_between("start_time", "end_time"))
@@ -91,5 +82,13 @@ def events_from_tagged(tagged: DataFrame, keys, ts: str, step_minutes: int = 15)
 def sessionize(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135,
                step_minutes: int = 15) -> DataFrame:
     """Events of ``samples`` (see module doc), one row per (keys, event_no)."""
-    tagged = tag_sample_times(samples, keys, ts, value, max_gap_minutes)
-    return events_from_tagged(tagged, keys, ts, step_minutes)
+    points = day_partitioned_points(samples, keys, ts, value, max_gap_minutes)
+    return events_from_segments(numbered_segments(points, keys, ts), keys, step_minutes)
+
+
+def tag_sample_times(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135) -> DataFrame:
+    """One row per distinct (keys, ts) with its ``event_no``."""
+    keys = list(keys)
+    points = day_partitioned_points(samples, keys, ts, value, max_gap_minutes)
+    numbers = numbered_segments(points, keys, ts).select(*keys, "_day", "_seg", "event_no")
+    return points.join(numbers, on=[*keys, "_day", "_seg"], how="inner").select(*keys, ts, "event_no")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countyscope.functions.columns import add_minutes
 from countyscope.operators.profile import table_profile
 from countyscope.operators.ranking import top_k
-from countyscope.operators.sessions import events_from_tagged, tag_sample_times
+from countyscope.operators.sessions import sessionize, tag_sample_times
 from countyscope.sources.tables import require_columns
 
 GROUP_KEYS = ["fips_code", "county", "state"]
@@ -37,13 +37,9 @@ def kept_samples(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return samples.select(*SAMPLE_COLUMNS).filter(present & (F.col(VALUE) >= threshold))
 
 
-def tagged_times(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    return tag_sample_times(kept_samples(samples, threshold), GROUP_KEYS, TIME, VALUE, MAX_GAP_MINUTES)
-
-
 def outage_events(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """One row per event: keys, event_no, start_time, end_time, duration_hrs, magnitude, sample_count."""
-    return events_from_tagged(tagged_times(samples, threshold), GROUP_KEYS, TIME, STEP_MINUTES)
+    return sessionize(kept_samples(samples, threshold), GROUP_KEYS, TIME, VALUE, MAX_GAP_MINUTES, STEP_MINUTES)
 
 
 def sample_event_ids(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
