@@ -165,7 +165,7 @@ def _lime_group(features, weights, intercept, quartiles, bin_stats, samples, num
             out[..., j] = np.searchsorted(quartiles[j], values[..., j], side="left")
         return out
 
-    def explain(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def explain(key, pdf):
         row = pdf[list(features)].to_numpy(dtype=float)[0]
         rng = np.random.default_rng([seed, int(key[0]) & 0x7FFFFFFF])
         row_bins = bin_of(row[None, :])[0]

@@ -4,9 +4,10 @@ Each row gets a 64-bit hash of the seed and all its values; the test set is the
 ``ceil(fraction * n)`` rows with the smallest hashes. The choice therefore ignores
 row order and partitioning and repeats exactly for the same seed and rows.
 
-No window sees the whole table: rows are counted per hash-prefix bucket (1,024
-small counts reach the driver), buckets wholly below the cut are test, buckets
-above are train, and only the one bucket holding the cut is ranked.
+The hashed rows are written once to the checkpoint folder. No window sees the
+whole table: rows are counted per hash-prefix bucket (1,024 small counts reach
+the driver), buckets wholly below the cut are test, buckets above are train, and
+only the one bucket holding the cut is ranked.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.session import materialize
+
 BUCKET_BITS = 10
 
 
@@ -31,7 +34,11 @@ def row_hash(df: DataFrame, seed: int) -> F.Column:
 
 def assign_split(df: DataFrame, fraction: float = 0.2, seed: int = 1, flag: str = "is_test") -> DataFrame:
     """``df`` plus a boolean ``flag`` column marking exactly ceil(fraction * n) test rows."""
-    hashed = df.withColumn("_h", row_hash(df, seed)).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
+    # Materialized so the bucket filters below read a plain relation: a filter over a
+    # hash of many computed columns would make the optimizer enumerate every alias
+    # substitution of that expression.
+    hashed = materialize(df.withColumn("_h", row_hash(df, seed))
+                         .withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS)))
     counts = sorted((r["_b"], r["count"]) for r in hashed.groupBy("_b").count().collect())
     n = sum(c for _, c in counts)
     wanted = test_count(n, fraction)
