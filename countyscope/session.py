@@ -21,9 +21,24 @@ DEFAULT_CONF = {
 }
 
 
+def _expose_package_to_local_workers() -> None:
+    """Let local Python workers import this package wherever the driver was started.
+
+    Pandas functions refer to this package's modules by name, so every Python worker
+    must be able to import it. Local workers inherit the environment of the JVM, which
+    inherits ours; on a cluster the package is shipped with ``--py-files`` instead.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = os.environ.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "countyscope",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
+    if master.startswith("local"):
+        _expose_package_to_local_workers()
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
