@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.operators.correlation import correlation_matrix
-from countyscope.plans import county_table, facilities, indicators, modelling, outages, temperatures
+from countyscope.plans import county_table, facilities, indicators, modelling, outages, temperatures, text_cells
 from countyscope.session import materialize
+from countyscope.sources.sinks import write_csv, write_matrix_csv
 from countyscope.sources.tables import read_table
 
 
@@ -70,6 +71,16 @@ def outage_samples_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.samples_profile(_samples(spark, data_dir))
 
 
+def outage_rollup_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county roll-up with list cells as bracketed text, as ``export_outage_rollup`` writes it."""
+    return text_cells.rollup_text(county_outage_rollup(spark, data_dir))
+
+
+def export_outage_rollup(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the county outage roll-up to ``path`` as delimited text."""
+    write_csv(outage_rollup_text_export(spark, data_dir), path)
+
+
 # ---- indicators ----------------------------------------------------------------------------
 
 def _wide(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -259,6 +270,38 @@ def outage_facility_correlations_outage_counties(spark: SparkSession, data_dir:
     return correlation_matrix(rows, county_table.EIGHT_MEASURES)
 
 
+def correlation_matrix_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-county correlation matrix as a square grid with row labels (``position``
+    gives the row order), as ``export_correlation_matrix`` writes it."""
+    return county_table.correlation_grid(materialize(_modelling_table(spark, data_dir)))
+
+
+def export_correlation_matrix(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the all-county correlation matrix to ``path`` as a delimited-text grid."""
+    write_matrix_csv(correlation_matrix_text_export(spark, data_dir), path)
+
+
+# ---- list cells stored as text -------------------------------------------------------------
+
+def _number_list_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_cells.number_list_cells(county_outage_rollup(spark, data_dir), county_facility_lists(spark, data_dir))
+
+
+def list_cells_lenient_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number lists restored leniently from the roll-ups' text cells."""
+    return text_cells.parse_cells_lenient(_number_list_cells(spark, data_dir))
+
+
+def list_cells_strict_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number lists restored strictly from the roll-ups' text cells."""
+    return text_cells.parse_cells_strict(_number_list_cells(spark, data_dir))
+
+
+def facility_count_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility counts read back from the facility-name list cells as text."""
+    return text_cells.facility_name_cells(county_facility_lists(spark, data_dir))
+
+
 # ---- model ---------------------------------------------------------------------------------
 
 def _model(spark: SparkSession, data_dir: str) -> modelling.FittedModel:

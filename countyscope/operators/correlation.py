@@ -107,3 +107,13 @@ def correlation_difference(cohort: DataFrame, everyone: DataFrame) -> DataFrame:
     b = cohort.select("col_a", "col_b", F.col("r").alias("r_cohort"))
     return a.join(b, on=["col_a", "col_b"], how="full").withColumn(
         "difference", F.col("r_cohort") - F.col("r_all")).select("col_a", "col_b", "r_all", "r_cohort", "difference")
+
+
+def matrix_grid(matrix: DataFrame, columns, label: str = "measure") -> DataFrame:
+    """Square grid of a long matrix: one row per ``col_a`` with its ``position`` in
+    ``columns`` and the row label, then one column per ``col_b`` in the same order.
+    The pivot values are given, so Spark needs no extra pass to find them."""
+    columns = list(columns)
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("col_a")).cast("int")
+    grid = matrix.groupBy("col_a").pivot("col_b", columns).agg(F.first("r"))
+    return grid.select(order.alias("position"), F.col("col_a").alias(label), *[F.col(f"`{c}`") for c in columns])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.columns import is_plain_number, to_number
 from countyscope.functions.lists import list_mean, list_sum_double, list_sum_long
-from countyscope.operators.correlation import correlation_difference, correlation_matrix
+from countyscope.operators.correlation import correlation_difference, correlation_matrix, matrix_grid
 from countyscope.operators.profile import complete_row_count, missing_profile, table_profile, unparsed_text_profile
 from countyscope.operators.ranking import top_k
 
@@ -111,13 +111,22 @@ def unparsed_values(demographics: DataFrame, keyed_temperatures: DataFrame) -> D
         unparsed_text_profile(keyed_temperatures, TEMPERATURE_MEASURES, is_plain_number))
 
 
+def numeric_columns(table: DataFrame, exclude=()) -> list:
+    """Names of the table's numeric columns in table order, the key included."""
+    return [f.name for f in table.schema.fields
+            if f.dataType.typeName() in ("long", "integer", "double", "float", "short", "decimal")
+            and f.name not in exclude]
+
+
 def correlations(table: DataFrame, exclude=(), with_facilities_only: bool = False) -> DataFrame:
     """Pairwise-complete correlations of the table's numeric columns."""
     rows = table.filter(F.col("number_of_data_centers") > 0) if with_facilities_only else table
-    cols = [f.name for f in table.schema.fields
-            if f.dataType.typeName() in ("long", "integer", "double", "float", "short", "decimal")
-            and f.name not in exclude]
-    return correlation_matrix(rows, cols, with_rows=with_facilities_only)
+    return correlation_matrix(rows, numeric_columns(table, exclude), with_rows=with_facilities_only)
+
+
+def correlation_grid(table: DataFrame, exclude=()) -> DataFrame:
+    """The all-county correlation matrix as a square grid in table column order."""
+    return matrix_grid(correlations(table, exclude), numeric_columns(table, exclude))
 
 
 def correlation_shift(table: DataFrame) -> DataFrame:
