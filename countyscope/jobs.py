@@ -6,13 +6,17 @@ function reads what it needs and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.operators.correlation import correlation_matrix
 from countyscope.plans import county_table, facilities, indicators, modelling, outages, temperatures, text_cells
-from countyscope.session import materialize
+from countyscope.session import materialize, shared_work_dir
 from countyscope.sources.sinks import write_csv, write_matrix_csv
-from countyscope.sources.tables import read_table
+from countyscope.sources.tables import read_table, table_path
+from countyscope.streaming.events import current_events, start_event_stream
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,3 +378,19 @@ def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def lime_local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local surrogate explanations of the held-out predictions."""
     return modelling.local_explanations(_model(spark, data_dir))
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+def outage_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events built by the streaming job over the sample table, once it has drained.
+
+    The stream gets a fresh output and checkpoint folder in the shared work folder,
+    reads every sample file that has arrived, and stops; the result is read back from
+    the event tables it wrote.
+    """
+    root = os.path.join(shared_work_dir(spark), f"outage-events-{uuid.uuid4().hex}")
+    query = start_event_stream(spark, table_path(data_dir, "outage_samples"), os.path.join(root, "out"),
+                               os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return current_events(spark, os.path.join(root, "out"))

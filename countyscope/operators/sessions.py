@@ -32,11 +32,20 @@ from pyspark.sql import functions as F
 from countyscope.functions.columns import add_minutes, hours_between
 
 
+def distinct_points(samples: DataFrame, keys, ts: str, value: str) -> DataFrame:
+    """One row per distinct (keys, ts) with the total ``_magnitude`` and the ``_copies`` count."""
+    return samples.groupBy(*keys, ts).agg(F.sum(value).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"))
+
+
 def day_partitioned_points(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int) -> DataFrame:
     """Distinct (keys, ts) with ``_magnitude``, ``_copies``, ``_day`` and ``_seg``
     (segment number within the group-day); carried rows are dropped again."""
+    return segment_points(distinct_points(samples, keys, ts, value), keys, ts, max_gap_minutes)
+
+
+def segment_points(points: DataFrame, keys, ts: str, max_gap_minutes: int) -> DataFrame:
+    """``_day`` and ``_seg`` for points that are already distinct per (keys, ts)."""
     keys = list(keys)
-    points = samples.groupBy(*keys, ts).agg(F.sum(value).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"))
     day = F.to_date(F.col(ts))
     next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
     late = F.col(ts) >= next_midnight - F.expr(f"INTERVAL {int(max_gap_minutes)} MINUTES")
@@ -86,6 +95,14 @@ def sessionize(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: i
     return events_from_segments(numbered_segments(points, keys, ts), keys, step_minutes)
 
 
+def sessionize_points(points: DataFrame, keys, ts: str, max_gap_minutes: int = 135,
+                      step_minutes: int = 15) -> DataFrame:
+    """Events of points that are already distinct per (keys, ts), with ``_magnitude`` and
+    ``_copies``; the same rows ``sessionize`` gives for the samples behind them."""
+    segmented = segment_points(points, keys, ts, max_gap_minutes)
+    return events_from_segments(numbered_segments(segmented, keys, ts), keys, step_minutes)
+
+
 def tag_sample_times(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135) -> DataFrame:
     """One row per distinct (keys, ts) with its ``event_no``."""
     keys = list(keys)

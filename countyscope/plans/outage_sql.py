@@ -36,6 +36,11 @@ events AS (
 
 OUTAGE_EVENT_LIST_SQL = "WITH " + OUTAGE_EVENTS_CTE + "SELECT * FROM events"
 
+# What the streaming event builder must hold once drained: the batch events.
+STREAMED_EVENTS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
+SELECT fips_code, county, state, start_time, end_time, duration_hrs, magnitude FROM events
+"""
+
 SAMPLE_EVENT_IDS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
 SELECT k.fips_code, k.county, k.state, k.run_start_time, k."sum", CAST(n.event_no AS BIGINT) AS event_no
 FROM kept k JOIN numbered n
