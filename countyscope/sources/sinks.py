@@ -15,8 +15,10 @@ from countyscope.functions.lists import render_list_text
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed UTF-8 CSV (one file per partition)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite ``path`` with a headed UTF-8 CSV (one file per partition). Text is
+    written as it is: Spark's default of trimming surrounding spaces is turned off."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def lists_as_text(df: DataFrame) -> DataFrame:
@@ -44,4 +46,4 @@ def write_list_csv(df: DataFrame, path: str) -> None:
 def write_matrix_csv(grid: DataFrame, path: str) -> None:
     """Write a square matrix grid (see ``operators.correlation.matrix_grid``) as one CSV
     file in row order. The grid has one row per measure, so one task writes it."""
-    write_csv(grid.coalesce(1).orderBy("position").drop("position"), path)
+    write_csv(grid.orderBy("position").coalesce(1).drop("position"), path)
