@@ -19,7 +19,7 @@ def _text(c: str) -> str:
     return f"regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
 
 
-_LOCATED_CTE = f"""
+LOCATED_FACILITIES_CTE = f"""
 parsed AS (
   SELECT facility_id, Data_center, Longitude_of_data_center, Latitude_of_data_center,
          {_number('Longitude_of_data_center')} AS longitude, {_number('Latitude_of_data_center')} AS latitude,
@@ -27,7 +27,7 @@ parsed AS (
          CASE WHEN NOT isnan(carbon_emission_2023_tons) THEN carbon_emission_2023_tons END AS carbon_emission_2023_tons
   FROM facility_sites
 ),
-kept AS (SELECT * FROM parsed WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+kept_sites AS (SELECT * FROM parsed WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
 shape_rings AS (SELECT GEOID, UNNEST(rings) AS ring FROM county_shapes),
 vertices AS (SELECT GEOID, ring, UNNEST(range(1, len(ring) + 1)) AS i FROM shape_rings),
 edges AS (
@@ -44,7 +44,7 @@ tests AS (
          BOOL_OR((e.x2 - e.x1) * (k.latitude - e.y1) - (k.longitude - e.x1) * (e.y2 - e.y1) = 0
                  AND k.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
                  AND k.latitude BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
-  FROM kept k CROSS JOIN edges e
+  FROM kept_sites k CROSS JOIN edges e
   GROUP BY k.facility_id, e.GEOID
 ),
 hits AS (
@@ -55,13 +55,13 @@ located AS (
   SELECT k.facility_id, k.Data_center, k.longitude, k.latitude, k.power_usage_2023_kwh,
          k.carbon_emission_2023_tons, CAST(h.GEOID AS BIGINT) AS fips_code,
          'POINT (' || {_text('k.longitude')} || ' ' || {_text('k.latitude')} || ')' AS geometry
-  FROM kept k LEFT JOIN hits h ON k.facility_id = h.facility_id
+  FROM kept_sites k LEFT JOIN hits h ON k.facility_id = h.facility_id
 )
 """
 
-FACILITY_COUNTY_ASSIGNMENT_SQL = "WITH " + _LOCATED_CTE + "SELECT * FROM located"
+FACILITY_COUNTY_ASSIGNMENT_SQL = "WITH " + LOCATED_FACILITIES_CTE + "SELECT * FROM located"
 
-COUNTY_FACILITY_LISTS_SQL = "WITH " + _LOCATED_CTE + """
+COUNTY_FACILITY_LISTS_SQL = "WITH " + LOCATED_FACILITIES_CTE + """
 SELECT fips_code,
        list(Data_center ORDER BY facility_id) AS data_centers,
        list(power_usage_2023_kwh ORDER BY facility_id) AS total_power_usage_kwh,
@@ -69,7 +69,7 @@ SELECT fips_code,
 FROM located WHERE fips_code IS NOT NULL GROUP BY fips_code
 """
 
-COUNTY_FACILITY_ENERGY_SQL = "WITH " + _LOCATED_CTE + """
+COUNTY_FACILITY_ENERGY_SQL = "WITH " + LOCATED_FACILITIES_CTE + """
 SELECT fips_code, CAST(COUNT(*) AS BIGINT) AS number_of_data_centers,
        CASE WHEN COUNT(power_usage_2023_kwh) = COUNT(*) THEN AVG(power_usage_2023_kwh) END AS avg_power_usage,
        CASE WHEN COUNT(carbon_emission_2023_tons) = COUNT(*) THEN AVG(carbon_emission_2023_tons) END
@@ -77,7 +77,7 @@ SELECT fips_code, CAST(COUNT(*) AS BIGINT) AS number_of_data_centers,
 FROM located WHERE fips_code IS NOT NULL GROUP BY fips_code
 """
 
-UNLOCATED_FACILITIES_SQL = "WITH " + _LOCATED_CTE + """
+UNLOCATED_FACILITIES_SQL = "WITH " + LOCATED_FACILITIES_CTE + """
 SELECT facility_id, Data_center, Longitude_of_data_center, Latitude_of_data_center,
        CASE WHEN longitude IS NULL OR latitude IS NULL THEN 'bad_coordinates' ELSE 'no_county' END AS reason
 FROM parsed p
