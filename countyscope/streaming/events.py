@@ -11,7 +11,8 @@ county group, and ``batch``, the micro-batch id):
 - ``points``: the kept samples of each micro-batch, pre-aggregated to one row per
   (group, time) with total count and copies;
 - ``events``: events written by each micro-batch (new or recomputed ones);
-- ``retired``: events of earlier micro-batches that a micro-batch replaced.
+- ``retired``: events of earlier micro-batches that a micro-batch replaced (named by
+  group, start time and writing batch; ``last_time`` lets scans skip old history).
 
 The current events are ``events`` minus ``retired``. Micro-batch N reads only what
 micro-batches before N wrote, plus its own points, and overwrites only its own
@@ -21,12 +22,14 @@ records which micro-batches are done and which input files each one covers.
 
 Work per micro-batch is bounded by what it touches: the new points, and for each
 touched group only the events within the gap limit of the new points and the stored
-points inside their time span (partition pruning on ``bucket``, a range filter on
-time). The whole history is never re-sessionized.
+points inside their time span (partition pruning on ``bucket``; time bounds as
+literals, which Parquet statistics use to skip older files). The whole history is
+never re-sessionized or re-read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +75,18 @@ def _current(events: DataFrame | None, retired: DataFrame | None) -> DataFrame |
     return events.join(replaced, on=["bucket", *GROUP_KEYS, "start_time", "batch"], how="left_anti")
 
 
+def _time_bounds(ranges: DataFrame):
+    """Earliest ``_lo`` and latest ``_hi`` over a small per-group range table."""
+    row = ranges.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def _ntz(value, minutes: int = 0) -> F.Column:
+    """A zone-less timestamp literal, shifted by ``minutes``."""
+    shifted = value + dt.timedelta(minutes=minutes)
+    return F.lit(shifted.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 class _BatchWriter:
     """The foreachBatch function: folds one micro-batch of samples into the event tables."""
 
@@ -100,12 +115,18 @@ class _BatchWriter:
         in_touched = F.col("bucket").isin(touched)
         ranges = new_points.groupBy("bucket", *GROUP_KEYS).agg(F.min(TIME).alias("_lo"), F.max(TIME).alias("_hi"))
 
-        earlier = F.col("batch") < batch_id
+        # Only events ending within the gap limit of the batch's times can be reached.
+        # The bounds are literals, so they reach the Parquet scans and row-group
+        # statistics skip older history instead of reading it every micro-batch.
+        lo, hi = _time_bounds(ranges)
+        near = (F.col("start_time") <= _ntz(hi, MAX_GAP_MINUTES)) & \
+               (F.col("last_time") >= _ntz(lo, -MAX_GAP_MINUTES))
+        earlier = in_touched & (F.col("batch") < batch_id) & near
         events_all = _read_if_present(spark, self._path("events"))
         retired_all = _read_if_present(spark, self._path("retired"))
         state = _current(
-            events_all.filter(in_touched & earlier) if events_all is not None else None,
-            retired_all.filter(in_touched & earlier) if retired_all is not None else None,
+            events_all.filter(earlier) if events_all is not None else None,
+            retired_all.filter(earlier) if retired_all is not None else None,
         )
 
         # Earlier events that the new points can reach: within the gap limit of the
@@ -129,7 +150,9 @@ class _BatchWriter:
 
         # Every stored point of a touched group inside its span, from all batches up to
         # this one; a time delivered in several batches is summed once more here.
-        p = points_all.filter(in_touched & (F.col("batch") <= batch_id)).alias("p")
+        span_lo, span_hi = _time_bounds(spans)
+        p = points_all.filter(in_touched & (F.col("batch") <= batch_id)
+                              & F.col(TIME).between(_ntz(span_lo), _ntz(span_hi))).alias("p")
         window = p.join(spans.alias("s"), on=["bucket", *GROUP_KEYS], how="inner") \
             .filter(F.col(f"p.{TIME}").between(F.col("s._lo"), F.col("s._hi")))
         points = window.groupBy("bucket", *GROUP_KEYS, TIME).agg(
@@ -141,7 +164,8 @@ class _BatchWriter:
             F.lit(batch_id).cast("bigint").alias("batch"))
         _write_partitions(rebuilt, self._path("events"))
         if affected is not None:
-            retired = affected.select("bucket", *GROUP_KEYS, "start_time", F.col("batch").alias("of_batch")) \
+            retired = affected.select("bucket", *GROUP_KEYS, "start_time", "last_time",
+                                      F.col("batch").alias("of_batch")) \
                 .withColumn("batch", F.lit(batch_id).cast("bigint"))
             _write_partitions(retired, self._path("retired"))
 
