@@ -114,7 +114,10 @@ def population_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four wide tables joined into one row per integer area key."""
-    return indicators.demographics([_wide(spark, data_dir, s) for s in indicators.SOURCE_ORDER])
+    longs = {s: read_table(spark, data_dir, f"{s}_long") for s in indicators.SOURCE_ORDER}
+    names = indicators.column_names(longs)
+    return indicators.demographics([indicators.wide_indicators(longs[s], indicators.SOURCES[s], names=names[s])
+                                    for s in indicators.SOURCE_ORDER])
 
 
 def indicator_duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:

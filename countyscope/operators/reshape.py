@@ -17,17 +17,21 @@ def safe_column_name(attribute) -> Column:
     return F.when(base.rlike("^[0-9]"), F.concat(F.lit("v_"), base)).otherwise(base)
 
 
-def pivot_strict(df: DataFrame, key: str, name: Column, value: str, out_key: str = "fips_code") -> DataFrame:
+def pivot_strict(df: DataFrame, key: str, name: Column, value: str, out_key: str = "fips_code",
+                 names=None) -> DataFrame:
     """Long (key, name, value) to wide: one row per key, one column per distinct name,
     sorted by name. Blank or NULL values and absent pairs give NULL.
 
     Nothing is aggregated: a (key, name) pair that occurs twice fails the job. The
     guard sits inside each output column's expression, so it cannot be pruned.
-    The distinct names are found with one small distinct query; the pivot itself
-    is a single grouped aggregation with map-side partial aggregation.
+    Unless ``names`` (every distinct name) is given, the names are found with one
+    small distinct query; the pivot itself is a single grouped aggregation with
+    map-side partial aggregation.
     """
     cells = df.select(F.col(key).alias(out_key), name.alias("_name"), blank_to_null(value).alias("_value"))
-    names = sorted(r[0] for r in cells.select("_name").distinct().collect())
+    if names is None:
+        names = [r[0] for r in cells.select("_name").distinct().collect()]
+    names = sorted(n for n in names if n is not None)
     aggs = []
     for n in names:
         hit = F.col("_name") == F.lit(n)

@@ -36,12 +36,34 @@ SOURCES = {
 SOURCE_ORDER = ["education", "poverty", "unemployment", "population"]
 
 
-def wide_indicators(long: DataFrame, source: IndicatorSource, year: str = YEAR) -> DataFrame:
-    """One row per area key text (unchanged, in ``fips_code``), one text column per kept attribute."""
+def _column_name(source: IndicatorSource):
+    return safe_column_name(F.col("Attribute")) if source.clean_names else F.col("Attribute")
+
+
+def wide_indicators(long: DataFrame, source: IndicatorSource, year: str = YEAR, names=None) -> DataFrame:
+    """One row per area key text (unchanged, in ``fips_code``), one text column per kept
+    attribute. ``names`` lists the column names when they are already known."""
     require_columns(long, [source.key, "Attribute", "Value"], f"{source.name} indicators")
     kept = long.filter(F.col("Attribute").contains(year))
-    name = safe_column_name(F.col("Attribute")) if source.clean_names else F.col("Attribute")
-    return pivot_strict(kept, source.key, name, "Value", out_key="fips_code")
+    return pivot_strict(kept, source.key, _column_name(source), "Value", out_key="fips_code", names=names)
+
+
+def column_names(longs: dict[str, DataFrame], year: str = YEAR) -> dict[str, list]:
+    """The wide column names of every source, found in one distinct query over all of
+    them (rather than one query per source)."""
+    parts = []
+    for name in SOURCE_ORDER:
+        src = SOURCES[name]
+        require_columns(longs[name], [src.key, "Attribute", "Value"], f"{name} indicators")
+        parts.append(longs[name].filter(F.col("Attribute").contains(year))
+                     .select(F.lit(name).alias("source"), _column_name(src).alias("name")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {name: [] for name in SOURCE_ORDER}
+    for r in union.distinct().collect():
+        found[r["source"]].append(r["name"])
+    return found
 
 
 def demographics(wides: list[DataFrame]) -> DataFrame:
