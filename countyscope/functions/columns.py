@@ -93,6 +93,12 @@ def point_wkt(x, y) -> Column:
     return F.concat(F.lit("POINT ("), number_text(x), F.lit(" "), number_text(y), F.lit(")"))
 
 
+def parse_timestamp(c) -> Column:
+    """Text such as '2023-01-01 00:15:00' to a zone-less timestamp; with ANSI semantics
+    text that is not a timestamp fails the job instead of becoming NULL. NULL stays NULL."""
+    return F.to_timestamp_ntz(col_of(c))
+
+
 def add_minutes(ts, minutes: int) -> Column:
     return col_of(ts) + F.expr(f"INTERVAL {int(minutes)} MINUTES")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.functions.columns import add_minutes
+from countyscope.functions.columns import add_minutes, parse_timestamp
 from countyscope.operators.profile import table_profile
 from countyscope.operators.ranking import top_k
 from countyscope.operators.sessions import sessionize, tag_sample_times
@@ -37,6 +37,22 @@ def kept_samples(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return samples.select(*SAMPLE_COLUMNS).filter(present & (F.col(VALUE) >= threshold))
 
 
+def typed_samples(samples: DataFrame) -> DataFrame:
+    """A sample table read from text (see ``sources.text``) in the sample schema: the
+    time parsed to a zone-less timestamp, the count and key as integers. Columns that
+    already have those types pass through; a time that is not a timestamp fails."""
+    require_columns(samples, SAMPLE_COLUMNS, "outage samples")
+    types = dict(samples.dtypes)
+
+    def as_long(c):
+        return F.col(c) if types[c] == "bigint" else F.col(c).cast("bigint")
+
+    time = F.col(TIME) if types[TIME] == "timestamp_ntz" else parse_timestamp(F.col(TIME).cast("string"))
+    others = [c for c in samples.columns if c not in SAMPLE_COLUMNS]
+    return samples.select(as_long("fips_code").alias("fips_code"), "county", "state",
+                          as_long(VALUE).alias(VALUE), time.alias(TIME), *others)
+
+
 def outage_events(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """One row per event: keys, event_no, start_time, end_time, duration_hrs, magnitude, sample_count."""
     return sessionize(kept_samples(samples, threshold), GROUP_KEYS, TIME, VALUE, MAX_GAP_MINUTES, STEP_MINUTES)

@@ -75,3 +75,27 @@ def test_rollup_export_reads_back_to_the_same_lists(spark, sf001, tmp_path):
         "fips_code", "county", "state", "durations_hrs", F.col("sums").cast("array<double>").alias("sums"),
         "counts_of_outage")
     assert_same_rows(back, rollup.toPandas())
+
+
+def test_samples_from_text_give_the_same_events(spark, odd, tmp_path):
+    from countyscope.plans import outages
+
+    samples = spark.read.parquet(os.path.join(odd, "outage_samples.parquet"))
+    out = str(tmp_path / "samples")
+    write_csv(samples.withColumn("sum", F.col("sum").cast("bigint")), out)
+    typed = outages.typed_samples(read_csv(spark, out))
+    assert dict(typed.dtypes)["run_start_time"] == "timestamp_ntz"
+    expected = outages.outage_events(samples.withColumn("sum", F.col("sum").cast("bigint")))
+    assert_same_rows(outages.outage_events(typed), expected.toPandas())
+
+
+def test_bad_time_text_fails(spark):
+    import pytest
+
+    from countyscope.plans import outages
+
+    # Made-up row with a time that is not a timestamp.
+    df = spark.createDataFrame([("1001", "A", "S", "12", "not a time")],
+                               "fips_code string, county string, state string, sum string, run_start_time string")
+    with pytest.raises(Exception):
+        outages.typed_samples(df).collect()
