@@ -1,10 +1,14 @@
-"""Reference SQL (DuckDB dialect) for the outage and facility measures per county,
-built on the outage-event and facility-location statements."""
+"""Reference SQL (DuckDB dialect) for the county measures and the county modelling
+table, built on the outage-event, facility-location, indicator and temperature
+statements."""
 
 from __future__ import annotations
 
+from countyscope.functions.columns import PLAIN_NUMBER
 from countyscope.plans.facility_sql import LOCATED_FACILITIES_CTE
+from countyscope.plans.indicator_sql import wide_pivot_sql
 from countyscope.plans.outage_sql import OUTAGE_EVENTS_CTE
+from countyscope.plans.temperature_sql import TEMPERATURE_LOOKUP_CTE
 
 
 def _list_mean(c: str) -> str:
@@ -48,3 +52,130 @@ FROM rollup r {join} lists l ON r.fips_code = l.fips_code
 
 OUTAGE_FACILITY_MEASURES_SQL = _measures_sql("LEFT JOIN")
 MATCHED_COUNTY_MEASURES_SQL = _measures_sql("JOIN")
+
+
+def _key(c: str) -> str:
+    """Area key text to an integer key: '01001', '1001' and '1001.0' alike; blank is NULL."""
+    return f"CASE WHEN trim({c}) = '' THEN NULL ELSE CAST(CAST(trim({c}) AS DECIMAL(38, 6)) AS BIGINT) END"
+
+
+def _number(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), '{PLAIN_NUMBER}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+# The only wide column name two indicator sources share (unemployment and population);
+# the outer join gives it the suffixes _x and _y.
+SHARED_INDICATOR = "Rural_Urban_Continuum_Code_2023"
+
+_MODELLING_CTE = OUTAGE_EVENTS_CTE + "," + LOCATED_FACILITIES_CTE + "," + TEMPERATURE_LOOKUP_CTE + f""",
+rollup AS (
+  SELECT fips_code, list(duration_hrs ORDER BY start_time) AS durations_hrs,
+         list(magnitude ORDER BY start_time) AS sums,
+         CAST(COUNT(*) AS BIGINT) AS counts_of_outage, AVG(magnitude) AS average_sums
+  FROM events GROUP BY fips_code, county, state
+),
+lists AS (
+  SELECT fips_code, list(Data_center ORDER BY facility_id) AS data_centers,
+         list(power_usage_2023_kwh ORDER BY facility_id) AS power,
+         list(carbon_emission_2023_tons ORDER BY facility_id) AS carbon
+  FROM located WHERE fips_code IS NOT NULL GROUP BY fips_code
+),
+edu AS ({wide_pivot_sql("education_long", "FIPS_Code", True)}),
+pov AS ({wide_pivot_sql("poverty_long", "FIPS_Code", False)}),
+unemp AS ({wide_pivot_sql("unemployment_long", "FIPS_Code", False)}),
+pop AS ({wide_pivot_sql("population_long", "FIPStxt", False)}),
+demo AS (
+  SELECT * FROM (SELECT * REPLACE ({_key('fips_code')} AS fips_code) FROM edu)
+  FULL JOIN (SELECT * REPLACE ({_key('fips_code')} AS fips_code) FROM pov) USING (fips_code)
+  FULL JOIN (SELECT * REPLACE ({_key('fips_code')} AS fips_code)
+                      RENAME ({SHARED_INDICATOR} AS {SHARED_INDICATOR}_x) FROM unemp) USING (fips_code)
+  FULL JOIN (SELECT * REPLACE ({_key('fips_code')} AS fips_code)
+                      RENAME ({SHARED_INDICATOR} AS {SHARED_INDICATOR}_y) FROM pop) USING (fips_code)
+),
+temps AS (
+  SELECT CAST(CAST(trim(l.county_geoid) AS DECIMAL(38, 6)) AS BIGINT) AS fips_code,
+         value, anomaly_1901_2000, rank, mean_1901_2000
+  FROM labeled JOIN lookup l ON labeled._label = l.county_name
+),
+joined AS (
+  SELECT * FROM (SELECT fips_code, counts_of_outage, average_sums, durations_hrs, sums FROM rollup)
+  FULL JOIN (SELECT fips_code, data_centers, power, carbon FROM lists) USING (fips_code)
+  FULL JOIN demo USING (fips_code)
+  FULL JOIN temps USING (fips_code)
+),
+modelling AS (
+  SELECT fips_code, counts_of_outage, average_sums,
+         CAST(len(data_centers) AS BIGINT) AS number_of_data_centers,
+         {_list_mean('durations_hrs')} AS avg_durations_hrs,
+         {_list_sum('durations_hrs', 'DOUBLE')} AS sum_duration_hrs,
+         {_list_sum('sums', 'BIGINT')} AS sums_sum,
+         {_list_mean('power')} AS avg_power_usage,
+         {_list_mean('carbon')} AS avg_carbon_emission,
+         {_number('COLUMNS(* EXCLUDE (fips_code, counts_of_outage, average_sums, durations_hrs, sums, '
+                  'data_centers, power, carbon))')}
+  FROM joined
+)
+"""
+
+COUNTY_MODELLING_TABLE_SQL = "WITH " + _MODELLING_CTE + "SELECT * FROM modelling"
+
+COUNTY_MODELLING_TABLE_FILLED_SQL = "WITH " + _MODELLING_CTE + """
+SELECT * REPLACE (COALESCE(number_of_data_centers, 0) AS number_of_data_centers) FROM modelling
+"""
+
+MODELLING_MISSING_REPORT_SQL = "WITH " + _MODELLING_CTE + """,
+counts AS (SELECT CAST(COUNT(*) - COUNT(COLUMNS(*)) AS BIGINT) FROM modelling)
+SELECT column_name, missing FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE missing)
+WHERE missing > 0
+"""
+
+# In a WHERE clause DuckDB joins the expansions of COLUMNS(*) with AND: no NULL anywhere.
+MODELLING_COMPLETE_ROWS_SQL = "WITH " + _MODELLING_CTE + """
+SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM modelling) AS rows,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM modelling WHERE COLUMNS(*) IS NOT NULL) AS complete_rows
+"""
+
+
+def _matrix_cte(source: str, exclude: str = "") -> str:
+    """Pairwise-complete Pearson matrix of every column of ``source``: each column
+    unpivoted to (row, column, value) with NULLs dropped, rows joined to themselves."""
+    drop = f" EXCLUDE ({exclude})" if exclude else ""
+    return f""",
+m_rows AS (SELECT row_number() OVER () AS _row, CAST(COLUMNS(*{drop}) AS DOUBLE) FROM {source}),
+m_names AS (
+  SELECT column_name FROM (UNPIVOT (SELECT COUNT(*) AS _n, COUNT(COLUMNS(* EXCLUDE (_row))) FROM m_rows)
+                           ON COLUMNS(* EXCLUDE (_n)) INTO NAME column_name VALUE present)
+),
+m_cells AS (SELECT * FROM (UNPIVOT m_rows ON COLUMNS(* EXCLUDE (_row)) INTO NAME col VALUE v)),
+m_stats AS (
+  SELECT a.col AS col_a, b.col AS col_b, COUNT(*) AS n, corr(b.v, a.v) AS r,
+         MIN(a.v) < MAX(a.v) AND MIN(b.v) < MAX(b.v) AS varies
+  FROM m_cells a JOIN m_cells b ON a._row = b._row GROUP BY a.col, b.col
+),
+matrix AS (
+  SELECT x.column_name AS col_a, y.column_name AS col_b, CAST(COALESCE(s.n, 0) AS BIGINT) AS n,
+         CASE WHEN s.n >= 2 AND s.varies THEN
+              CASE WHEN x.column_name = y.column_name THEN 1.0 ELSE greatest(-1.0, least(1.0, s.r)) END
+         END AS r
+  FROM m_names x CROSS JOIN m_names y
+  LEFT JOIN m_stats s ON s.col_a = x.column_name AND s.col_b = y.column_name
+)
+"""
+
+
+COUNTY_CORRELATIONS_ALL_SQL = "WITH " + _MODELLING_CTE + _matrix_cte("modelling") + "SELECT * FROM matrix"
+
+COUNTY_CORRELATIONS_WITHOUT_KEY_SQL = ("WITH " + _MODELLING_CTE + _matrix_cte("modelling", "fips_code")
+                                       + "SELECT * FROM matrix")
+
+COUNTY_CORRELATIONS_WITH_FACILITIES_SQL = "WITH " + _MODELLING_CTE + """,
+cohort AS (SELECT * FROM modelling WHERE number_of_data_centers > 0)
+""" + _matrix_cte("cohort") + """
+SELECT *, (SELECT CAST(COUNT(*) AS BIGINT) FROM cohort) AS cohort_size FROM matrix
+"""
+
+STRONGEST_OUTAGE_CORRELATES_SQL = "WITH " + _MODELLING_CTE + _matrix_cte("modelling") + """
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, col_b) AS INTEGER) AS rank, col_b AS measure, n, r
+FROM matrix WHERE col_a = 'sum_duration_hrs' AND col_b <> 'sum_duration_hrs' AND r IS NOT NULL
+ORDER BY abs(r) DESC, col_b LIMIT 10
+"""

@@ -4,7 +4,8 @@ as an independent statement of what each job returns."""
 from __future__ import annotations
 
 
-def _wide_sql(table: str, key: str, clean_names: bool) -> str:
+def wide_pivot_sql(table: str, key: str, clean_names: bool) -> str:
+    """The strict long-to-wide pivot of one indicator table (text values)."""
     name = "Attribute"
     if clean_names:
         base = "regexp_replace(Attribute, '[^A-Za-z0-9_]+', '_', 'g')"
@@ -18,10 +19,10 @@ PIVOT (
 """
 
 
-EDUCATION_WIDE_SQL = _wide_sql("education_long", "FIPS_Code", True)
-POVERTY_WIDE_SQL = _wide_sql("poverty_long", "FIPS_Code", False)
-UNEMPLOYMENT_WIDE_SQL = _wide_sql("unemployment_long", "FIPS_Code", False)
-POPULATION_WIDE_SQL = _wide_sql("population_long", "FIPStxt", False)
+EDUCATION_WIDE_SQL = wide_pivot_sql("education_long", "FIPS_Code", True)
+POVERTY_WIDE_SQL = wide_pivot_sql("poverty_long", "FIPS_Code", False)
+UNEMPLOYMENT_WIDE_SQL = wide_pivot_sql("unemployment_long", "FIPS_Code", False)
+POPULATION_WIDE_SQL = wide_pivot_sql("population_long", "FIPStxt", False)
 
 INDICATOR_DUPLICATE_CELLS_SQL = """
 WITH cells AS (

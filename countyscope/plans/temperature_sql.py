@@ -7,7 +7,7 @@ from countyscope.functions.columns import STATE_CODES
 
 _STATES = ", ".join(f"('{name}', '{code}')" for name, code in STATE_CODES.items())
 
-_LOOKUP_CTE = f"""
+TEMPERATURE_LOOKUP_CTE = f"""
 states(state_name, code) AS (VALUES {_STATES}),
 pairs AS (
   SELECT county_name, county_geoid, MIN(line_no) AS first_seen
@@ -24,15 +24,15 @@ labeled AS (
 )
 """
 
-COUNTY_NAME_LOOKUP_SQL = "WITH " + _LOOKUP_CTE + "SELECT county_name, county_geoid, codes FROM lookup"
+COUNTY_NAME_LOOKUP_SQL = "WITH " + TEMPERATURE_LOOKUP_CTE + "SELECT county_name, county_geoid, codes FROM lookup"
 
-COUNTY_TEMPERATURES_KEYED_SQL = "WITH " + _LOOKUP_CTE + """
+COUNTY_TEMPERATURES_KEYED_SQL = "WITH " + TEMPERATURE_LOOKUP_CTE + """
 SELECT id, name, state, value, anomaly_1901_2000, rank, mean_1901_2000,
        CAST(CAST(trim(l.county_geoid) AS DECIMAL(38, 6)) AS BIGINT) AS FIPS
 FROM labeled JOIN lookup l ON labeled._label = l.county_name
 """
 
-UNMATCHED_TEMPERATURE_ROWS_SQL = "WITH " + _LOOKUP_CTE + """
+UNMATCHED_TEMPERATURE_ROWS_SQL = "WITH " + TEMPERATURE_LOOKUP_CTE + """
 SELECT id, name, state, value, anomaly_1901_2000, rank, mean_1901_2000,
        CASE WHEN _code IS NULL THEN 'state_not_mapped' ELSE 'name_not_found' END AS reason
 FROM labeled WHERE NOT EXISTS (SELECT 1 FROM lookup l WHERE l.county_name = labeled._label)

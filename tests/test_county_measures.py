@@ -17,3 +17,29 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(getattr(jobs, name)(spark, data_dir), duckdb_result(data_dir, sql))
+
+
+TABLE_CASES = [
+    ("county_modelling_table", county_sql.COUNTY_MODELLING_TABLE_SQL),
+    ("county_modelling_table_filled", county_sql.COUNTY_MODELLING_TABLE_FILLED_SQL),
+    ("modelling_missing_report", county_sql.MODELLING_MISSING_REPORT_SQL),
+    ("modelling_complete_rows", county_sql.MODELLING_COMPLETE_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", TABLE_CASES)
+def test_modelling_table_matches_reference_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+
+
+MATRIX_CASES = [
+    ("county_correlations_all", county_sql.COUNTY_CORRELATIONS_ALL_SQL),
+    ("county_correlations_without_key", county_sql.COUNTY_CORRELATIONS_WITHOUT_KEY_SQL),
+    ("county_correlations_with_facilities", county_sql.COUNTY_CORRELATIONS_WITH_FACILITIES_SQL),
+    ("strongest_outage_correlates", county_sql.STRONGEST_OUTAGE_CORRELATES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MATRIX_CASES)
+def test_correlations_match_reference_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
