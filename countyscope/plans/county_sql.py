@@ -24,8 +24,12 @@ def _list_sum(c: str, kind: str) -> str:
             f"ELSE CAST(list_sum({c}) AS {kind}) END")
 
 
-def _measures_sql(join: str) -> str:
-    return "WITH " + OUTAGE_EVENTS_CTE + "," + LOCATED_FACILITIES_CTE + f""",
+MEASURES = ["counts_of_outage", "average_sums", "avg_durations_hrs", "sum_duration_hrs", "sums_sum",
+            "number_of_data_centers", "avg_power_usage", "avg_carbon_emission"]
+
+
+def _measures_cte(join: str) -> str:
+    return OUTAGE_EVENTS_CTE + "," + LOCATED_FACILITIES_CTE + f""",
 rollup AS (
   SELECT fips_code, county, state,
          list(duration_hrs ORDER BY start_time) AS durations_hrs,
@@ -38,20 +42,22 @@ lists AS (
          list(power_usage_2023_kwh ORDER BY facility_id) AS power,
          list(carbon_emission_2023_tons ORDER BY facility_id) AS carbon
   FROM located WHERE fips_code IS NOT NULL GROUP BY fips_code
+),
+measures AS (
+  SELECT r.fips_code, r.county, r.state, r.counts_of_outage, r.average_sums,
+         {_list_mean('r.durations_hrs')} AS avg_durations_hrs,
+         {_list_sum('r.durations_hrs', 'DOUBLE')} AS sum_duration_hrs,
+         {_list_sum('r.sums', 'BIGINT')} AS sums_sum,
+         CAST(COALESCE(len(l.data_centers), 0) AS BIGINT) AS number_of_data_centers,
+         {_list_mean('l.power')} AS avg_power_usage,
+         {_list_mean('l.carbon')} AS avg_carbon_emission
+  FROM rollup r {join} lists l ON r.fips_code = l.fips_code
 )
-SELECT r.fips_code, r.county, r.state, r.counts_of_outage, r.average_sums,
-       {_list_mean('r.durations_hrs')} AS avg_durations_hrs,
-       {_list_sum('r.durations_hrs', 'DOUBLE')} AS sum_duration_hrs,
-       {_list_sum('r.sums', 'BIGINT')} AS sums_sum,
-       CAST(COALESCE(len(l.data_centers), 0) AS BIGINT) AS number_of_data_centers,
-       {_list_mean('l.power')} AS avg_power_usage,
-       {_list_mean('l.carbon')} AS avg_carbon_emission
-FROM rollup r {join} lists l ON r.fips_code = l.fips_code
 """
 
 
-OUTAGE_FACILITY_MEASURES_SQL = _measures_sql("LEFT JOIN")
-MATCHED_COUNTY_MEASURES_SQL = _measures_sql("JOIN")
+OUTAGE_FACILITY_MEASURES_SQL = "WITH " + _measures_cte("LEFT JOIN") + "SELECT * FROM measures"
+MATCHED_COUNTY_MEASURES_SQL = "WITH " + _measures_cte("JOIN") + "SELECT * FROM measures"
 
 
 def _key(c: str) -> str:
@@ -136,29 +142,29 @@ SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM modelling) AS rows,
 """
 
 
-def _matrix_cte(source: str, exclude: str = "") -> str:
+def _matrix_cte(source: str, exclude: str = "", name: str = "matrix") -> str:
     """Pairwise-complete Pearson matrix of every column of ``source``: each column
     unpivoted to (row, column, value) with NULLs dropped, rows joined to themselves."""
     drop = f" EXCLUDE ({exclude})" if exclude else ""
     return f""",
-m_rows AS (SELECT row_number() OVER () AS _row, CAST(COLUMNS(*{drop}) AS DOUBLE) FROM {source}),
-m_names AS (
-  SELECT column_name FROM (UNPIVOT (SELECT COUNT(*) AS _n, COUNT(COLUMNS(* EXCLUDE (_row))) FROM m_rows)
+{name}_rows AS (SELECT row_number() OVER () AS _row, CAST(COLUMNS(*{drop}) AS DOUBLE) FROM {source}),
+{name}_names AS (
+  SELECT column_name FROM (UNPIVOT (SELECT COUNT(*) AS _n, COUNT(COLUMNS(* EXCLUDE (_row))) FROM {name}_rows)
                            ON COLUMNS(* EXCLUDE (_n)) INTO NAME column_name VALUE present)
 ),
-m_cells AS (SELECT * FROM (UNPIVOT m_rows ON COLUMNS(* EXCLUDE (_row)) INTO NAME col VALUE v)),
-m_stats AS (
+{name}_cells AS (SELECT * FROM (UNPIVOT {name}_rows ON COLUMNS(* EXCLUDE (_row)) INTO NAME col VALUE v)),
+{name}_stats AS (
   SELECT a.col AS col_a, b.col AS col_b, COUNT(*) AS n, corr(b.v, a.v) AS r,
          MIN(a.v) < MAX(a.v) AND MIN(b.v) < MAX(b.v) AS varies
-  FROM m_cells a JOIN m_cells b ON a._row = b._row GROUP BY a.col, b.col
+  FROM {name}_cells a JOIN {name}_cells b ON a._row = b._row GROUP BY a.col, b.col
 ),
-matrix AS (
+{name} AS (
   SELECT x.column_name AS col_a, y.column_name AS col_b, CAST(COALESCE(s.n, 0) AS BIGINT) AS n,
          CASE WHEN s.n >= 2 AND s.varies THEN
               CASE WHEN x.column_name = y.column_name THEN 1.0 ELSE greatest(-1.0, least(1.0, s.r)) END
          END AS r
-  FROM m_names x CROSS JOIN m_names y
-  LEFT JOIN m_stats s ON s.col_a = x.column_name AND s.col_b = y.column_name
+  FROM {name}_names x CROSS JOIN {name}_names y
+  LEFT JOIN {name}_stats s ON s.col_a = x.column_name AND s.col_b = y.column_name
 )
 """
 
@@ -179,3 +185,64 @@ SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, col_b) AS INTEGER) AS rank,
 FROM matrix WHERE col_a = 'sum_duration_hrs' AND col_b <> 'sum_duration_hrs' AND r IS NOT NULL
 ORDER BY abs(r) DESC, col_b LIMIT 10
 """
+
+CORRELATION_SHIFT_WITH_FACILITIES_SQL = "WITH " + _MODELLING_CTE + """,
+cohort AS (SELECT * FROM modelling WHERE number_of_data_centers > 0)
+""" + _matrix_cte("modelling", name="everyone") + _matrix_cte("cohort", name="within") + """
+SELECT e.col_a, e.col_b, e.r AS r_all, w.r AS r_cohort, w.r - e.r AS difference
+FROM everyone e FULL JOIN within w ON e.col_a = w.col_a AND e.col_b = w.col_b
+"""
+
+_MEASURE_LIST = ", ".join(MEASURES)
+
+OUTAGE_FACILITY_CORRELATIONS_MATCHED_SQL = ("WITH " + _measures_cte("JOIN")
+                                            + _matrix_cte(f"(SELECT {_MEASURE_LIST} FROM measures)")
+                                            + "SELECT * FROM matrix")
+
+OUTAGE_FACILITY_CORRELATIONS_OUTAGE_COUNTIES_SQL = ("WITH " + _measures_cte("LEFT JOIN")
+                                                    + _matrix_cte(f"(SELECT {_MEASURE_LIST} FROM measures)")
+                                                    + "SELECT * FROM matrix")
+
+COUNTY_DEMOGRAPHICS_SQL = "WITH " + _MODELLING_CTE + "SELECT * FROM demo"
+
+COUNTY_JOIN_COVERAGE_SQL = "WITH " + _MODELLING_CTE + """,
+keys AS (
+  SELECT fips_code, 0 AS src FROM rollup UNION ALL SELECT fips_code, 1 FROM lists
+  UNION ALL SELECT fips_code, 2 FROM demo UNION ALL SELECT fips_code, 3 FROM temps
+),
+per_key AS (
+  SELECT fips_code, bool_or(src = 0) AS in_outages, bool_or(src = 1) AS in_facilities,
+         bool_or(src = 2) AS in_demographics, bool_or(src = 3) AS in_temperatures
+  FROM keys WHERE fips_code IS NOT NULL GROUP BY fips_code
+)
+SELECT in_outages, in_facilities, in_demographics, in_temperatures, CAST(COUNT(*) AS BIGINT) AS counties
+FROM per_key GROUP BY ALL
+"""
+
+# Columns the model does not use: outage measures derived from the label's events,
+# the energy means, and poverty counts and bounds that restate the rates kept.
+MODEL_DROPPED = ("average_sums, sums_sum, avg_durations_hrs, counts_of_outage, avg_carbon_emission, "
+                 "avg_power_usage, CI90LB04_2023, CI90LB04P_2023, CI90UB04P_2023, CI90UB04_2023, "
+                 "PCTPOV04_2023, POV04_2023")
+
+CLEANED_MODEL_INPUTS_SQL = "WITH " + _MODELLING_CTE + f""",
+model_kept AS (
+  SELECT * EXCLUDE ({MODEL_DROPPED}) FROM modelling
+),
+complete AS (
+  SELECT * REPLACE (COALESCE(number_of_data_centers, 0) AS number_of_data_centers) FROM model_kept
+  WHERE COLUMNS(* EXCLUDE (number_of_data_centers)) IS NOT NULL
+),
+features AS (
+  SELECT fips_code, CAST(sum_duration_hrs AS DOUBLE) AS label,
+         CAST(COLUMNS(* EXCLUDE (fips_code, sum_duration_hrs)) AS DOUBLE)
+  FROM complete
+)
+SELECT fips_code, label,
+       CASE WHEN max(COLUMNS(* EXCLUDE (fips_code, label))) OVER () = min(COLUMNS(* EXCLUDE (fips_code, label))) OVER ()
+            THEN 0.0
+            ELSE (COLUMNS(* EXCLUDE (fips_code, label)) - min(COLUMNS(* EXCLUDE (fips_code, label))) OVER ())
+                 / (max(COLUMNS(* EXCLUDE (fips_code, label))) OVER () - min(COLUMNS(* EXCLUDE (fips_code, label))) OVER ())
+       END
+FROM features
+"""

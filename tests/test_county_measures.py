@@ -43,3 +43,18 @@ MATRIX_CASES = [
 @pytest.mark.parametrize("name,sql", MATRIX_CASES)
 def test_correlations_match_reference_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+
+
+MORE_CASES = [
+    ("correlation_shift_with_facilities", county_sql.CORRELATION_SHIFT_WITH_FACILITIES_SQL),
+    ("outage_facility_correlations_matched", county_sql.OUTAGE_FACILITY_CORRELATIONS_MATCHED_SQL),
+    ("outage_facility_correlations_outage_counties", county_sql.OUTAGE_FACILITY_CORRELATIONS_OUTAGE_COUNTIES_SQL),
+    ("county_demographics", county_sql.COUNTY_DEMOGRAPHICS_SQL),
+    ("county_join_coverage", county_sql.COUNTY_JOIN_COVERAGE_SQL),
+    ("cleaned_model_inputs", county_sql.CLEANED_MODEL_INPUTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE_CASES)
+def test_derived_tables_match_reference_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
