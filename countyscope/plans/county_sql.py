@@ -246,3 +246,42 @@ SELECT fips_code, label,
        END
 FROM features
 """
+
+MODELLING_TABLE_PROFILE_SQL = "WITH " + _MODELLING_CTE + """,
+present AS (SELECT CAST(COUNT(COLUMNS(*)) AS BIGINT) FROM modelling),
+kinds AS (SELECT lower(any_value(typeof(COLUMNS(*)))) FROM modelling),
+present_long AS (UNPIVOT present ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+kinds_long AS (UNPIVOT kinds ON COLUMNS(*) INTO NAME column_name VALUE data_type)
+SELECT p.column_name, k.data_type, p.non_null, (SELECT CAST(COUNT(*) AS BIGINT) FROM modelling) AS row_count
+FROM present_long p JOIN kinds_long k USING (column_name)
+"""
+
+INDICATOR_UNPARSED_VALUES_SQL = "WITH " + _MODELLING_CTE + f""",
+text_cells AS (
+  SELECT column_name, v FROM (UNPIVOT (SELECT * EXCLUDE (fips_code) FROM demo) ON COLUMNS(*)
+                              INTO NAME column_name VALUE v)
+  UNION ALL
+  SELECT column_name, v FROM (UNPIVOT (SELECT value, anomaly_1901_2000, rank, mean_1901_2000 FROM temps)
+                              ON COLUMNS(*) INTO NAME column_name VALUE v)
+)
+SELECT column_name, CAST(COUNT(*) AS BIGINT) AS present,
+       CAST(COUNT(*) FILTER (WHERE NOT regexp_matches(trim(v), '{PLAIN_NUMBER}')) AS BIGINT) AS unparsed
+FROM text_cells GROUP BY column_name
+HAVING COUNT(*) FILTER (WHERE NOT regexp_matches(trim(v), '{PLAIN_NUMBER}')) > 0
+"""
+
+STANDARDIZED_MODEL_FEATURES_SQL = "WITH " + _MODELLING_CTE + f""",
+model_kept AS (SELECT * EXCLUDE ({MODEL_DROPPED}) FROM modelling),
+complete AS (
+  SELECT * REPLACE (COALESCE(number_of_data_centers, 0) AS number_of_data_centers) FROM model_kept
+  WHERE COLUMNS(* EXCLUDE (number_of_data_centers)) IS NOT NULL
+),
+feature_cells AS (
+  UNPIVOT (SELECT fips_code, CAST(COLUMNS(* EXCLUDE (fips_code, sum_duration_hrs)) AS DOUBLE) FROM complete)
+  ON COLUMNS(* EXCLUDE (fips_code)) INTO NAME feature VALUE x
+)
+SELECT fips_code, feature,
+       CASE WHEN stddev_pop(x) OVER (PARTITION BY feature) = 0 THEN 0.0
+            ELSE (x - avg(x) OVER (PARTITION BY feature)) / stddev_pop(x) OVER (PARTITION BY feature) END AS z
+FROM feature_cells
+"""

@@ -58,3 +58,15 @@ MORE_CASES = [
 @pytest.mark.parametrize("name,sql", MORE_CASES)
 def test_derived_tables_match_reference_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+
+
+PROFILE_CASES = [
+    ("modelling_table_profile", county_sql.MODELLING_TABLE_PROFILE_SQL),
+    ("indicator_unparsed_values", county_sql.INDICATOR_UNPARSED_VALUES_SQL),
+    ("standardized_model_features", county_sql.STANDARDIZED_MODEL_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", PROFILE_CASES)
+def test_profiles_match_reference_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
