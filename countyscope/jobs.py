@@ -40,6 +40,11 @@ def outage_sample_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.sample_event_ids(_samples(spark, data_dir))
 
 
+def monthly_county_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage events, hours and magnitude per county group and calendar month."""
+    return outages.monthly_county_hours(_samples(spark, data_dir))
+
+
 def county_outage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count, hours and magnitude per county group."""
     return outages.county_totals(_samples(spark, data_dir))

@@ -54,6 +54,13 @@ SELECT fips_code, county, state, CAST(COUNT(*) AS BIGINT) AS events, SUM(duratio
 FROM events GROUP BY fips_code, county, state
 """
 
+MONTHLY_COUNTY_OUTAGE_HOURS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
+SELECT fips_code, county, state, CAST(date_trunc('month', start_time) AS DATE) AS month,
+       CAST(COUNT(*) AS BIGINT) AS events, SUM(duration_hrs) AS total_hours,
+       CAST(SUM(magnitude) AS BIGINT) AS total_magnitude
+FROM events GROUP BY fips_code, county, state, month
+"""
+
 STATE_OUTAGE_TOTALS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
 SELECT state, CAST(COUNT(DISTINCT fips_code) AS BIGINT) AS counties, CAST(COUNT(*) AS BIGINT) AS events,
        SUM(duration_hrs) AS total_hours, CAST(SUM(magnitude) AS BIGINT) AS total_magnitude,

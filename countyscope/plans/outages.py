@@ -106,6 +106,20 @@ def county_totals(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     )
 
 
+def monthly_county_hours(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Per group and calendar month of the event start: events, hours and magnitude.
+    An event belongs wholly to the month it starts in. The grouping keeps the county
+    partitioning of the events, so it adds no shuffle of its own."""
+    return (
+        outage_events(samples, threshold)
+        .withColumn("month", F.trunc(F.to_date("start_time"), "month"))
+        .groupBy(*GROUP_KEYS, "month")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("events"),
+             F.sum("duration_hrs").alias("total_hours"),
+             F.sum("magnitude").cast("bigint").alias("total_magnitude"))
+    )
+
+
 def state_totals(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Per state text: counties with an event, events, hours, magnitude and the longest event."""
     return (

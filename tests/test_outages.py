@@ -13,6 +13,7 @@ CASES = [
     ("outage_sample_event_ids", outage_sql.SAMPLE_EVENT_IDS_SQL),
     ("county_outage_totals", outage_sql.COUNTY_OUTAGE_TOTALS_SQL),
     ("state_outage_totals", outage_sql.STATE_OUTAGE_TOTALS_SQL),
+    ("monthly_county_outage_hours", outage_sql.MONTHLY_COUNTY_OUTAGE_HOURS_SQL),
     ("county_outage_ranking", outage_sql.COUNTY_OUTAGE_RANKING_SQL),
     ("longest_outage_events", outage_sql.LONGEST_OUTAGE_EVENTS_SQL),
     ("outage_samples_quarantine", outage_sql.OUTAGE_SAMPLES_QUARANTINE_SQL),
