@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from countyscope.operators.explain import (attribution_summary, forest_importance, lime_explanations,
                                            linear_attributions, partial_dependence, permutation_importance,
                                            recursive_elimination)
-from countyscope.operators.linear import LinearFit, fit_lasso, regression_metrics
+from countyscope.operators.linear import LinearFit, fit_lasso
 from countyscope.operators.ranking import rank_all
 from countyscope.operators.split import assign_split
 from countyscope.session import materialize
@@ -111,10 +111,16 @@ def fit_model(table: DataFrame) -> FittedModel:
 
 
 def test_metrics(model: FittedModel) -> DataFrame:
-    counts = model.train.agg(F.count(F.lit(1)).alias("n_train")).first()["n_train"]
-    metrics = regression_metrics(model.scored_test())
-    return metrics.select(F.lit(counts).cast("bigint").alias("n_train"),
-                          F.lit(model.test.count()).cast("bigint").alias("n_test"), "mae", "rmse")
+    """Train and test sizes with the held-out MAE and RMSE; the test size and the errors
+    come from one aggregate over the scored test rows."""
+    n_train = model.train.agg(F.count(F.lit(1)).alias("n_train")).first()["n_train"]
+    err = F.col("label") - F.col("prediction")
+    return model.scored_test().agg(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        F.count(F.lit(1)).cast("bigint").alias("n_test"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
 
 
 def coefficient_ranking(model: FittedModel) -> DataFrame:

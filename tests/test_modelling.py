@@ -125,3 +125,12 @@ def test_lenient_and_strict_rules(spark):
         spark.createDataFrame([("[1, x]",)], "t string").select(parse_number_list_strict("t")).collect()
     with pytest.raises(Exception):
         spark.createDataFrame([("[]",)], "t string").select(parse_number_list_strict("t")).collect()
+
+
+def test_regression_metrics(spark):
+    from countyscope.operators.linear import regression_metrics
+
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, 1.0), (5.0, 5.0)], "label double, prediction double")
+    row = regression_metrics(df).first()
+    assert row["mae"] == pytest.approx(1.0)
+    assert row["rmse"] == pytest.approx(math.sqrt(5.0 / 3.0))
