@@ -1,0 +1,44 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from countyscope.session import materialize
+
+
+def _star(edges: DataFrame, small: bool) -> DataFrame:
+    """Link the neighbours of each node to the smallest of them and the node.
+
+    The small step links a node's smaller neighbours, the large step its larger ones. The
+    smallest neighbour is aggregated first, so a node with very many links is never
+    gathered in one task.
+    """
+    both = edges if small else edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    joined = both.join(least, "u")
+    if small:
+        moved = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (columns ``u`` and ``v``, both long).
+
+    The component is its smallest node. Alternating large and small star steps need a
+    number of rounds that grows with the logarithm of the graph's size; each round is
+    checkpointed. Links of a node to itself add nothing and NULL ends are ignored.
+    """
+    edges = materialize(links.where(F.col("u") != F.col("v"))
+                        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    before = None
+    while True:
+        mark = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if mark == before or mark[0] == 0:
+            break
+        before = mark
+        edges = materialize(_star(_star(edges, small=False), small=True))
+    roots = edges.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
