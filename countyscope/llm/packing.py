@@ -15,6 +15,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,69 +31,91 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_token
                 "sequence_id long, offset long")
 
 
+class _WordIndex(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordEncoder:
     """Token ids of texts for a tokenizer that never joins across white space.
 
     Each distinct word is encoded once and looked up afterwards. ``max_words`` bounds the
-    lookup; words beyond it are encoded again with each batch. ASCII letters are lowered
-    first, as the tokenizer does itself. Texts that may hold the marks of special tokens
-    are encoded whole.
+    lookup; words beyond it are encoded again for each group of texts. ASCII letters are
+    lowered first, as the tokenizer does itself, and a full stop or comma after a letter is
+    a token of its own, so such words share the ids of their stem. Texts that may hold the
+    marks of special tokens are encoded whole.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
-        self.index: dict[bytes, int] = {}
+        self.index = _WordIndex()
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.tails = {tail: self._encode([tail.decode()])[0] for tail in (b".", b",")}
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, list[int]]:
+        """Ids of each word. Lower-case ASCII letters need no preparation, only the model itself."""
+        tokenize = self.tokenizer.model.tokenize
+        found = {w: [t.id for t in tokenize(w.decode())] for w in words if w.isalpha()}
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self._encode([w.decode("utf-8", "replace") for w in rest])))
+        return found
+
+    def _ids_of(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of words that are not known yet; their stems are encoded once, if at all."""
+        stems = [w[:-1] if w[-1:] in self.tails and w[-2:-1].isalpha() else w for w in words]
+        held, new, had = [], [], len(self.ends) - 1
+        for stem in dict.fromkeys(stems):
+            if (number := self.index.get(stem, had)) < had:
+                held.append((stem, number))
+            else:
+                new.append(stem)
+        known = self._encode_words(new)
+        numbers = np.array([number for _, number in held], np.int64)
+        for (stem, _), a, b in zip(held, self.ends[numbers].tolist(), self.ends[numbers + 1].tolist()):
+            known[stem] = self.ids[a:b].tolist()
+        return [known[stem] if stem is word else known[stem] + self.tails[word[-1:]] for stem, word in zip(stems, words)]
+
     def encode(self, texts: list[bytes], end_token: int) -> list[np.ndarray]:
         """Ids of each text, followed by ``end_token``."""
-        whole = {i for i, text in enumerate(texts) if b"<|" in text}
-        words = [[] if i in whole else text.lower().split() for i, text in enumerate(texts)]
-        index, ids, ends = self.index, self.ids, self.ends
-        new = list({w for ws in words for w in ws if w not in index})
-        if new:
-            lists = self._encode([w.decode("utf-8", "replace") for w in new])
+        index, before = self.index, len(self.index)
+        split = [[] if b"<|" in text else text.lower().split() for text in texts]
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        at = np.fromiter(map(index.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        ids, ends = self.ids, self.ends
+        if len(index) > before:
+            new = list(islice(reversed(index), len(index) - before))[::-1]
+            lists = self._ids_of(new)
             lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-            ids = np.concatenate([ids, np.fromiter((i for x in lists for i in x), np.uint32, int(lengths.sum()))])
+            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum()))])
             ends = np.concatenate([ends, ends[-1] + np.cumsum(lengths)])
-            if len(index) + len(new) <= self.max_words:
-                index.update(zip(new, range(len(index), len(index) + len(new))))
+            if len(index) <= self.max_words:
                 self.ids, self.ends = ids, ends
             else:
-                index = _Layered(dict(zip(new, range(len(index), len(index) + len(new)))), index)
-        out = []
-        tail = np.array([end_token], np.uint32)
-        for i, ws in enumerate(words):
-            if i in whole:
-                own = np.array(self._encode([texts[i].decode("utf-8", "replace")])[0], np.uint32)
-            else:
-                at = np.fromiter(map(index.__getitem__, ws), np.int64, len(ws))
-                first, lengths = ends[at], ends[at + 1] - ends[at]
-                upto = np.cumsum(lengths)
-                own = ids[np.arange(upto[-1] if len(ws) else 0) + np.repeat(first - upto + lengths, lengths)]
+                for word in new:
+                    del index[word]
+        first, lengths = ends[at], ends[at + 1] - ends[at]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        flat = ids[np.arange(upto[-1]) + np.repeat(first - upto[:-1], lengths)]
+        cuts = upto[np.cumsum(counts)].tolist()
+        tail, start, out = np.array([end_token], np.uint32), 0, []
+        for text, cut in zip(texts, cuts):
+            own = np.array(self._encode([text.decode("utf-8", "replace")])[0], np.uint32) if b"<|" in text else flat[start:cut]
             out.append(np.concatenate([own, tail]))
+            start = cut
         return out
 
 
-class _Layered(dict):
-    """A dictionary that falls back to another one."""
-
-    def __init__(self, own: dict, rest: dict):
-        super().__init__(own)
-        self.rest = rest
-
-    def __missing__(self, key):
-        return self.rest[key]
-
-
 class Packer:
     """Sum-of-squares placement of pieces into sequences of ``size`` tokens."""
 
