@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.llm import language, mixing, neighbours, packing, quality, repetition, secret_scan, simhash
+from countyscope.llm import language, mixing, neighbours, packing, passages, quality, repetition, secret_scan, simhash, substrings
 from countyscope.session import materialize
 from countyscope.sources.tables import read_table
 
@@ -76,3 +76,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that an earlier document already holds, and a digest of the rest."""
+    return substrings.remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, exactly or nearly, with an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
