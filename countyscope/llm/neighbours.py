@@ -154,7 +154,7 @@ def build_index(vectors: DataFrame, top: int = TOP, shard_vectors: int = SHARD_V
         return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "shards": [shards], "ids": [np.hstack([used, ids]).tobytes()],
                              "vectors": [units.tobytes()], "graph": [graph.tobytes()], "entry": [entry.tobytes()], "nodes": [len(pdf)]})
 
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
+    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")).repartition(shards, "shard")
     return dealt.groupBy("shard").applyInPandas(
         build, "shard int, shards int, ids binary, vectors binary, graph binary, entry binary, nodes int")
 
