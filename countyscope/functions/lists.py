@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.columns import PLAIN_NUMBER, col_of
 
-_NUMBER_CORE = PLAIN_NUMBER[1:-1]
-# One quoted name in a list cell: single or double quotes, backslash escapes allowed.
-_QUOTED_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-_NAME_LIST_SHAPE = rf"""^\[\s*(?:(?:{_QUOTED_ITEM})(?:\s*,\s*(?:{_QUOTED_ITEM}))*)?\s*,?\s*\]$"""
+# One quoted name in a list cell: single or double quotes, backslash escapes allowed. The
+# repeats are possessive: they never step back, so long cells need no deep stack.
+_QUOTED_ITEM = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+_NAME_LIST_SHAPE = rf"""^\[\s*(?:(?:{_QUOTED_ITEM})(?:\s*,\s*(?:{_QUOTED_ITEM}))*+)?\s*,?\s*\]$"""
 
 
 def list_sum_double(c) -> Column:
@@ -64,11 +64,11 @@ def _tokens(text: Column) -> Column:
 
 
 def _token_value(t: Column) -> Column:
-    return F.when(t.rlike(_NUMBER_CORE.join("^$")), t.try_cast("double"))
+    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 
 def _token_ok(t: Column) -> Column:
-    return t.rlike(_NUMBER_CORE.join("^$")) | (F.lower(t) == "nan")
+    return t.rlike(PLAIN_NUMBER) | (F.lower(t) == "nan")
 
 
 def parse_number_list_lenient(c) -> Column:

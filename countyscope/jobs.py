@@ -1,7 +1,9 @@
 """Published jobs: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the input tables (``<name>.parquet``). Each
-function reads what it needs and returns a lazy DataFrame; nothing is collected.
+function reads what it needs and returns a DataFrame. Correlation and model jobs
+already write checkpoints and collect statistics per column while they are built.
+``store`` writes any job's result as a table.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countyscope.operators.correlation import correlation_matrix
 from countyscope.plans import county_table, facilities, indicators, modelling, outages, temperatures, text_cells
 from countyscope.session import materialize, shared_work_dir
-from countyscope.sources.sinks import write_csv, write_matrix_csv
+from countyscope.sources.sinks import append_rows, write_csv, write_matrix_csv, write_table
 from countyscope.sources.tables import read_table, table_path
 from countyscope.streaming.events import current_events, start_event_stream
 
@@ -23,6 +25,11 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "outage_samples")
 
 
+def store(job, spark: SparkSession, data_dir: str, path: str) -> None:
+    """Run a job and store its result as the newest snapshot of the table at ``path``."""
+    write_table(job(spark, data_dir), path)
+
+
 # ---- outage events -------------------------------------------------------------------------
 
 def county_outage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +52,11 @@ def monthly_county_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame
     return outages.monthly_county_hours(_samples(spark, data_dir))
 
 
+def county_customer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-hours without power per county, in total and per resident."""
+    return outages.customer_hours(_samples(spark, data_dir), read_table(spark, data_dir, "population_long"))
+
+
 def county_outage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count, hours and magnitude per county group."""
     return outages.county_totals(_samples(spark, data_dir))
@@ -402,3 +414,13 @@ def outage_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                os.path.join(root, "checkpoint"))
     query.awaitTermination()
     return current_events(spark, os.path.join(root, "out"))
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on a new model run: errors, chosen features and split sizes."""
+    return modelling.run_report(_model(spark, data_dir))
+
+
+def record_model_run(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the model and add its report to the history at ``path``."""
+    append_rows(model_report(spark, data_dir), path)

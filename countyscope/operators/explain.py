@@ -43,48 +43,58 @@ def attribution_summary(attributions: DataFrame) -> DataFrame:
     return rank_all(summary, [F.col("mean_abs_shap").desc(), F.col("feature").asc()])
 
 
+def _overall_rank(df: DataFrame, order: str, rank: str) -> DataFrame:
+    """``df`` with ``rank``: the place of each row of a repeat in the order of a hash column.
+
+    Rows are numbered inside 1,024 equal ranges of the hash, and the rows of the ranges
+    before are added, so no task ranks a whole repeat.
+    """
+    part = F.shiftright(order, 54)
+    ranged = df.withColumn("_range", part)
+    counts = ranged.groupBy("repeat", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("repeat").orderBy("_range")
+    offsets = counts.select("repeat", "_range", (F.sum("_n").over(upto) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("repeat", "_range").orderBy(order, "_id"))
+    return ranged.withColumn("_place", place).join(offsets, ["repeat", "_range"]) \
+        .withColumn(rank, F.col("_before") + F.col("_place")).drop("_range", "_place", "_before")
+
+
 def permutation_importance(model: LinearFit, test: DataFrame, label: str = "label", repeats: int = 10,
-                           seed: int = 1, rows_per_bucket: int = 50000) -> DataFrame:
+                           seed: int = 1) -> DataFrame:
     """Mean and population std over repeats of the fall in test R² when one feature's
     values are permuted among the test rows.
 
-    Each (feature, repeat) permutation is a true permutation: rows are ranked twice
-    inside hash buckets, once by identity and once by a seeded hash, and the row at
-    identity rank k receives the value of the row at hash rank k. Buckets keep every
-    window bounded; with fewer than ``rows_per_bucket`` test rows there is one bucket
-    and the permutation is uniform over all rows. For a linear model the permuted
-    prediction is ``prediction + w_j (x_donor − x_row)``, so no model is re-run.
+    Each repeat draws one permutation of all test rows: every row is ranked by its
+    identity and by a seeded hash, and the row at identity rank k receives the values of
+    the row at hash rank k. The features are permuted one at a time with it. For a linear
+    model the permuted prediction is ``prediction + w_j (x_donor − x_row)``, so no model
+    is re-run, and a feature with weight zero has an importance of exactly zero.
     """
-    features = list(model.features)
-    n_test = test.count()
-    buckets = max(1, math.ceil(n_test / rows_per_bucket))
-    pred = model.prediction()
-    base = test.select(F.col(label).alias("_y"), pred.alias("_p"), *[F.col(f"`{f}`") for f in features])
+    weights = {f: float(w) for f, w in zip(model.features, model.weights)}
+    used = [f for f, w in weights.items() if w != 0.0]
+    base = test.select(F.col(label).cast("double").alias("_y"), model.prediction().alias("_p"),
+                       *[F.col(f"`{f}`").cast("double").alias(f"_x{i}") for i, f in enumerate(used)])
     base = base.withColumn("_id", F.xxhash64(F.lit(seed), *base.columns))
     stats = base.agg(F.avg("_y").alias("mean_y")).first()
     mean_y = float(stats["mean_y"]) if stats["mean_y"] is not None else 0.0
     ss_tot = base.agg(F.sum((F.col("_y") - F.lit(mean_y)) ** 2).alias("t")).first()["t"] or 0.0
-    weights = dict(zip(model.features, model.weights))
-    long = base.select(
-        "_id", "_y", "_p",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("x"),
-                                     F.lit(float(weights[f])).alias("w")) for f in features])).alias("_f"),
-    ).select("_id", "_y", "_p", "_f.*").withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    long = long.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), "repeat", "feature", "_id"), F.lit(buckets)))
-    group = Window.partitionBy("feature", "repeat", "_bucket")
-    long = long.withColumn("_self_rank", F.row_number().over(group.orderBy("_id"))).withColumn(
-        "_donor_rank", F.row_number().over(group.orderBy(F.xxhash64(F.lit(seed + 1), "repeat", "feature", "_id"),
-                                                        "_id")))
-    donors = long.select("feature", "repeat", "_bucket", F.col("_donor_rank").alias("_self_rank"),
-                         F.col("x").alias("_x_donor"))
-    paired = long.join(donors, on=["feature", "repeat", "_bucket", "_self_rank"], how="inner")
-    permuted = F.col("_p") + F.col("w") * (F.col("_x_donor") - F.col("x"))
-    ss_res_before = base.agg(F.sum((F.col("_y") - F.col("_p")) ** 2).alias("r")).first()["r"] or 0.0
-    r2_before = 1.0 - ss_res_before / ss_tot if ss_tot > 0 else float("nan")
-    per_repeat = paired.groupBy("feature", "repeat").agg(F.sum((F.col("_y") - permuted) ** 2).alias("_ss"))
-    drop = F.lit(r2_before) - (F.lit(1.0) - F.col("_ss") / F.lit(ss_tot)) if ss_tot > 0 else F.lit(None).cast("double")
-    scores = per_repeat.groupBy("feature").agg(F.avg(drop).alias("importance_mean"),
-                                                F.stddev_pop(drop).alias("importance_std"))
+    drawn = base.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))) \
+        .withColumn("_draw", F.xxhash64(F.lit(seed + 1), "repeat", "_id"))
+    rows = _overall_rank(drawn, "_id", "_rank")
+    donors = _overall_rank(drawn, "_draw", "_rank").select(
+        "repeat", "_rank", *[F.col(f"_x{i}").alias(f"_d{i}") for i in range(len(used))])
+    error = F.col("_y") - F.col("_p")
+    moved = [error - F.lit(weights[f]) * (F.col(f"_d{i}") - F.col(f"_x{i}")) for i, f in enumerate(used)]
+    falls = [F.struct(F.lit(f).alias("feature"), (F.sum(m * m - error * error) / F.lit(ss_tot or None)).alias("fall"))
+             for f, m in zip(used, moved)]
+    still = test.sparkSession.createDataFrame(
+        [(f, 0.0 if ss_tot else None, 0.0 if ss_tot else None) for f in weights if f not in used],
+        "feature string, importance_mean double, importance_std double")
+    scores = still
+    if used:
+        per_repeat = rows.join(donors, ["repeat", "_rank"]).groupBy("repeat").agg(F.array(*falls).alias("falls"))
+        scores = per_repeat.select(F.explode("falls").alias("f")).groupBy("f.feature").agg(
+            F.avg("f.fall").alias("importance_mean"), F.stddev_pop("f.fall").alias("importance_std")).unionByName(still)
     return rank_all(scores, [F.col("importance_mean").desc(), F.col("feature").asc()])
 
 
@@ -175,16 +185,16 @@ def _lime_group(features, weights, intercept, quartiles, bin_stats, samples, num
             freq, means, stds, lows, highs = bin_stats[j]
             b = rng.choice(len(freq), size=samples, p=freq)
             drawn_bins[:, j] = b
-            mu, sd = means[b], np.where(stds[b] > 0, stds[b], 1e-12)
-            lo, hi = lows[b], highs[b]
+            lo, hi, sd = lows[b], highs[b], stds[b]
+            mu = np.clip(means[b], lo, hi)
             v = rng.normal(mu, sd)
-            bad = (v < lo) | (v > hi)
-            for _ in range(50):
-                if not bad.any():
-                    break
+            # A bin holds its mean and spans two deviations at least, so a draw lies inside
+            # about every second time and redrawing ends soon.
+            bad = (sd > 0) & ((v < lo) | (v > hi))
+            while bad.any():
                 v[bad] = rng.normal(mu[bad], sd[bad])
-                bad = (v < lo) | (v > hi)
-            values[:, j] = np.clip(v, lo, hi)
+                bad &= (v < lo) | (v > hi)
+            values[:, j] = v
         drawn_bins[0], values[0] = row_bins, row
         same = (drawn_bins == row_bins).astype(float)
         preds = intercept + values @ w
@@ -209,10 +219,12 @@ def _lime_group(features, weights, intercept, quartiles, bin_stats, samples, num
 
 
 def _weighted_ridge(x, y, sw, alpha):
-    sw = sw / sw.sum()
+    """Coefficients, intercept and R² for the least sum of sw·residual² + alpha·|coef|²."""
+    total = sw.sum()
+    sw = sw / total
     xm, ym = sw @ x, sw @ y
     xc, yc = x - xm, y - ym
-    a = (xc * sw[:, None]).T @ xc + alpha * np.eye(x.shape[1]) / len(y)
+    a = (xc * sw[:, None]).T @ xc + alpha * np.eye(x.shape[1]) / total
     coef = np.linalg.solve(a, (xc * sw[:, None]).T @ yc) if x.shape[1] else np.zeros(0)
     b0 = ym - xm @ coef
     resid = y - (b0 + x @ coef)
@@ -273,7 +285,8 @@ def lime_explanations(model: LinearFit, train: DataFrame, rows: DataFrame, id_co
               "model_prediction double, score double")
     explained = keyed.select("_key", *[F.col(f"`{f}`") for f in features]).dropDuplicates(["_key"]) \
         .groupBy("_key").applyInPandas(explain, schema)
-    ids = keyed.select("_key", id_col).dropDuplicates(["_key"])
+    # Equal rows have equal explanations: each is computed once and given to every one of them.
+    ids = keyed.select("_key", id_col)
     ranked = explained.withColumn("rank", F.row_number().over(
         Window.partitionBy("_key").orderBy(F.abs("weight").desc(), F.col("feature"))).cast("int"))
     return ranked.join(ids, on="_key").select(id_col, "rank", "feature", "bin", "weight", "intercept",

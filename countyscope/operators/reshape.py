@@ -23,7 +23,7 @@ def pivot_strict(df: DataFrame, key: str, name: Column, value: str, out_key: str
     sorted by name. Blank or NULL values and absent pairs give NULL.
 
     Nothing is aggregated: a (key, name) pair that occurs twice fails the job. The
-    guard sits inside each output column's expression, so it cannot be pruned.
+    guard filters rows, so every read runs it, a count or a read of the key included.
     Unless ``names`` (every distinct name) is given, the names are found with one
     small distinct query; the pivot itself is a single grouped aggregation with
     map-side partial aggregation.
@@ -32,16 +32,11 @@ def pivot_strict(df: DataFrame, key: str, name: Column, value: str, out_key: str
     if names is None:
         names = [r[0] for r in cells.select("_name").distinct().collect()]
     names = sorted(n for n in names if n is not None)
-    aggs = []
-    for n in names:
-        hit = F.col("_name") == F.lit(n)
-        cell = F.first(F.when(hit, F.col("_value")), ignorenulls=True)
-        repeated = F.count_if(hit) > 1
-        message = F.concat(F.lit(f"repeated cell for column '{n}' at key "), F.first(F.col(out_key)).cast("string"))
-        aggs.append(F.when(repeated, F.raise_error(message).cast("string")).otherwise(cell).alias(n))
-    if not aggs:
-        return cells.select(out_key).distinct()
-    return cells.groupBy(out_key).agg(*aggs)
+    columns = [F.first(F.when(F.col("_name") == F.lit(n), F.col("_value")), ignorenulls=True).alias(n) for n in names]
+    repeated = (F.count("_name") > F.size(F.collect_set("_name"))).alias("_repeated")
+    message = F.concat(F.lit("repeated cell at key "), F.coalesce(F.col(out_key).cast("string"), F.lit("NULL")))
+    guard = F.when(F.col("_repeated"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return cells.groupBy(out_key).agg(repeated, *columns).where(guard).drop("_repeated")
 
 
 def outer_join_all(frames, key: str, suffixes=("_x", "_y")) -> DataFrame:

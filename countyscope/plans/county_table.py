@@ -4,7 +4,7 @@ county, plus the measures, coverage, profiles and correlations built on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import is_plain_number, to_number
@@ -13,8 +13,6 @@ from countyscope.operators.correlation import correlation_difference, correlatio
 from countyscope.operators.profile import complete_row_count, missing_profile, table_profile, unparsed_text_profile
 from countyscope.operators.ranking import top_k
 
-OUTAGE_MEASURES = ["counts_of_outage", "average_sums", "avg_durations_hrs", "sum_duration_hrs", "sums_sum"]
-FACILITY_MEASURES = ["number_of_data_centers", "avg_power_usage", "avg_carbon_emission"]
 # The eight measures compared in the outage-and-facility correlations, in report order.
 EIGHT_MEASURES = ["counts_of_outage", "average_sums", "avg_durations_hrs", "sum_duration_hrs", "sums_sum",
                   "number_of_data_centers", "avg_power_usage", "avg_carbon_emission"]
@@ -34,6 +32,11 @@ def _list_measures() -> dict:
     }
 
 
+def _facility_count() -> Column:
+    """Number of data centers, NULL without a list whatever the session's ANSI setting."""
+    return F.when(F.col("data_centers").isNotNull(), F.size("data_centers").cast("bigint"))
+
+
 def _rollup_part(rollup: DataFrame, keep_names: bool = False) -> DataFrame:
     names = ["county", "state"] if keep_names else []
     return rollup.select("fips_code", *names, "counts_of_outage", "average_sums", "durations_hrs", "sums")
@@ -53,7 +56,7 @@ def outage_facility_measures(rollup: DataFrame, facility_lists: DataFrame, how:
         "fips_code", "county", "state", "counts_of_outage", "average_sums",
         m["avg_durations_hrs"].alias("avg_durations_hrs"), m["sum_duration_hrs"].alias("sum_duration_hrs"),
         m["sums_sum"].alias("sums_sum"),
-        F.coalesce(F.size("data_centers").cast("bigint"), F.lit(0).cast("bigint")).alias("number_of_data_centers"),
+        F.coalesce(_facility_count(), F.lit(0).cast("bigint")).alias("number_of_data_centers"),
         m["avg_power_usage"].alias("avg_power_usage"), m["avg_carbon_emission"].alias("avg_carbon_emission"),
     )
 
@@ -74,7 +77,7 @@ def modelling_table(rollup: DataFrame, facility_lists: DataFrame, demographics:
     m = _list_measures()
     return joined.select(
         "fips_code", "counts_of_outage", "average_sums",
-        F.size("data_centers").cast("bigint").alias("number_of_data_centers"),
+        _facility_count().alias("number_of_data_centers"),
         m["avg_durations_hrs"].alias("avg_durations_hrs"), m["sum_duration_hrs"].alias("sum_duration_hrs"),
         m["sums_sum"].alias("sums_sum"),
         m["avg_power_usage"].alias("avg_power_usage"), m["avg_carbon_emission"].alias("avg_carbon_emission"),

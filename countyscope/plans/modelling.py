@@ -123,6 +123,16 @@ def test_metrics(model: FittedModel) -> DataFrame:
     )
 
 
+def run_report(model: FittedModel) -> DataFrame:
+    """One row on this run: when it ran, split sizes, held-out errors and the features that
+    elimination leaves, in table order. ``sources.sinks.append_rows`` keeps a history."""
+    chosen = [r["feature"] for r in elimination(model).where("kept").collect()]
+    in_order = [f for f in model.features if f in chosen]
+    return test_metrics(model).select(
+        F.current_timestamp().alias("run_time"), (F.col("n_train") + F.col("n_test")).alias("n_rows"),
+        "n_train", "n_test", "mae", "rmse", F.array(*[F.lit(f) for f in in_order]).cast("array<string>").alias("chosen_features"))
+
+
 def coefficient_ranking(model: FittedModel) -> DataFrame:
     rows = [(f, float(w), abs(float(w))) for f, w in zip(model.fit.features, model.fit.weights)]
     df = model.train.sparkSession.createDataFrame(rows, "feature string, coefficient double, abs_coef double")

@@ -122,3 +122,17 @@ SELECT * FROM (VALUES
    (SELECT COUNT(*) FROM outage_samples))
 ) AS t(column_name, data_type, non_null, row_count)
 """
+
+COUNTY_CUSTOMER_HOURS_SQL = """
+WITH hours AS (
+  SELECT fips_code, CAST(SUM("sum") AS DOUBLE) * 0.25 AS customer_hours FROM outage_samples
+  WHERE fips_code IS NOT NULL AND county IS NOT NULL AND state IS NOT NULL AND run_start_time IS NOT NULL AND "sum" >= 10
+  GROUP BY fips_code),
+people AS (
+  SELECT CAST(TRIM(FIPStxt) AS BIGINT) AS key,
+         CASE WHEN regexp_full_match(TRIM("Value"), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(TRIM("Value") AS DOUBLE) END AS population
+  FROM population_long WHERE Attribute = 'POP_ESTIMATE_2023')
+SELECT fips_code, customer_hours, population, customer_hours / NULLIF(population, 0) AS hours_per_resident
+FROM hours LEFT JOIN people ON fips_code = key
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.functions.columns import add_minutes, parse_timestamp
+from countyscope.functions.columns import normalize_key, parse_timestamp, to_number
 from countyscope.operators.profile import table_profile
 from countyscope.operators.ranking import top_k
 from countyscope.operators.sessions import sessionize, tag_sample_times
@@ -177,5 +177,20 @@ def samples_profile(samples: DataFrame) -> DataFrame:
     return table_profile(samples)
 
 
-def sample_end(ts) -> F.Column:
-    return add_minutes(ts, STEP_MINUTES)
+def customer_hours(samples: DataFrame, population: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Customer-hours without power per county code, in total and per resident.
+
+    A kept sample stands for a quarter of an hour without power for its customers. A county
+    with two population estimates fails the job.
+    """
+    hours = kept_samples(samples, threshold).groupBy("fips_code").agg(
+        (F.sum(VALUE) * F.lit(STEP_MINUTES / 60)).alias("customer_hours"))
+    key = F.col("_key").cast("string")
+    once = F.when(F.col("_rows") > 1, F.raise_error(F.concat(F.lit("repeated population at key "), key)).cast("boolean")) \
+        .otherwise(F.lit(True))
+    estimates = (population.where(F.col("Attribute") == "POP_ESTIMATE_2023")
+                 .groupBy(normalize_key("FIPStxt", "area key").alias("_key"))
+                 .agg(F.count(F.lit(1)).alias("_rows"), F.first(to_number("Value")).alias("population")).where(once))
+    return hours.join(estimates, F.col("fips_code") == F.col("_key"), "left").select(
+        "fips_code", "customer_hours", "population",
+        F.when(F.col("population") != 0, F.col("customer_hours") / F.col("population")).alias("hours_per_resident"))

@@ -34,14 +34,23 @@ def _expose_package_to_local_workers() -> None:
         os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "countyscope",
+def shuffle_setting(master: str, shuffle_partitions: int | None) -> dict[str, str]:
+    """The number of shuffle partitions to set: as given, 8 on a local master, else the cluster's own."""
+    if shuffle_partitions is None and master.startswith("local") and not master.startswith("local-cluster"):
+        shuffle_partitions = 8
+    return {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "countyscope",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    On a cluster the number of shuffle partitions stays as the cluster sets it, unless given.
+    """
     if master.startswith("local"):
         _expose_package_to_local_workers()
     builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf = DEFAULT_CONF | shuffle_setting(master, shuffle_partitions)
     if master.startswith("local"):
         conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra_conf or {})

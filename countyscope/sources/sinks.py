@@ -1,19 +1,41 @@
-"""Delimited-text sinks for tables, list-cell tables and square matrices.
+"""Stored tables, and delimited-text sinks for tables, list-cell tables and square matrices.
 
-Every writer overwrites its target folder, writes a header and quotes with ``"``.
+A stored table is a folder of Parquet snapshots. A new one becomes visible when it is
+complete, so a job that fails leaves readers with the one before.
+
+The text writers overwrite their target folder, write a header and quote with ``"``.
 CSV cannot hold arrays, so list columns are rendered as bracketed text first
 (``render_list_text``); readers restore them with the list parsers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, TimestampNTZType, TimestampType
 
 from countyscope.functions.lists import render_list_text
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Store ``df`` as the newest snapshot of the table at ``path``. Earlier ones stay."""
+    df.write.parquet(f"{path}/snapshot={time.time_ns()}")
+
+
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot of the table at ``path``."""
+    snapshots = spark.read.parquet(path)
+    newest = snapshots.select("snapshot").distinct().agg(F.max("snapshot")).first()[0]
+    return snapshots.where(F.col("snapshot") == newest).drop("snapshot")
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the rows stored at ``path`` and leave those as they are."""
+    df.write.mode("append").parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headed UTF-8 CSV (one file per partition). Text is
     written as it is: Spark's default of trimming surrounding spaces is turned off."""

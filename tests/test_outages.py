@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from countyscope import jobs
@@ -76,3 +77,9 @@ def test_missing_column_fails(spark):
     df = spark.createDataFrame([(1, "a", "b", 5)], "fips_code long, county string, state string, sum long")
     with pytest.raises(ValueError):
         outages.county_rollup(df)
+
+
+def test_customer_hours(spark, sf001, odd):
+    assert_same_rows(jobs.county_customer_hours(spark, sf001), duckdb_result(sf001, outage_sql.COUNTY_CUSTOMER_HOURS_SQL))
+    with pytest.raises(PySparkException, match="repeated population"):
+        jobs.county_customer_hours(spark, odd).count()
