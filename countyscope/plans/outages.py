@@ -191,6 +191,8 @@ def customer_hours(samples: DataFrame, population: DataFrame, threshold: int = T
     estimates = (population.where(F.col("Attribute") == "POP_ESTIMATE_2023")
                  .groupBy(normalize_key("FIPStxt", "area key").alias("_key"))
                  .agg(F.count(F.lit(1)).alias("_rows"), F.first(to_number("Value")).alias("population")).where(once))
-    return hours.join(estimates, F.col("fips_code") == F.col("_key"), "left").select(
+    # The filter names a column of the estimates, so even a count has to read and check them.
+    joined = hours.join(estimates, F.col("fips_code") == F.col("_key"), "left").where(F.coalesce("_rows", F.lit(1)) == 1)
+    return joined.select(
         "fips_code", "customer_hours", "population",
         F.when(F.col("population") != 0, F.col("customer_hours") / F.col("population")).alias("hours_per_resident"))

@@ -50,8 +50,8 @@ def _bucket(buckets: int) -> F.Column:
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite only the (bucket, batch) partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the (bucket, batch) partitions present in ``df``, one file each."""
+    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch").parquet(path))
 
 
