@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from countyscope.llm.text import text_slices
 from countyscope.session import materialize
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 24
 # A longer text is cut into overlapping parts, each with its own runs.
 PART_BYTES = 1 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -56,7 +56,10 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     for at in range(0, len(text) - LENGTH + 1, PART_BYTES):
         part = text[at:at + PART_BYTES + LENGTH - 1]
         words = _words(part)
-        least = _mixed(words[:-8] * _B + _mixed(words[8:]))
+        least = words[:len(words) - GRAM + 8]
+        for at_byte in range(8, GRAM, 8):
+            least = _mixed(least) * _B + words[at_byte:at_byte + len(least)]
+        least = _mixed(least)
         width, wanted = 1, LENGTH - GRAM + 1
         while width < wanted:
             step = min(width, wanted - width)
@@ -152,47 +155,71 @@ def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, i
     return int(gone.sum()), spans, hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()
 
 
-def _look_into(joined: DataFrame) -> DataFrame:
-    """Results of documents that are decided; texts, spans and half ranks of the others."""
-    schema = f"{RESULT}, text binary, starts array<int>, ends array<int>, at array<int>, head array<long>, tail array<long>"
-    names = [f.split()[0] for f in schema.replace(", ", ",").split(",")]
+def _values(column: pa.ListScalar) -> np.ndarray:
+    return np.asarray(column.values) if column.is_valid else np.empty(0, np.int64)
 
+
+def _open_strings(asked: DataFrame) -> DataFrame:
+    """``head, tail, doc_id, at``: half ranks of every string in the runs to look into."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            columns = [rows.column(n) for n in ("doc_id", "removed", "open")]
-            out = []
-            for text, doc, removed, unsure in zip(texts, *columns):
-                removed, unsure = (np.asarray(x.values) if x.is_valid else np.empty(0, np.int64) for x in (removed, unsure))
-                starts = ends = at = np.empty(0, np.int64)
-                if len(removed) or len(unsure):
-                    _, whole, start, end = runs(text)
-                    gone = np.isin(whole, removed)
-                    starts, ends = start[gone], end[gone] + LENGTH - 1
-                    look = np.isin(whole, unsure) & ~gone
+            for text, doc, unsure in zip(texts, rows.column("doc_id").to_pylist(), rows.column("open")):
+                _, whole, start, end = runs(text)
+                look = np.isin(whole, _values(unsure))
+                if look.any():
                     lengths = (end - start)[look]
                     upto = np.cumsum(lengths)
-                    at = np.arange(upto[-1] if len(upto) else 0) + np.repeat(start[look] - upto + lengths, lengths)
-                if len(at):
-                    out.append((doc.as_py(), len(text), None, None, None, text, starts, ends, at, *half_ranks(text, at)))
-                else:
-                    out.append((doc.as_py(), len(text), *remaining(text, starts, ends), None, None, None, None, None, None))
-            arrays = [pa.array(c, t) for c, t in zip(zip(*out), (
-                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), *[pa.list_(pa.int32())] * 3, *[pa.list_(pa.int64())] * 2))]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+                    at = np.arange(upto[-1]) + np.repeat(start[look] - upto + lengths, lengths)
+                    columns = [*half_ranks(text, at), np.full(len(at), doc), at.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["head", "tail", "doc_id", "at"])
+
+    return asked.mapInArrow(run, "head long, tail long, doc_id long, at int")
+
 
-    return joined.mapInArrow(run, schema)
+def _later_strings(strings: DataFrame) -> DataFrame:
+    """The strings that a smaller doc_id holds too, from rows in order of rank and document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # first row of the last string
+        for batch in batches:
+            head, tail, doc, at = (c.to_numpy() for c in batch.columns)
+            if held:
+                head, tail, doc, at = (np.concatenate([[h], x]) for h, x in zip(held, (head, tail, doc, at)))
+            new = np.ones(len(head), bool)
+            new[1:] = (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])
+            first = np.flatnonzero(new)[np.cumsum(new) - 1]
+            held = (head[first[-1]], tail[first[-1]], doc[first[-1]], at[first[-1]])
+            later = doc > doc[first]
+            columns = [head[later], tail[later], doc[later], at[later].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["head", "tail", "doc_id", "at"])
+
+    return (strings.repartition("head", "tail").sortWithinPartitions("head", "tail", "doc_id")
+            .mapInArrow(run, "head long, tail long, doc_id long, at int"))
 
 
 def _finish(joined: DataFrame) -> DataFrame:
-    """Results of the documents whose strings were ranked by halves."""
+    """Results from each text, the runs of it to remove, and the single strings to remove."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             out = []
-            for text, doc, starts, ends, found in zip(texts, *[rows.column(n) for n in ("doc_id", "starts", "ends", "found")]):
-                found = np.asarray(found.values) if found.is_valid else np.empty(0, np.int64)
-                starts, ends = np.concatenate([starts.values, found]), np.concatenate([ends.values, found + LENGTH])
-                out.append((doc.as_py(), len(text), *remaining(text, starts.astype(np.int64), ends.astype(np.int64))))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            columns = [rows.column(n) for n in ("doc_id", "removed", "at", "head", "tail")]
+            for text, doc, *lists in zip(texts, *columns):
+                removed, at, head, tail = map(_values, lists)
+                starts = ends = np.empty(0, np.int64)
+                if len(removed):
+                    _, whole, start, end = runs(text)
+                    gone = np.isin(whole, removed)
+                    starts, ends = start[gone], end[gone] + LENGTH - 1
+                if len(at):
+                    # Another row with this doc_id may have the string, and not this one.
+                    keep = at <= len(text) - LENGTH
+                    at, head, tail = at[keep], head[keep], tail[keep]
+                    own = half_ranks(text, at) if len(at) else (head, tail)
+                    at = at[(own[0] == head) & (own[1] == tail)]
+                    starts, ends = np.concatenate([starts, at]), np.concatenate([ends, at + LENGTH])
+                out.append((doc.as_py(), len(text), *remaining(text, starts, ends)))
+            types = [pa.int64()] * 4 + [pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     return joined.mapInArrow(run, RESULT)
 
@@ -201,18 +228,12 @@ def remove_repeated_substrings(documents: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``."""
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     judged = _judge_runs(_run_rows(documents.where(F.col("doc_id").isNotNull())))
-    by_document = judged.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.when(F.col("removed"), F.col("run"))).alias("removed"),
-        F.collect_list(F.when(~F.col("removed"), F.col("run"))).alias("open"))
-    looked = materialize(_look_into(documents.join(by_document, F.col("doc_id") == F.col("_id"), "left").drop("_id")))
-    decided = looked.where(F.col("text").isNull()).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-
-    unsure = looked.where(F.col("text").isNotNull())
-    strings = (unsure.select("doc_id", F.explode(F.arrays_zip("at", "head", "tail")).alias("s"))
-               .select("doc_id", "s.at", "s.head", "s.tail"))
-    first = (strings.groupBy("head", "tail").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where(F.col("first") < F.col("last")).drop("last"))
-    found = (strings.join(first, ["head", "tail"]).where(F.col("doc_id") > F.col("first"))
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("found")))
-    return decided.unionByName(_finish(
-        unsure.select("doc_id", "text", "starts", "ends").join(found, F.col("doc_id") == F.col("_id"), "left").drop("_id")))
+    by_document = materialize(judged.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set(F.when(F.col("removed"), F.col("run"))).alias("removed"),
+        F.collect_set(F.when(~F.col("removed"), F.col("run"))).alias("open")))
+    asked = documents.join(by_document.where(F.size("open") > 0).drop("removed"), F.col("doc_id") == F.col("_id")).drop("_id")
+    found = _later_strings(_open_strings(asked)).groupBy(F.col("doc_id").alias("_found_id")).agg(
+        *[F.collect_list(c).alias(c) for c in ("at", "head", "tail")])
+    return _finish(documents.join(by_document.drop("open"), F.col("doc_id") == F.col("_id"), "left")
+                   .join(found, F.col("doc_id") == F.col("_found_id"), "left")
+                   .select("doc_id", "text", "removed", "at", "head", "tail"))

@@ -48,5 +48,5 @@ def test_overlapping_and_periodic_texts(spark, partitions):
     texts = [base[500:900], "ab" * 200, base, base[:100] + "X" + base[101:400], "b" + "ab" * 90, "é" * 40, "é" * 26 + base[700:749],
              base[700:750], base[700:749], base, "z" * 49, "z" * 50, "z" * 300, "ab" * 25, base[2950:] + base[:60] + "é" * 25]
     texts += [base[i:i + 49 + i % 7] + str(i) for i in range(0, 2900, 37)]
-    rows = [(i * 7 % 101, t) for i, t in enumerate(texts)] + [(None, base), (7, base[10:80])]
+    rows = [(i * 7 % 101, t) for i, t in enumerate(texts)] + [(None, base), (7, base[10:80]), (98, base[905:1500]), (98, base[1400:1460])]
     check(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions))
