@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.operators.correlation import correlation_matrix
-from countyscope.plans import county_table, facilities, indicators, modelling, outages, temperatures, text_cells
+from countyscope.plans import county_table, deliveries, facilities, indicators, modelling, outages, temperatures, text_cells
 from countyscope.session import materialize, shared_work_dir
 from countyscope.sources.sinks import append_rows, write_csv, write_matrix_csv, write_table
 from countyscope.sources.tables import read_table, table_path
@@ -92,6 +92,16 @@ def outage_samples_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.samples_profile(_samples(spark, data_dir))
 
 
+def state_outage_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, when most customers were without power at once."""
+    return outages.state_peaks(_samples(spark, data_dir))
+
+
+def neighbor_outage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of neighbouring counties, the hours both were out at once."""
+    return outages.neighbor_overlap(_samples(spark, data_dir), read_table(spark, data_dir, "county_adjacency"))
+
+
 def outage_rollup_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county roll-up with list cells as bracketed text, as ``export_outage_rollup`` writes it."""
     return text_cells.rollup_text(county_outage_rollup(spark, data_dir))
@@ -143,6 +153,37 @@ def indicator_duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.duplicate_cells(longs)
 
 
+# ---- text deliveries -----------------------------------------------------------------------
+
+def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivered_records(read_table(spark, data_dir, "source_files"))
+
+
+def delimited_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the delivered text files, by record and column."""
+    return deliveries.delivered_cells(_delivered_records(spark, data_dir))
+
+
+def store_delivered_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the delivered text files as one typed table per source under ``folder``."""
+    records = materialize(_delivered_records(spark, data_dir))
+    for source in deliveries.TABLE_COLUMNS:
+        write_table(deliveries.source_table(records, source), os.path.join(folder, source))
+
+
+def indicator_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored indicator rows brought up to date with the delivered text files."""
+    longs = {s: read_table(spark, data_dir, f"{s}_long") for s in indicators.SOURCE_ORDER}
+    return deliveries.merged_indicators(longs, _delivered_records(spark, data_dir))
+
+
+def store_indicator_delivery(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the merged indicators, and apart from them the delivered records that name no cell."""
+    store(indicator_delivery_merge, spark, data_dir, os.path.join(folder, "indicators"))
+    unusable = deliveries.unusable_indicator_records(_delivered_records(spark, data_dir))
+    write_table(unusable, os.path.join(folder, "set_aside"))
+
+
 # ---- temperatures --------------------------------------------------------------------------
 
 def county_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +436,16 @@ def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.forest_ranking(_model(spark, data_dir))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated errors of the Lasso, a random forest and the plain mean."""
+    return modelling.model_comparison(materialize(_modelling_table(spark, data_dir)))
+
+
+def matched_county_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage hours of each county with data centers and of the most similar one without."""
+    return modelling.matched_comparison(materialize(_modelling_table(spark, data_dir)))
+
+
 def lime_local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local surrogate explanations of the held-out predictions."""
     return modelling.local_explanations(_model(spark, data_dir))
@@ -413,7 +464,7 @@ def outage_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_event_stream(spark, table_path(data_dir, "outage_samples"), os.path.join(root, "out"),
                                os.path.join(root, "checkpoint"))
     query.awaitTermination()
-    return current_events(spark, os.path.join(root, "out"))
+    return current_events(spark, os.path.join(root, "out")).drop("sample_count")
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from countyscope.operators.linear import LinearFit, fit_lasso
 from countyscope.operators.ranking import rank_all
+from countyscope.operators.split import overall_rank
 
 
 def feature_means(df: DataFrame, features) -> list:
@@ -43,22 +45,6 @@ def attribution_summary(attributions: DataFrame) -> DataFrame:
     return rank_all(summary, [F.col("mean_abs_shap").desc(), F.col("feature").asc()])
 
 
-def _overall_rank(df: DataFrame, order: str, rank: str) -> DataFrame:
-    """``df`` with ``rank``: the place of each row of a repeat in the order of a hash column.
-
-    Rows are numbered inside 1,024 equal ranges of the hash, and the rows of the ranges
-    before are added, so no task ranks a whole repeat.
-    """
-    part = F.shiftright(order, 54)
-    ranged = df.withColumn("_range", part)
-    counts = ranged.groupBy("repeat", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy("repeat").orderBy("_range")
-    offsets = counts.select("repeat", "_range", (F.sum("_n").over(upto) - F.col("_n")).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("repeat", "_range").orderBy(order, "_id"))
-    return ranged.withColumn("_place", place).join(offsets, ["repeat", "_range"]) \
-        .withColumn(rank, F.col("_before") + F.col("_place")).drop("_range", "_place", "_before")
-
-
 def permutation_importance(model: LinearFit, test: DataFrame, label: str = "label", repeats: int = 10,
                            seed: int = 1) -> DataFrame:
     """Mean and population std over repeats of the fall in test R² when one feature's
@@ -80,8 +66,8 @@ def permutation_importance(model: LinearFit, test: DataFrame, label: str = "labe
     ss_tot = base.agg(F.sum((F.col("_y") - F.lit(mean_y)) ** 2).alias("t")).first()["t"] or 0.0
     drawn = base.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))) \
         .withColumn("_draw", F.xxhash64(F.lit(seed + 1), "repeat", "_id"))
-    rows = _overall_rank(drawn, "_id", "_rank")
-    donors = _overall_rank(drawn, "_draw", "_rank").select(
+    rows = overall_rank(drawn, "_id", "_rank")
+    donors = overall_rank(drawn, "_draw", "_rank").select(
         "repeat", "_rank", *[F.col(f"_x{i}").alias(f"_d{i}") for i in range(len(used))])
     error = F.col("_y") - F.col("_p")
     moved = [error - F.lit(weights[f]) * (F.col(f"_d{i}") - F.col(f"_x{i}")) for i, f in enumerate(used)]
@@ -147,16 +133,21 @@ def recursive_elimination(train: DataFrame, features, label: str = "label", keep
     return train.sparkSession.createDataFrame(rows, "feature string, kept boolean, dropped_round int")
 
 
+def fit_forest(train: DataFrame, features, label: str = "label", trees: int = 100, seed: int = 1,
+               max_depth: int = 30, max_bins: int = 64) -> PipelineModel:
+    """A random forest regressor: every feature considered at each split, trees grown to MLlib's depth limit."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    forest = RandomForestRegressor(featuresCol="_features", labelCol=label, numTrees=trees,
+                                   featureSubsetStrategy="all", maxDepth=max_depth, maxBins=max_bins,
+                                   minInstancesPerNode=1, seed=seed)
+    return Pipeline(stages=[assembler, forest]).fit(train)
+
+
 def forest_importance(train: DataFrame, features, label: str = "label", trees: int = 100, seed: int = 1,
                       max_depth: int = 30, max_bins: int = 64) -> DataFrame:
-    """Impurity importances of a random forest regressor: ``trees`` trees, every feature
-    considered at each split, grown to MLlib's depth limit; normalised to sum to 1."""
+    """Impurity importances of a random forest regressor, normalised to sum to 1."""
     features = list(features)
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        train.select(*[F.col(f"`{f}`") for f in features], F.col(label)))
-    forest = RandomForestRegressor(featuresCol="_features", labelCol=label, numTrees=trees,
-                                   featureSubsetStrategy="all", maxDepth=max_depth, maxBins=max_bins,
-                                   minInstancesPerNode=1, seed=seed).fit(assembled)
+    forest = fit_forest(train, features, label, trees, seed, max_depth, max_bins).stages[-1]
     importances = forest.featureImportances.toArray().tolist()
     rows = [(f, float(v)) for f, v in zip(features, importances)]
     scores = train.sparkSession.createDataFrame(rows, "feature string, importance double")

@@ -56,3 +56,26 @@ def assign_split(df: DataFrame, fraction: float = 0.2, seed: int = 1, flag: str
     below = hashed.filter(F.col("_b") < cut).withColumn(flag, F.lit(True))
     above = hashed.filter(F.col("_b") > cut).withColumn(flag, F.lit(False))
     return below.unionByName(edge).unionByName(above).drop("_h", "_b")
+
+
+def overall_rank(df: DataFrame, order: str, rank: str) -> DataFrame:
+    """``df`` with ``rank``: the place of each row of a repeat in the order of a hash column.
+
+    Rows are numbered inside 1,024 equal ranges of the hash, and the rows of the ranges
+    before are added, so no task ranks a whole repeat.
+    """
+    part = F.shiftright(order, 54)
+    ranged = df.withColumn("_range", part)
+    counts = ranged.groupBy("repeat", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("repeat").orderBy("_range")
+    offsets = counts.select("repeat", "_range", (F.sum("_n").over(upto) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("repeat", "_range").orderBy(order, "_id"))
+    return ranged.withColumn("_place", place).join(offsets, ["repeat", "_range"]) \
+        .withColumn(rank, F.col("_before") + F.col("_place")).drop("_range", "_place", "_before")
+
+
+def assign_folds(df: DataFrame, folds: int = 5, seed: int = 1) -> DataFrame:
+    """``df`` plus ``fold`` (0 to ``folds`` - 1), sizes differing by one at most. Like the split,
+    it depends on the seed and the rows' values only."""
+    hashed = materialize(df.withColumn("_id", row_hash(df, seed)).withColumn("repeat", F.lit(0)))
+    return overall_rank(hashed, "_id", "_rank").withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_id", "_rank", "repeat")

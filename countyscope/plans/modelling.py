@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.operators.explain import (attribution_summary, forest_importance, lime_explanations,
+from countyscope.operators.explain import (attribution_summary, fit_forest, forest_importance, lime_explanations,
                                            linear_attributions, partial_dependence, permutation_importance,
                                            recursive_elimination)
 from countyscope.operators.linear import LinearFit, fit_lasso
 from countyscope.operators.ranking import rank_all
-from countyscope.operators.split import assign_split
+from countyscope.operators.split import assign_folds, assign_split
 from countyscope.session import materialize
 from countyscope.sources.tables import require_columns
 
@@ -52,8 +52,9 @@ def complete_feature_rows(table: DataFrame):
     return out, features
 
 
-def minmax_scaled(rows: DataFrame, features) -> DataFrame:
-    """Each feature to (x − min) / (max − min) over all rows; 0 where max = min."""
+def minmax_scaled(rows: DataFrame, features, unscaled=()) -> DataFrame:
+    """Each feature to (x − min) / (max − min) over all rows; 0 where max = min. ``unscaled``
+    names columns to keep as they are."""
     stats = rows.agg(*[F.min(F.col(f"`{f}`")).alias(f"lo{i}") for i, f in enumerate(features)],
                      *[F.max(F.col(f"`{f}`")).alias(f"hi{i}") for i, f in enumerate(features)]).first()
     cols = []
@@ -63,7 +64,7 @@ def minmax_scaled(rows: DataFrame, features) -> DataFrame:
             cols.append(F.lit(0.0).alias(f))
         else:
             cols.append(((F.col(f"`{f}`") - F.lit(lo)) / F.lit(hi - lo)).alias(f))
-    return rows.select(ID, "label", *cols)
+    return rows.select(ID, "label", *unscaled, *cols)
 
 
 def standardized_long(rows: DataFrame, features) -> DataFrame:
@@ -165,3 +166,55 @@ def forest_ranking(model: FittedModel) -> DataFrame:
 
 def local_explanations(model: FittedModel) -> DataFrame:
     return lime_explanations(model.fit, model.train, model.test, ID, samples=5000, num_features=10, seed=SEED)
+
+
+def model_comparison(table: DataFrame, folds: int = 5) -> DataFrame:
+    """Cross-validated errors of the plain mean, the Lasso and a random forest, best first.
+
+    Every row is predicted once, by models fitted on the other folds. Needs two rows or more.
+    """
+    cleaned, features = cleaned_inputs(table)
+    rows = materialize(assign_folds(cleaned, folds, SEED))
+    predicted = None
+    for fold in sorted(r["fold"] for r in rows.select("fold").distinct().collect()):
+        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        mean = train.agg(F.avg("label")).first()[0]
+        if mean is None:
+            raise ValueError("a comparison needs at least two complete rows")
+        guesses = {"mean": F.lit(mean), "lasso": fit_lasso(train, features, "label", ALPHA).prediction(),
+                   "forest": F.col("prediction")}
+        scored = fit_forest(train, features, trees=100, seed=SEED).transform(test).select("label", F.explode(
+            F.array(*[F.struct(F.lit(name).alias("model"), guess.alias("guess")) for name, guess in guesses.items()])).alias("_m"))
+        predicted = scored if predicted is None else predicted.unionByName(scored)
+    if predicted is None:
+        raise ValueError("a comparison needs at least two complete rows")
+    error = F.col("label") - F.col("_m.guess")
+    squared = F.avg(error * error)
+    scores = predicted.groupBy("_m.model").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs(error)).alias("mae"), F.sqrt(squared).alias("rmse"),
+        F.when(F.min("label") < F.max("label"), 1 - squared / F.var_pop("label")).alias("r2"))
+    return rank_all(scores, [F.col("rmse").asc(), F.col("model").asc()])
+
+
+def matched_comparison(table: DataFrame, blocks: int = 64) -> DataFrame:
+    """Each row with data centers beside the most similar row without any.
+
+    The rows with data centers meet the others block by block, and only the nearest one of
+    each block leaves its task.
+    """
+    rows, features = complete_feature_rows(table)
+    compared = [f for f in features if f != FILLED]
+    scaled = minmax_scaled(rows, compared, unscaled=[FILLED]).select(
+        ID, "label", FILLED, F.array(*[F.col(f"`{f}`") for f in compared]).alias("_x"))
+    # Row numbers tell repeated rows apart. They are stored, so every later read sees the same ones.
+    scaled = materialize(scaled.withColumn("_row", F.monotonically_increasing_id()))
+    having = scaled.where(F.col(FILLED) > 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    lacking = scaled.where(F.col(FILLED) <= 0).select(
+        F.pmod(F.col("_row"), F.lit(blocks)).cast("int").alias("_block"), F.col(ID).alias("match_fips_code"),
+        F.col("label").alias("match_outage_hours"), F.col("_x").alias("_y"))
+    squares = F.zip_with("_x", "_y", lambda x, y: (x - y) * (x - y))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s))
+    match = F.when(F.col("_y").isNotNull(), F.struct(distance.alias("distance"), "match_fips_code", "match_outage_hours"))
+    nearest = having.join(lacking, "_block", "left").groupBy("_row", ID, F.col("label").alias("outage_hours")).agg(F.min(match).alias("_m"))
+    return nearest.select(ID, "outage_hours", "_m.match_fips_code", "_m.match_outage_hours", "_m.distance",
+                          (F.col("outage_hours") - F.col("_m.match_outage_hours")).alias("difference"))

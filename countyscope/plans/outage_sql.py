@@ -136,3 +136,50 @@ people AS (
 SELECT fips_code, customer_hours, population, customer_hours / NULLIF(population, 0) AS hours_per_resident
 FROM hours LEFT JOIN people ON fips_code = key
 """
+
+STATE_OUTAGE_PEAKS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """,
+counties AS (
+  SELECT state, time_bucket(INTERVAL 15 MINUTE, run_start_time) AS t, fips_code, MAX("sum") AS customers
+  FROM kept GROUP BY ALL
+),
+totals AS (SELECT state, t, SUM(customers) AS total, COUNT(*) AS counties FROM counties GROUP BY ALL)
+SELECT state, t AS peak_time, CAST(total AS BIGINT) AS peak_customers, CAST(counties AS BIGINT) AS counties
+FROM totals QUALIFY row_number() OVER (PARTITION BY state ORDER BY total DESC, t) = 1
+"""
+
+# Adds up the stretches between neighbouring event limits of a pair, instead of cutting events by day.
+NEIGHBOR_OUTAGE_OVERLAP_SQL = "WITH " + OUTAGE_EVENTS_CTE + """,
+codes AS (
+  SELECT county_name, CAST(arg_max(county_geoid, first_seen) AS BIGINT) AS code
+  FROM (SELECT county_name, county_geoid, MIN(line_no) AS first_seen FROM county_adjacency GROUP BY ALL) GROUP BY county_name
+),
+pairs AS (
+  SELECT DISTINCT least(a.code, b.code) AS fips_a, greatest(a.code, b.code) AS fips_b
+  FROM county_adjacency l JOIN codes a ON l.county_name = a.county_name JOIN codes b ON l.neighbor_name = b.county_name
+  WHERE a.code <> b.code
+),
+changes AS (
+  SELECT fips_a, fips_b, t, SUM(da) AS da, SUM(db) AS db FROM (
+    SELECT p.*, unnest([start_time, end_time]) AS t, unnest([1, -1]) AS da, 0 AS db FROM pairs p JOIN events ON fips_code = fips_a
+    UNION ALL
+    SELECT p.*, unnest([start_time, end_time]), 0, unnest([1, -1]) FROM pairs p JOIN events ON fips_code = fips_b
+  ) GROUP BY ALL
+),
+stretches AS (
+  SELECT fips_a, fips_b, SUM(da) OVER w > 0 AS a, SUM(db) OVER w > 0 AS b,
+         date_diff('microsecond', t, LEAD(t) OVER w) / 3.6e9 AS hours
+  FROM changes WINDOW w AS (PARTITION BY fips_a, fips_b ORDER BY t)
+),
+summed AS (
+  SELECT fips_a, fips_b, SUM(hours) FILTER (a) AS hours_a, SUM(hours) FILTER (b) AS hours_b,
+         coalesce(SUM(hours) FILTER (a AND b), 0) AS both_hours, SUM(hours) FILTER (a OR b) AS either
+  FROM stretches GROUP BY ALL
+)
+SELECT fips_a, fips_b, hours_a, hours_b, both_hours, both_hours / either AS share
+FROM summed WHERE hours_a > 0 AND hours_b > 0
+"""
+
+# What a compacted event stream must hold: the batch events with their sample counts.
+COMPACTED_EVENTS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
+SELECT fips_code, county, state, start_time, end_time, duration_hrs, magnitude, sample_count FROM events
+"""

@@ -7,13 +7,14 @@ ignored, and the rest are merged into events (see ``operators.sessions``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyscope.functions.columns import normalize_key, parse_timestamp, to_number
+from countyscope.functions.columns import hours_between, normalize_key, parse_timestamp, to_number
 from countyscope.operators.profile import table_profile
 from countyscope.operators.ranking import top_k
 from countyscope.operators.sessions import sessionize, tag_sample_times
+from countyscope.plans.temperatures import name_lookup
 from countyscope.sources.tables import require_columns
 
 GROUP_KEYS = ["fips_code", "county", "state"]
@@ -196,3 +197,57 @@ def customer_hours(samples: DataFrame, population: DataFrame, threshold: int = T
     return joined.select(
         "fips_code", "customer_hours", "population",
         F.when(F.col("population") != 0, F.col("customer_hours") / F.col("population")).alias("hours_per_resident"))
+
+
+def state_peaks(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Per state text, the quarter hour with the most customers out at once, the earliest if
+    several tie. Within it a county counts once, with its largest sample."""
+    quarter = F.window(TIME, f"{STEP_MINUTES} minutes")["start"]
+    counties = kept_samples(samples, threshold).groupBy("state", quarter.alias("_time"), "fips_code").agg(F.max(VALUE).alias("_out"))
+    totals = counties.groupBy("state", "_time").agg(F.sum("_out").cast("bigint").alias("_total"), F.count(F.lit(1)).alias("counties"))
+    peak = F.min(F.struct((-F.col("_total")).alias("order"), F.col("_time"), F.col("_total"), F.col("counties"))).alias("_peak")
+    return totals.groupBy("state").agg(peak).select(
+        "state", F.col("_peak._time").alias("peak_time"), F.col("_peak._total").alias("peak_customers"), "_peak.counties")
+
+
+def _covered_time(events: DataFrame) -> DataFrame:
+    """``fips_code, day, from, to``: when each county is out, by day, no time twice.
+
+    Cutting events at midnight keeps every later window and join within one county-day.
+    """
+    next_day = F.date_add("day", 1).cast("timestamp_ntz")
+    pieces = (
+        events.select("fips_code", "start_time", "end_time",
+                      F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))).alias("day"))
+        .select("fips_code", "day", F.greatest("start_time", F.col("day").cast("timestamp_ntz")).alias("from"),
+                F.least("end_time", next_day).alias("to"))
+    )
+    earlier = Window.partitionBy("fips_code", "day").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.withColumn("from", F.greatest("from", F.max("to").over(earlier))).where(F.col("from") < F.col("to"))
+
+
+def neighbor_overlap(samples: DataFrame, adjacency: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Per pair of neighbouring counties that both had outages: hours out, each and both at once."""
+    code = name_lookup(adjacency).select("county_name", normalize_key("county_geoid", "county code").alias("code"))
+    lines = adjacency.select("county_name", "neighbor_name").distinct()
+    pairs = (
+        lines.join(code.withColumnRenamed("code", "_a"), "county_name")
+        .join(code.select(F.col("county_name").alias("neighbor_name"), F.col("code").alias("_b")), "neighbor_name")
+        .where(F.col("_a") != F.col("_b"))
+        .select(F.least("_a", "_b").alias("fips_a"), F.greatest("_a", "_b").alias("fips_b")).distinct()
+    )
+    covered = _covered_time(outage_events(samples, threshold))
+    hours = covered.groupBy("fips_code").agg(F.sum(hours_between("from", "to")).alias("hours"))
+    a = covered.select(F.col("fips_code").alias("fips_a"), "day", F.col("from").alias("_from_a"), F.col("to").alias("_to_a"))
+    b = covered.select(F.col("fips_code").alias("fips_b"), "day", F.col("from").alias("_from_b"), F.col("to").alias("_to_b"))
+    start, end = F.greatest("_from_a", "_from_b"), F.least("_to_a", "_to_b")
+    both = (pairs.join(a, "fips_a").join(b, ["fips_b", "day"]).where(start < end)
+            .groupBy("fips_a", "fips_b").agg(F.sum(hours_between(start, end)).alias("_both")))
+    return (
+        pairs.join(hours.select(F.col("fips_code").alias("fips_a"), F.col("hours").alias("hours_a")), "fips_a")
+        .join(hours.select(F.col("fips_code").alias("fips_b"), F.col("hours").alias("hours_b")), "fips_b")
+        .join(both, ["fips_a", "fips_b"], "left")
+        .withColumn("both_hours", F.coalesce("_both", F.lit(0.0)))
+        .select("fips_a", "fips_b", "hours_a", "hours_b", "both_hours",
+                (F.col("both_hours") / (F.col("hours_a") + F.col("hours_b") - F.col("both_hours"))).alias("share"))
+    )

@@ -31,10 +31,10 @@ ENCODINGS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso-8859-1": "ISO
              "utf8": "UTF-8", "utf-8": "UTF-8"}
 
 
-def _raw(spark: SparkSession, path: str, sep: str, encoding: str) -> DataFrame:
+def _raw(spark: SparkSession, path: str, sep: str, encoding: str, multiline: bool) -> DataFrame:
     return (spark.read.option("header", True).option("escape", '"').option("sep", sep)
             .option("encoding", ENCODINGS.get(encoding.lower(), encoding))
-            .option("inferSchema", False).csv(path))
+            .option("multiLine", multiline).option("inferSchema", False).csv(path))
 
 
 def _nulled(df: DataFrame, tokens) -> DataFrame:
@@ -67,9 +67,12 @@ def infer_types(df: DataFrame) -> dict:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
                    schema: T.StructType | None = None, all_strings: bool = False,
-                   missing_tokens=MISSING_TOKENS) -> DataFrame:
-    """Read headed delimited text at ``path`` (a file or a folder of parts)."""
-    text = _nulled(_raw(spark, path, sep, encoding), missing_tokens)
+                   missing_tokens=MISSING_TOKENS, multiline: bool = False) -> DataFrame:
+    """Read headed delimited text at ``path`` (a file or a folder of parts).
+
+    ``multiline`` allows line breaks in quoted values; each file is then read by one task.
+    """
+    text = _nulled(_raw(spark, path, sep, encoding, multiline), missing_tokens)
     if all_strings:
         return text
     if schema is not None:

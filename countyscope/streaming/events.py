@@ -12,7 +12,13 @@ county group, and ``batch``, the micro-batch id):
   (group, time) with total count and copies;
 - ``events``: events written by each micro-batch (new or recomputed ones);
 - ``retired``: events of earlier micro-batches that a micro-batch replaced (named by
-  group, start time and writing batch; ``last_time`` lets scans skip old history).
+  group, start time and writing batch; ``last_time`` lets scans skip old history);
+- ``finished``: the micro-batches whose tables are complete.
+
+Every so many micro-batches, and when ``fold_batches`` is called, the stored batches are
+folded into one: its points and current events start a new folder with the same tables, and
+later micro-batches are written there. A row in ``folds`` makes the folder valid, so a fold
+that stops halfway changes nothing. Readers use the newest valid folder only.
 
 The current events are ``events`` minus ``retired``. Micro-batch N reads only what
 micro-batches before N wrote, plus its own points, and overwrites only its own
@@ -31,6 +37,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +47,21 @@ from pyspark.sql.streaming import StreamingQuery
 from countyscope.functions.columns import add_minutes
 from countyscope.operators.sessions import distinct_points, sessionize_points
 from countyscope.plans.outages import GROUP_KEYS, MAX_GAP_MINUTES, STEP_MINUTES, TIME, VALUE, kept_samples
+from countyscope.sources.sinks import append_rows
 
-EVENT_COLUMNS = [*GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude"]
+EVENT_COLUMNS = [*GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count"]
 DEFAULT_BUCKETS = 64
+FOLD_EVERY = 100
 
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*GROUP_KEYS), F.lit(buckets)).cast("int")
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite only the (bucket, batch) partitions present in ``df``, one file each."""
-    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_partitions(df: DataFrame, path: str, *spread) -> None:
+    """Overwrite only the (bucket, batch) partitions present in ``df``, one file each, or one
+    per value of ``spread``."""
+    (df.repartition("bucket", *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch").parquet(path))
 
 
@@ -87,18 +97,65 @@ def _ntz(value, minutes: int = 0) -> F.Column:
     return F.lit(shifted.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _newest_folder(spark: SparkSession, output_dir: str) -> tuple[str, int]:
+    """The folder that holds all events, and the last micro-batch folded into it (-1: none yet)."""
+    folds = _read_if_present(spark, os.path.join(output_dir, "folds"))
+    if folds is None:
+        return output_dir, -1
+    newest = folds.orderBy(F.col("through").desc(), "folder").first()
+    return os.path.join(output_dir, newest["folder"]), newest["through"]
+
+
+def _last_finished(spark: SparkSession, folder: str, through: int) -> int:
+    finished = _read_if_present(spark, os.path.join(folder, "finished"))
+    return through if finished is None else finished.agg(F.max("batch")).first()[0]
+
+
+def fold_batches(spark: SparkSession, output_dir: str) -> None:
+    """Fold all finished micro-batches into one snapshot. Call it only while no stream writes to
+    ``output_dir``; a running stream folds by itself."""
+    folder, through = _newest_folder(spark, output_dir)
+    last = _last_finished(spark, folder, through)
+    points = _read_if_present(spark, os.path.join(folder, "points"))
+    if last == through or points is None:
+        return
+    done = F.col("batch") <= last
+    name = f"folded-{uuid.uuid4().hex}"
+    target = os.path.join(output_dir, name)
+    number = F.lit(last).cast("bigint")
+    merged = points.where(done).groupBy("bucket", *GROUP_KEYS, TIME).agg(
+        F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
+    _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"), F.trunc(TIME, "month"))
+    events, retired = (_read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
+    current = _current(events.where(done), retired.where(done) if retired is not None else None)
+    _write_partitions(current.withColumn("batch", number), os.path.join(target, "events"))
+    append_rows(spark.createDataFrame([(last, name)], "through long, folder string").coalesce(1), os.path.join(output_dir, "folds"))
+
+
 class _BatchWriter:
-    """The foreachBatch function: folds one micro-batch of samples into the event tables."""
+    """The foreachBatch function: works one micro-batch of samples into the event tables."""
 
-    def __init__(self, output_dir: str, buckets: int):
+    def __init__(self, output_dir: str, buckets: int, fold_every: int):
         self.output_dir = output_dir
+        self.folder = output_dir
         self.buckets = buckets
+        self.fold_every = fold_every
 
     def _path(self, name: str) -> str:
-        return os.path.join(self.output_dir, name)
+        return os.path.join(self.folder, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self.folder, through = _newest_folder(spark, self.output_dir)
+        if batch_id <= through:
+            return  # finished and folded before a stop, and now delivered again
+        if batch_id - through > self.fold_every:
+            fold_batches(spark, self.output_dir)
+            self.folder, _ = _newest_folder(spark, self.output_dir)
+        self._add(spark, batch, batch_id)
+        append_rows(spark.createDataFrame([(batch_id,)], "batch long").coalesce(1), self._path("finished"))
+
+    def _add(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         kept = kept_samples(batch)
         new_points = distinct_points(kept, GROUP_KEYS, TIME, VALUE) \
             .withColumn("bucket", _bucket(self.buckets)).withColumn("batch", F.lit(batch_id).cast("bigint"))
@@ -159,7 +216,7 @@ class _BatchWriter:
             F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
         rebuilt = sessionize_points(points, ["bucket", *GROUP_KEYS], TIME, MAX_GAP_MINUTES, STEP_MINUTES)
         rebuilt = rebuilt.select(
-            "bucket", *GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude",
+            "bucket", *GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count",
             add_minutes("end_time", -STEP_MINUTES).alias("last_time"),
             F.lit(batch_id).cast("bigint").alias("batch"))
         _write_partitions(rebuilt, self._path("events"))
@@ -172,13 +229,13 @@ class _BatchWriter:
 
 def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, checkpoint_dir: str,
                        buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Start building events from the Parquet sample files arriving under ``source_path``.
 
     ``checkpoint_dir`` and ``output_dir`` must be on storage every executor reaches; a
     query restarted with the same two folders resumes where it stopped. With
     ``available_now`` the query processes what has arrived and stops; otherwise it
-    keeps running.
+    keeps running. After every ``fold_every`` micro-batches the stored ones are folded.
     """
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
@@ -189,7 +246,7 @@ def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, c
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     samples = reader.parquet(source_path)
-    writer = samples.writeStream.foreachBatch(_BatchWriter(output_dir, buckets)) \
+    writer = samples.writeStream.foreachBatch(_BatchWriter(output_dir, buckets, fold_every)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -197,8 +254,10 @@ def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, c
 
 def current_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The events built so far: one row per event, as the batch definition gives them."""
-    events = _read_if_present(spark, os.path.join(output_dir, "events"))
+    folder, through = _newest_folder(spark, output_dir)
+    events = _read_if_present(spark, os.path.join(folder, "events"))
     if events is None:
         raise FileNotFoundError(f"no events written under {output_dir}")
-    retired = _read_if_present(spark, os.path.join(output_dir, "retired"))
-    return _current(events, retired).select(*EVENT_COLUMNS)
+    done = F.col("batch") <= _last_finished(spark, folder, through)
+    retired = _read_if_present(spark, os.path.join(folder, "retired"))
+    return _current(events.where(done), retired.where(done) if retired is not None else None).select(*EVENT_COLUMNS)

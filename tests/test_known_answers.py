@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countyscope import jobs
 from countyscope.functions.lists import count_names_in_text
-from countyscope.operators import explain
+from countyscope.operators import explain, split
 from countyscope.operators.linear import LinearFit
 from countyscope.operators.reshape import pivot_strict
 from countyscope.session import shuffle_setting
@@ -38,7 +38,7 @@ def test_permutation_importance(rows):
 
 def test_ranks_form_a_permutation(spark):
     drawn = spark.range(5000).select(F.xxhash64("id").alias("_id"), F.explode(F.array(F.lit(0), F.lit(1))).alias("repeat"))
-    ranked = explain._overall_rank(drawn, "_id", "_rank").where("repeat = 1").orderBy("_id").collect()
+    ranked = split.overall_rank(drawn, "_id", "_rank").where("repeat = 1").orderBy("_id").collect()
     assert [r["_rank"] for r in ranked] == list(range(1, 5001))
 
 

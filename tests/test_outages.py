@@ -19,6 +19,8 @@ CASES = [
     ("longest_outage_events", outage_sql.LONGEST_OUTAGE_EVENTS_SQL),
     ("outage_samples_quarantine", outage_sql.OUTAGE_SAMPLES_QUARANTINE_SQL),
     ("outage_feed_duplicates", outage_sql.OUTAGE_FEED_DUPLICATES_SQL),
+    ("state_outage_peaks", outage_sql.STATE_OUTAGE_PEAKS_SQL),
+    ("neighbor_outage_overlap", outage_sql.NEIGHBOR_OUTAGE_OVERLAP_SQL),
     ("outage_samples_profile", outage_sql.OUTAGE_SAMPLES_PROFILE_SQL),
 ]
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from countyscope.plans import outages
-from countyscope.streaming.events import EVENT_COLUMNS, current_events, start_event_stream
+from countyscope.streaming.events import EVENT_COLUMNS, _BatchWriter, current_events, fold_batches, start_event_stream
 from support import assert_same_rows
 
 
@@ -19,8 +19,8 @@ def _write_parts(folder, table, parts):
         pq.write_table(table.take(pa.array(part)), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def _drain(spark, source, out, checkpoint):
-    query = start_event_stream(spark, source, out, checkpoint, buckets=8, max_files_per_trigger=1)
+def _drain(spark, source, out, checkpoint, **options):
+    query = start_event_stream(spark, source, out, checkpoint, buckets=8, max_files_per_trigger=1, **options)
     query.awaitTermination()
     assert query.exception() is None
 
@@ -73,3 +73,29 @@ def test_late_sample_bridges_two_events(spark, tmp_path):
     assert got[0]["end_time"] == dt.datetime(2023, 3, 1, 14, 15)
     assert got[0]["duration_hrs"] == 4.25
     assert got[0]["magnitude"] == 90
+
+
+def test_folds_restarts_and_repeated_batches_change_no_event(spark, odd, tmp_path):
+    table = pq.read_table(os.path.join(odd, "outage_samples.parquet"))
+    order = np.random.default_rng(3).permutation(table.num_rows)
+    parts = list(enumerate(np.array_split(order, 5)))
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    expected = _batch_events(spark, os.path.join(odd, "outage_samples.parquet")).toPandas()
+
+    _write_parts(source, table, parts[:3])
+    _drain(spark, source, out, checkpoint, fold_every=2)
+    assert spark.read.parquet(f"{out}/folds").count() == 1
+    # A fold that stopped halfway leaves tables that no entry names.
+    spark.read.parquet(f"{out}/points").limit(5).write.parquet(f"{out}/folded-halfway/points")
+    _write_parts(source, table, parts[3:])
+    _drain(spark, source, out, checkpoint, fold_every=2)
+    assert_same_rows(current_events(spark, out), expected)
+
+    fold_batches(spark, out)
+    fold_batches(spark, out)
+    newest = spark.read.parquet(f"{out}/folds").orderBy("through").tail(1)[0]
+    assert newest["through"] == 4
+    assert_same_rows(spark.read.parquet(f"{out}/{newest['folder']}/events").select(*EVENT_COLUMNS), expected)
+    # A stop between a batch's end and its entry in the checkpoint delivers the batch again.
+    _BatchWriter(out, 8, 2)(spark.read.parquet(f"{source}/part-004.parquet"), 4)
+    assert_same_rows(current_events(spark, out), expected)
