@@ -2,17 +2,19 @@
 
 A byte goes if a string of ``LENGTH`` bytes around it also occurs in a document with a
 smaller doc_id. Equal strings are found as in distributed prefix doubling: Spark sorts
-positions by the rank of a short prefix, positions whose rank is unique drop out, and the
-rest are ranked anew by longer ones until the length is reached.
+positions by a short rank, positions whose rank is unique drop out, and the rest are ranked
+anew by longer ones until the length is reached.
 
-Three ranks are enough, and most text leaves after the first:
+Documents are grouped by ranges of doc_id, so "earlier" between groups is a comparison of group
+numbers. Each group asks three questions in turn, each with one hash per distinct item, and
+gets two bits an item back:
 
-1. The strings of a text are grouped into runs that share their smallest ``GRAM``-byte
-   substring. One row per run, with hashes of that substring and of the whole run, is sorted.
-   A run seen in an earlier document is removed whole. A run whose substring occurs in no
-   other run is unique.
-2. In what is left, each string has the rank of its first half, and
-3. the pair of it and the rank one half further on. Strings with equal pairs are equal.
+1. which ``GRAM``-byte strings, the smallest of each stretch of text, do other groups hold?
+2. which whole stretches around those does an earlier group hold, and which differ elsewhere?
+3. which single strings in the differing stretches does an earlier group hold?
+
+The texts themselves move once. Ranges of hashes, sized by the corpus, collect the questions;
+an item counts once a group, so frequent strings do not swell a range.
 
 Texts are UTF-8 bytes; NULL counts as empty. Rows with equal doc_id never remove each
 other, and rows without a doc_id neither lose bytes nor cost others any.
@@ -21,23 +23,21 @@ other, and rows without a doc_id neither lose bytes nor cost others any.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.llm.text import text_slices
-from countyscope.session import materialize
-
 LENGTH, GRAM = 50, 24
-# A longer text is cut into overlapping parts, each with its own runs.
-PART_BYTES = 1 << 20
+# Text of one group, and text whose hashes meet in one range. A task works on one of either.
+GROUP_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+QUESTION = "range int, group int, keys binary, stretches binary"
+ANSWER = "step int, range int, group int, earlier binary, varied binary"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -45,195 +45,188 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _words(text: bytes) -> np.ndarray:
-    """The eight bytes from each position, as one number."""
-    return np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).astype(np.uint64)
-
-
-def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with a common smallest gram: hash of it, hash of the run, start, end."""
+def _hashes(text: bytes, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each length, a hash of that many bytes from each position."""
+    words = _mixed(np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).astype(np.uint64))
     found = []
-    for at in range(0, len(text) - LENGTH + 1, PART_BYTES):
-        part = text[at:at + PART_BYTES + LENGTH - 1]
-        words = _words(part)
-        least = words[:len(words) - GRAM + 8]
-        for at_byte in range(8, GRAM, 8):
-            least = _mixed(least) * _B + words[at_byte:at_byte + len(least)]
-        least = _mixed(least)
-        width, wanted = 1, LENGTH - GRAM + 1
-        while width < wanted:
-            step = min(width, wanted - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
-        start = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        end = np.append(start[1:], len(least))
-        digest = xxhash.xxh64_intdigest
-        whole = np.array([digest(part[a:b + LENGTH - 1]) for a, b in zip(start.tolist(), end.tolist())], np.uint64)
-        found.append((least[start].view(np.int64), whole.view(np.int64), start + at, end + at))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4
-
-
-def half_ranks(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first and second half of the string at each start."""
-    half = LENGTH // 2
-    words = _words(text)
-    rank = lambda at: _mixed(_mixed(_mixed(_mixed(words[at]) + words[at + 8]) * _B + words[at + 16]) ^ words[at + half - 8]).view(np.int64)
-    return rank(starts), rank(starts + half)
-
-
-def _run_rows(documents: DataFrame) -> DataFrame:
-    """``gram, run, doc_id, known``: the runs of all documents.
-
-    Within a group of texts read together, only the first document with a run competes for
-    it; the others are ``known`` already and are dealt out evenly.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            ids = rows.column("doc_id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            parts = [runs(texts[i])[:2] for i in order.tolist()]
-            doc = np.repeat(ids[order], [len(g) for g, _ in parts])
-            gram, whole = (np.concatenate(x) for x in zip(*parts))
-            key = _mixed(gram.view(np.uint64)) + whole.view(np.uint64)
-            _, first, group = np.unique(key, return_index=True, return_inverse=True)
-            known = doc > doc[first][group]
-            again = np.ones(len(key), bool)
-            again[first] = False
-            keep = ~again | known
-            gram = np.where(known, (key ^ _mixed(doc.view(np.uint64))).view(np.int64), gram)
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (gram, whole, doc, known)], names=["gram", "run", "doc_id", "known"])
-
-    return documents.mapInArrow(run, "gram long, run long, doc_id long, known boolean")
-
-
-def _judge_runs(dealt: DataFrame) -> DataFrame:
-    """``doc_id, run, removed``: runs of an earlier document, and runs to look into.
-
-    Reads rows sorted by gram, run and document, and holds the first row of one run at a time.
+    for length in lengths:
+        count = len(text) - length + 1
+        total, factor = words[:count].copy(), int(_B)
+        for at in [*range(8, length - 7, 8), *([length - 8] if length % 8 else [])]:
+            total += words[at:at + count] * np.uint64(factor)
+            factor = factor * int(_B) % 2**64  # odd, as a product of odd numbers
+        found.append(_mixed(total))
+    return found
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _window_minimum(values: np.ndarray, wanted: int) -> np.ndarray:
+    width = 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        values = np.minimum(values[:-step], values[step:])
+        width += step
+    return values
+
+
+class _Group:
+    """The strings of a group of documents, in stretches that share their smallest gram."""
+
+    def __init__(self, table: pa.Table, bits: int):
+        self.bits = bits
+        ids, missing = table.column("doc_id").fill_null(0).to_numpy(), table.column("doc_id").is_null().to_numpy()
+        order = np.argsort(ids, kind="stable")
+        texts = table.column("text").to_pylist()
+        self.texts = [texts[i] or b"" for i in order]
+        self.ids = table.column("doc_id").take(pa.array(order))
+        self.size = np.array([len(t) for t in self.texts], np.int64)
+        self.offset = np.cumsum(self.size) - self.size
+        _, same = np.unique(ids[order], return_inverse=True)
+        count = np.where(missing[order], 0, np.maximum(self.size - LENGTH + 1, 0))
+        self.at = np.arange(count.sum()) + np.repeat(self.offset - np.cumsum(count) + count, count)
+        self.doc = np.repeat(same, count)
+        if not len(self.at):
+            self.string = self.gram = self.stretch = np.empty(0, np.uint64)
+            self.length = np.empty(0, np.int64)
+            return
+        whole = b"".join(self.texts)
+        string, gram = _hashes(whole, (LENGTH, GRAM))
+        self.string = string[self.at]
+        least = _window_minimum(gram, LENGTH - GRAM + 1)[self.at]
+        first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (np.diff(self.at) != 1)])
+        self.gram = least[first]
+        self.stretch = _mixed(np.add.reduceat(self.string, first) + self.gram)
+        self.length = np.diff(np.r_[first, len(self.at)])
+
+    def _cuts(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(keys >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1))
+
+    def _answered(self, keys: np.ndarray, answers: list[dict], step: int) -> tuple[np.ndarray, np.ndarray]:
+        earlier, varied = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+        cuts = self._cuts(keys)
+        for answer in answers:
+            if answer["step"] == step:
+                start, end = cuts[answer["range"]:answer["range"] + 2]
+                for into, name in ((earlier, "earlier"), (varied, "varied")):
+                    into[start:end] = np.unpackbits(np.frombuffer(answer[name], np.uint8), count=end - start)
+        return earlier, varied
+
+    def question(self, answers: list[dict], step: int) -> tuple[np.ndarray, np.ndarray | None]:
+        """Sorted keys to ask about in a step, and for stretches the hash of each."""
+        if step == 1:
+            return _distinct(self.gram), None
+        if step == 2:
+            grams, _ = self.question(answers, 1)
+            shared = _among(self.gram, grams[self._answered(grams, answers, 1)[1]])
+            stretch, first = np.unique(self.stretch[shared], return_index=True)
+            gram = self.gram[shared][first]
+            order = np.argsort(gram, kind="stable")
+            return gram[order], stretch[order]
+        _, differing = self.stretches(answers)
+        return _distinct(self.string[np.repeat(differing, self.length)]), None
+
+    def stretches(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """Stretches that an earlier group holds, and others that are in part elsewhere."""
+        keys, stretch = self.question(answers, 2)
+        earlier, varied = self._answered(keys, answers, 2)
+        return _among(self.stretch, np.sort(stretch[earlier])), _among(self.stretch, np.sort(stretch[varied & ~earlier]))
+
+    def asked(self, group: int, answers: list[dict], step: int) -> pa.Table:
+        keys, stretch = self.question(answers, step)
+        cuts = self._cuts(keys)
+        rows = [(r, group, keys[a:b].tobytes(), None if stretch is None else stretch[a:b].tobytes())
+                for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        return _table(rows, [pa.int32(), pa.int32(), pa.binary(), pa.binary()], ["range", "group", "keys", "stretches"])
+
+    def result(self, answers: list[dict]) -> pa.Table:
+        removed, differing = self.stretches(answers)
+        gone = np.repeat(removed, self.length)
+        strings, _ = self.question(answers, 3)
+        inside = np.repeat(differing, self.length)
+        gone[inside] = _among(self.string[inside], strings[self._answered(strings, answers, 3)[0]])
+        # Within the group, the first document with a string keeps it.
+        _, gram, count = np.unique(self.gram, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(np.repeat(count[gram] > 1, self.length))
+        _, first, same = np.unique(self.string[again], return_index=True, return_inverse=True)
+        gone[again] |= self.doc[again] > self.doc[again][first][same]
+        total = int(self.size.sum())
+        starts = self.at[gone]
+        depth = np.bincount(starts, minlength=total + 1) - np.bincount(starts + LENGTH, minlength=total + 1)
+        covered = np.cumsum(depth)[:total] > 0
+        rows = []
+        for doc, text, at in zip(self.ids.to_pylist(), self.texts, self.offset):
+            out = covered[at:at + len(text)]
+            spans = int(out[:1].sum() + (out[1:] & ~out[:-1]).sum())
+            kept = np.frombuffer(text, np.uint8)[~out].tobytes()
+            rows.append((doc, len(text), int(out.sum()), spans, hashlib.sha256(kept).hexdigest()))
+        return _table(rows, [pa.int64()] * 4 + [pa.string()], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+
+def _table(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.Table:
+    columns = zip(*rows) if rows else [()] * len(types)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def _answers(asked: DataFrame, step: int) -> DataFrame:
+    """For each key: whether an earlier group asked the same, and whether the key has other askers or stretches."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group")
+        parts = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        key = np.concatenate(parts)
+        stretch = np.concatenate([np.frombuffer(s, np.uint64) for s in table.column("stretches").to_pylist()]) if step == 2 else None
+        order = np.argsort(key, kind="stable") if stretch is None else np.lexsort((stretch, key))
+        key = key[order]
+        new_key = np.r_[True, key[1:] != key[:-1]]
+        new = new_key if stretch is None else new_key | np.r_[True, stretch[order][1:] != stretch[order][:-1]]
+        number = np.cumsum(new_key) - 1
+        kinds = np.bincount(number, None if stretch is None else new)
+        earlier, varied = np.empty(len(key), bool), np.empty(len(key), bool)
+        earlier[order], varied[order] = ~new, kinds[number] > 1
+        ends = np.cumsum([len(p) for p in parts])[:-1]
+        rows = [(step, r, g, np.packbits(e).tobytes(), np.packbits(v).tobytes())
+                for r, g, e, v in zip(table.column("range").to_pylist(), table.column("group").to_pylist(), np.split(earlier, ends), np.split(varied, ends))]
+        return _table(rows, [pa.int32()] * 3 + [pa.binary()] * 2, ["step", "range", "group", "earlier", "varied"])
+
+    return asked.groupBy("range").applyInArrow(run, ANSWER)
+
+
+def remove_repeated_substrings(documents: DataFrame, group_bytes: int = GROUP_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``.
+
+    ``group_bytes`` of text are worked on at a time; a longer text, or one doc_id's rows, stay together.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # first row of the last run: gram, run, doc_id, and whether its gram had another run before
-
-        def out(doc, whole, removed) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(whole), pa.array(removed)], names=["doc_id", "run", "removed"])
-
-        for batch in batches:
-            gram, whole, doc, known = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            if known.any():
-                yield out(doc[known], whole[known], known[known])
-            gram, whole, doc = gram[~known], whole[~known], doc[~known]
-            if not len(gram):
-                continue
-            before = False
-            if held:
-                gram, whole, doc = (np.concatenate([[h], x]) for h, x in zip(held, (gram, whole, doc)))
-                before = held[3]
-            new = np.ones(len(gram), bool)
-            new[1:] = (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])
-            first = np.flatnonzero(new)
-            removed = doc > doc[first][np.cumsum(new) - 1]
-            same = gram[first[1:]] == gram[first[:-1]]
-            linked = np.append(same, False) | np.concatenate([[before], same])
-            looked = np.zeros(len(gram), bool)
-            looked[first[:-1]] = linked[:-1]
-            last = first[-1]
-            held = (gram[last], whole[last], doc[last], bool(linked[-1]))
-            chosen = removed | looked
-            yield out(doc[chosen], whole[chosen], removed[chosen])
-        if held and held[3]:
-            yield out(np.array([held[2]]), np.array([held[1]]), np.array([False]))
-
-    return (dealt.repartition("gram").sortWithinPartitions("gram", "run", "doc_id")
-            .mapInArrow(run, "doc_id long, run long, removed boolean"))
-
-
-def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, str]:
-    """Bytes removed, their runs, and the SHA-256 of the rest, for spans ``starts`` to ``ends``."""
-    depth = np.bincount(starts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)
-    gone = np.cumsum(depth)[:len(text)] > 0
-    spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-    return int(gone.sum()), spans, hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()
-
-
-def _values(column: pa.ListScalar) -> np.ndarray:
-    return np.asarray(column.values) if column.is_valid else np.empty(0, np.int64)
-
-
-def _open_strings(asked: DataFrame) -> DataFrame:
-    """``head, tail, doc_id, at``: half ranks of every string in the runs to look into."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            for text, doc, unsure in zip(texts, rows.column("doc_id").to_pylist(), rows.column("open")):
-                _, whole, start, end = runs(text)
-                look = np.isin(whole, _values(unsure))
-                if look.any():
-                    lengths = (end - start)[look]
-                    upto = np.cumsum(lengths)
-                    at = np.arange(upto[-1]) + np.repeat(start[look] - upto + lengths, lengths)
-                    columns = [*half_ranks(text, at), np.full(len(at), doc), at.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["head", "tail", "doc_id", "at"])
-
-    return asked.mapInArrow(run, "head long, tail long, doc_id long, at int")
-
-
-def _later_strings(strings: DataFrame) -> DataFrame:
-    """The strings that a smaller doc_id holds too, from rows in order of rank and document."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # first row of the last string
-        for batch in batches:
-            head, tail, doc, at = (c.to_numpy() for c in batch.columns)
-            if held:
-                head, tail, doc, at = (np.concatenate([[h], x]) for h, x in zip(held, (head, tail, doc, at)))
-            new = np.ones(len(head), bool)
-            new[1:] = (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            held = (head[first[-1]], tail[first[-1]], doc[first[-1]], at[first[-1]])
-            later = doc > doc[first]
-            columns = [head[later], tail[later], doc[later], at[later].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["head", "tail", "doc_id", "at"])
-
-    return (strings.repartition("head", "tail").sortWithinPartitions("head", "tail", "doc_id")
-            .mapInArrow(run, "head long, tail long, doc_id long, at int"))
-
-
-def _finish(joined: DataFrame) -> DataFrame:
-    """Results from each text, the runs of it to remove, and the single strings to remove."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            out = []
-            columns = [rows.column(n) for n in ("doc_id", "removed", "at", "head", "tail")]
-            for text, doc, *lists in zip(texts, *columns):
-                removed, at, head, tail = map(_values, lists)
-                starts = ends = np.empty(0, np.int64)
-                if len(removed):
-                    _, whole, start, end = runs(text)
-                    gone = np.isin(whole, removed)
-                    starts, ends = start[gone], end[gone] + LENGTH - 1
-                if len(at):
-                    # Another row with this doc_id may have the string, and not this one.
-                    keep = at <= len(text) - LENGTH
-                    at, head, tail = at[keep], head[keep], tail[keep]
-                    own = half_ranks(text, at) if len(at) else (head, tail)
-                    at = at[(own[0] == head) & (own[1] == tail)]
-                    starts, ends = np.concatenate([starts, at]), np.concatenate([ends, at + LENGTH])
-                out.append((doc.as_py(), len(text), *remaining(text, starts, ends)))
-            types = [pa.int64()] * 4 + [pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return joined.mapInArrow(run, RESULT)
-
-
-def remove_repeated_substrings(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``."""
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    judged = _judge_runs(_run_rows(documents.where(F.col("doc_id").isNotNull())))
-    by_document = materialize(judged.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.when(F.col("removed"), F.col("run"))).alias("removed"),
-        F.collect_set(F.when(~F.col("removed"), F.col("run"))).alias("open")))
-    asked = documents.join(by_document.where(F.size("open") > 0).drop("removed"), F.col("doc_id") == F.col("_id")).drop("_id")
-    found = _later_strings(_open_strings(asked)).groupBy(F.col("doc_id").alias("_found_id")).agg(
-        *[F.collect_list(c).alias(c) for c in ("at", "head", "tail")])
-    return _finish(documents.join(by_document.drop("open"), F.col("doc_id") == F.col("_id"), "left")
-                   .join(found, F.col("doc_id") == F.col("_found_id"), "left")
-                   .select("doc_id", "text", "removed", "at", "head", "tail"))
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = total // group_bytes + 1
+    bits = max(1, int(total // range_bytes).bit_length())
+    # One limit per group: 8 bytes for 4 MB of text.
+    limits = np.array(documents.approxQuantile("doc_id", [i / groups for i in range(1, groups)], 0.2 / groups) if groups > 1 else [])
+
+    @F.pandas_udf("int")
+    def group_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits, ids.to_numpy(float)))
+
+    spread = F.pmod(F.xxhash64("text"), F.lit(groups)).cast("int")
+    grouped = documents.withColumn("group", F.when(F.col("doc_id").isNull(), spread).otherwise(group_of("doc_id"))).groupBy("group")
+
+    def ask(step: int):
+        return lambda key, texts, answers: _Group(texts, bits).asked(key[0].as_py(), answers.to_pylist(), step)
+
+    first = grouped.applyInArrow(lambda key, texts: _Group(texts, bits).asked(key[0].as_py(), [], 1), QUESTION)
+    answers = _answers(first, 1)
+    for step in (2, 3):
+        asked = grouped.cogroup(answers.groupBy("group")).applyInArrow(ask(step), QUESTION)
+        answers = answers.unionByName(_answers(asked, step))
+    return grouped.cogroup(answers.groupBy("group")).applyInArrow(
+        lambda texts, found: _Group(texts, bits).result(found.to_pylist()), RESULT)

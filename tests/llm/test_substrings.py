@@ -24,18 +24,21 @@ def plain_removal(rows):
         yield (doc_id or -1, len(text), sum(gone), runs, hashlib.sha256(rest).hexdigest())
 
 
-def check(documents):
+def check(documents, **sizes):
     rows = [(r.doc_id, (r.text or "").encode()) for r in documents.select("doc_id", "text").collect()]
-    got = remove_repeated_substrings(documents).collect()
+    got = remove_repeated_substrings(documents, **sizes).collect()
     assert sorted((r.doc_id or -1, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(plain_removal(rows))
 
 
 def test_given_documents(spark, data_root):
-    check(spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")))
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    check(documents)
+    check(documents, group_bytes=20_000, range_bytes=50_000)
 
 
 def test_odd_rows(odd_documents, no_documents):
     check(odd_documents)
+    check(odd_documents, group_bytes=100, range_bytes=1000)
     check(no_documents)
 
 
@@ -49,4 +52,6 @@ def test_overlapping_and_periodic_texts(spark, partitions):
              base[700:750], base[700:749], base, "z" * 49, "z" * 50, "z" * 300, "ab" * 25, base[2950:] + base[:60] + "é" * 25]
     texts += [base[i:i + 49 + i % 7] + str(i) for i in range(0, 2900, 37)]
     rows = [(i * 7 % 101, t) for i, t in enumerate(texts)] + [(None, base), (7, base[10:80]), (98, base[905:1500]), (98, base[1400:1460])]
-    check(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    check(documents)
+    check(documents, group_bytes=700, range_bytes=2000)
