@@ -23,6 +23,7 @@ other, and rows without a doc_id neither lose bytes nor cost others any.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 LENGTH, GRAM = 50, 24
 # Text of one group, and text whose hashes meet in one range. A task works on one of either.
 GROUP_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
+BLOCK = 1 << 15
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -45,17 +47,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _hashes(text: bytes, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """For each length, a hash of that many bytes from each position."""
-    words = _mixed(np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).astype(np.uint64))
-    found = []
-    for length in lengths:
-        count = len(text) - length + 1
+def _hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position, worked out in blocks that fit the processor's cache."""
+    found = np.empty(len(text) - length + 1, np.uint64)
+    for start in range(0, len(found), BLOCK):
+        part = text[start:start + BLOCK + length - 1]
+        words = _mixed(np.ndarray(len(part) - 7, "<u8", part, strides=(1,)))
+        count = len(part) - length + 1
         total, factor = words[:count].copy(), int(_B)
         for at in [*range(8, length - 7, 8), *([length - 8] if length % 8 else [])]:
             total += words[at:at + count] * np.uint64(factor)
             factor = factor * int(_B) % 2**64  # odd, as a product of odd numbers
-        found.append(_mixed(total))
+        found[start:start + count] = _mixed(total)
     return found
 
 
@@ -97,18 +100,22 @@ class _Group:
         self.at = np.arange(count.sum()) + np.repeat(self.offset - np.cumsum(count) + count, count)
         self.doc = np.repeat(same, count)
         if not len(self.at):
-            self.string = self.gram = self.stretch = np.empty(0, np.uint64)
-            self.length = np.empty(0, np.int64)
+            self.gram, self.length = np.empty(0, np.uint64), np.empty(0, np.int64)
             return
-        whole = b"".join(self.texts)
-        string, gram = _hashes(whole, (LENGTH, GRAM))
-        self.string = string[self.at]
-        least = _window_minimum(gram, LENGTH - GRAM + 1)[self.at]
+        least = _window_minimum(_hashes(b"".join(self.texts), GRAM), LENGTH - GRAM + 1)[self.at]
         first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (np.diff(self.at) != 1)])
         self.gram = least[first]
-        self.stretch = _mixed(np.add.reduceat(self.string, first) + self.gram)
         self.length = np.diff(np.r_[first, len(self.at)])
 
+    @cached_property
+    def string(self) -> np.ndarray:
+        return _hashes(b"".join(self.texts), LENGTH)[self.at] if len(self.at) else np.empty(0, np.uint64)
+
+    @cached_property
+    def stretch(self) -> np.ndarray:
+        first = np.cumsum(self.length) - self.length
+        return _mixed(np.add.reduceat(self.string, first) + self.gram) if len(first) else np.empty(0, np.uint64)
+
     def _cuts(self, keys: np.ndarray) -> np.ndarray:
         return np.searchsorted(keys >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1))
 
