@@ -17,9 +17,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyscope.operators.linear import LinearFit, fit_lasso
+from countyscope.operators.linear import LinearFit, assembled, fit_assembled
+from countyscope.operators.percentiles import exact_percentiles
 from countyscope.operators.ranking import rank_all
 from countyscope.operators.split import overall_rank
+from countyscope.session import materialize
 
 
 def feature_means(df: DataFrame, features) -> list:
@@ -102,10 +104,9 @@ def partial_dependence(model: LinearFit, train: DataFrame, features, grid_size:
         if stats["d"] < grid_size:
             grid = train.select(x.cast("double").alias("grid_value")).distinct()
         else:
-            bounds = train.agg(F.percentile(x, low).alias("lo"), F.percentile(x, high).alias("hi"))
-            grid = bounds.select(F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))).alias("_i"), "lo", "hi") \
-                .select((F.col("lo") + F.col("_i") * (F.col("hi") - F.col("lo")) / F.lit(grid_size - 1))
-                        .alias("grid_value"))
+            (lo, hi), = exact_percentiles(train, [f], [low, high])
+            grid = train.sparkSession.range(grid_size).select(
+                (F.lit(lo) + F.col("id") * F.lit(hi - lo) / F.lit(grid_size - 1)).alias("grid_value"))
         parts.append(grid.select(F.lit(f).alias("feature"), "grid_value",
                                  (F.lit(float(mean_pred)) + F.lit(w) * (F.col("grid_value") - F.lit(float(stats["m"]))))
                                  .alias("average_prediction")))
@@ -118,19 +119,21 @@ def partial_dependence(model: LinearFit, train: DataFrame, features, grid_size:
 def recursive_elimination(train: DataFrame, features, label: str = "label", keep: int = 5,
                           alpha: float = 0.1) -> DataFrame:
     """Refit the Lasso and drop the feature with the smallest |w| (ties: earliest in
-    column order) until ``keep`` remain. One distributed fit per dropped feature."""
+    column order) until ``keep`` remain. The feature vectors are built and stored once; each
+    fit reads the places that remain."""
     remaining = list(features)
+    rows = materialize(assembled(train, features, label))
     dropped = {}
     round_no = 0
     while len(remaining) > keep:
-        fit = fit_lasso(train, remaining, label, alpha)
+        fit = fit_assembled(rows, features, remaining, label, alpha)
         magnitudes = [abs(w) for w in fit.weights]
         weakest = remaining[magnitudes.index(min(magnitudes))]
         round_no += 1
         dropped[weakest] = round_no
         remaining.remove(weakest)
-    rows = [(f, f not in dropped, dropped.get(f)) for f in features]
-    return train.sparkSession.createDataFrame(rows, "feature string, kept boolean, dropped_round int")
+    outcome = [(f, f not in dropped, dropped.get(f)) for f in features]
+    return train.sparkSession.createDataFrame(outcome, "feature string, kept boolean, dropped_round int")
 
 
 def fit_forest(train: DataFrame, features, label: str = "label", trees: int = 100, seed: int = 1,
@@ -230,6 +233,23 @@ def _select_by_weights(x, y, sw, num_features):
     return sorted(order[:num_features].tolist())
 
 
+def _bin_statistics(train: DataFrame, features, quartiles) -> list[tuple]:
+    """Per feature: share, mean, deviation, least and greatest value of each bin, from one aggregate."""
+    items = []
+    for i, (f, edges) in enumerate(zip(features, quartiles)):
+        x = F.col(f"`{f}`").cast("double")
+        above = sum((F.when(x > F.lit(float(e)), 1).otherwise(0) for e in edges), F.lit(0))
+        items.append(F.struct(F.lit(i).alias("i"), above.alias("b"), x.alias("x")))
+    found = train.select(F.explode(F.array(*items)).alias("_v")).groupBy("_v.i", "_v.b").agg(
+        F.count(F.lit(1)), F.avg("_v.x"), F.stddev_pop("_v.x"), F.min("_v.x"), F.max("_v.x")).collect()
+    stats = [np.zeros((5, len(edges) + 1)) for edges in quartiles]
+    for i, b, *values in found:
+        stats[i][:, b] = values
+    for s in stats:
+        s[0] /= s[0].sum()
+    return [tuple(s) for s in stats]
+
+
 def lime_explanations(model: LinearFit, train: DataFrame, rows: DataFrame, id_col: str,
                       samples: int = 5000, num_features: int = 10, seed: int = 1) -> DataFrame:
     """Local weighted linear surrogates around each row of ``rows``.
@@ -246,28 +266,8 @@ def lime_explanations(model: LinearFit, train: DataFrame, rows: DataFrame, id_co
     ``applyInPandas`` group holding only its own neighbours.
     """
     features = list(model.features)
-    qs = train.agg(*[F.percentile(F.col(f"`{f}`"), [0.25, 0.5, 0.75]).alias(f"q{i}")
-                     for i, f in enumerate(features)]).first()
-    quartiles = [np.unique(np.asarray(qs[i], dtype=float)) for i in range(len(features))]
-    bin_stats = []
-    for i, f in enumerate(features):
-        edges = quartiles[i]
-        x = F.col(f"`{f}`")
-        bin_expr = F.lit(0)
-        for e in edges:
-            bin_expr = bin_expr + F.when(x > F.lit(float(e)), 1).otherwise(0)
-        agg = train.groupBy(bin_expr.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("m"),
-                                                     F.stddev_pop(x).alias("s"), F.min(x).alias("lo"),
-                                                     F.max(x).alias("hi")).collect()
-        nb = len(edges) + 1
-        freq, means, stds = np.zeros(nb), np.zeros(nb), np.zeros(nb)
-        lows, highs = np.zeros(nb), np.zeros(nb)
-        for r in agg:
-            b = int(r["b"])
-            freq[b], means[b], stds[b] = r["n"], r["m"], r["s"] or 0.0
-            lows[b], highs[b] = r["lo"], r["hi"]
-        freq = freq / freq.sum()
-        bin_stats.append((freq, means, stds, lows, highs))
+    quartiles = [np.unique(q or []) for q in exact_percentiles(train, features, [0.25, 0.5, 0.75])]
+    bin_stats = _bin_statistics(train, features, quartiles)
     width = 0.75 * math.sqrt(len(features))
     explain = _lime_group(features, model.weights, model.intercept, quartiles, bin_stats, samples,
                           num_features, seed, width)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +36,26 @@ class LinearFit:
         return self.weights[self.features.index(feature)]
 
 
-def fit_lasso(train: DataFrame, features, label: str = "label", alpha: float = 0.1,
-              max_iter: int = 10000, tol: float = 1e-12) -> LinearFit:
-    features = list(features)
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        train.select(*[F.col(f"`{f}`") for f in features], F.col(label)))
-    model = LinearRegression(featuresCol="_features", labelCol=label, regParam=alpha, elasticNetParam=1.0,
-                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol).fit(assembled)
+def assembled(train: DataFrame, features, label: str = "label") -> DataFrame:
+    """The label and one vector of all ``features`` per row."""
+    rows = train.select(*[F.col(f"`{f}`") for f in features], F.col(label))
+    return VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows).select("_features", label)
+
+
+def fit_assembled(rows: DataFrame, held, features, label: str = "label", alpha: float = 0.1,
+                  max_iter: int = 10000, tol: float = 1e-12) -> LinearFit:
+    """Fit on some ``features`` of rows whose vectors hold the features ``held``, in that order."""
+    places = [list(held).index(f) for f in features]
+    used = VectorSlicer(inputCol="_features", outputCol="_used", indices=places).transform(rows)
+    model = LinearRegression(featuresCol="_used", labelCol=label, regParam=alpha, elasticNetParam=1.0,
+                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol).fit(used)
     return LinearFit(tuple(features), float(model.intercept), tuple(float(w) for w in model.coefficients))
 
 
+def fit_lasso(train: DataFrame, features, label: str = "label", alpha: float = 0.1) -> LinearFit:
+    return fit_assembled(assembled(train, features, label), features, features, label, alpha)
+
+
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: mae and rmse of ``prediction`` against ``label``."""
     err = F.col(label) - F.col(prediction)

@@ -30,6 +30,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import add_minutes, hours_between
+from countyscope.session import materialize
+
+COPIES_AT_ONCE = 1 << 16
 
 
 def distinct_points(samples: DataFrame, keys, ts: str, value: str) -> DataFrame:
@@ -44,7 +47,7 @@ def day_partitioned_points(samples: DataFrame, keys, ts: str, value: str, max_ga
 
 
 def segment_points(points: DataFrame, keys, ts: str, max_gap_minutes: int) -> DataFrame:
-    """``_day`` and ``_seg`` for points that are already distinct per (keys, ts)."""
+    """``_day`` and ``_seg`` for points. Points with equal (keys, ts) get the same."""
     keys = list(keys)
     day = F.to_date(F.col(ts))
     next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
@@ -59,7 +62,7 @@ def segment_points(points: DataFrame, keys, ts: str, max_gap_minutes: int) -> Da
     rows = rows.withColumn("_prev", prev)
     opens = F.col("_prev").isNull() | (F.col(ts) > add_minutes("_prev", max_gap_minutes))
     rows = rows.withColumn("_open", F.when(~F.col("_carry") & opens, 1).otherwise(0))
-    rows = rows.withColumn("_seg", F.sum("_open").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("_seg", F.sum("_open").over(in_day))
     return rows.filter(~F.col("_carry")).select(*keys, ts, "_magnitude", "_copies", "_day", "_seg")
 
 
@@ -103,9 +106,18 @@ def sessionize_points(points: DataFrame, keys, ts: str, max_gap_minutes: int = 1
     return events_from_segments(numbered_segments(segmented, keys, ts), keys, step_minutes)
 
 
-def tag_sample_times(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135) -> DataFrame:
-    """One row per distinct (keys, ts) with its ``event_no``."""
+def tag_samples(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135) -> DataFrame:
+    """Every sample (keys, ts, value) with the ``event_no`` of its event, repeated rows included.
+
+    The samples are read once: their distinct rows are cut into segments and stored, and only
+    the segments' event numbers, a few per group-day, are joined to them. Copies are restored
+    in two steps, so that no array grows with their number.
+    """
     keys = list(keys)
-    points = day_partitioned_points(samples, keys, ts, value, max_gap_minutes)
+    points = samples.groupBy(*keys, ts, F.col(value).alias("_magnitude")).agg(F.count(F.lit(1)).alias("_copies"))
+    points = materialize(segment_points(points, keys, ts, max_gap_minutes))
     numbers = numbered_segments(points, keys, ts).select(*keys, "_day", "_seg", "event_no")
-    return points.join(numbers, on=[*keys, "_day", "_seg"], how="inner").select(*keys, ts, "event_no")
+    tagged = points.join(numbers, on=[*keys, "_day", "_seg"]).select(*keys, ts, F.col("_magnitude").alias(value), "event_no", "_copies")
+    blocks = tagged.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies", F.lit(COPIES_AT_ONCE).cast("bigint"))))
+    last = F.least("_copies", F.col("_from") + F.lit(COPIES_AT_ONCE - 1))
+    return blocks.withColumn("_copy", F.explode(F.sequence("_from", last))).select(*keys, ts, value, "event_no")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countyscope.functions.columns import hours_between, normalize_key, parse_timestamp, to_number
 from countyscope.operators.profile import table_profile
 from countyscope.operators.ranking import top_k
-from countyscope.operators.sessions import sessionize, tag_sample_times
+from countyscope.operators.sessions import sessionize, tag_samples
 from countyscope.plans.temperatures import name_lookup
 from countyscope.sources.tables import require_columns
 
@@ -60,15 +60,8 @@ def outage_events(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def sample_event_ids(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Every kept sample row (copies included) with the number of its event.
-
-    Event numbers are computed on distinct times and joined back on (keys, time);
-    the right side is unique per key, and adaptive execution splits a join
-    partition swollen by copies.
-    """
-    kept = kept_samples(samples, threshold)
-    ids = tag_sample_times(kept, GROUP_KEYS, TIME, VALUE, MAX_GAP_MINUTES).select(*GROUP_KEYS, TIME, "event_no")
-    return kept.join(ids, on=[*GROUP_KEYS, TIME], how="inner").select(*GROUP_KEYS, TIME, VALUE, "event_no")
+    """Every kept sample row (copies included) with the number of its event."""
+    return tag_samples(kept_samples(samples, threshold), GROUP_KEYS, TIME, VALUE, MAX_GAP_MINUTES)
 
 
 def county_rollup(samples: DataFrame, threshold: int = THRESHOLD) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countyscope import jobs
 from countyscope.functions.lists import count_names_in_text
-from countyscope.operators import explain, split
+from countyscope.operators import explain, percentiles, split
 from countyscope.operators.linear import LinearFit
 from countyscope.operators.reshape import pivot_strict
 from countyscope.session import shuffle_setting
@@ -49,6 +49,18 @@ def test_partial_dependence(rows):
         assert r.average_prediction == pytest.approx(expected)
 
 
+def test_percentiles_match_a_sorted_column(spark):
+    rng = np.random.default_rng(2)
+    columns = {"few": rng.integers(0, 5, 3000).astype(float), "many": rng.normal(size=3000)}
+    df = spark.createDataFrame([(a, b, None) for a, b in zip(*[c.tolist() for c in columns.values()])] + [(None, 7.0, None)],
+                               "few double, many double, none double").repartition(4)
+    columns["many"] = np.append(columns["many"], 7.0)
+    few, many, none = percentiles.exact_percentiles(df, ["few", "many", "none"], [0, 0.05, 0.5, 0.95, 1])
+    assert few == pytest.approx(np.percentile(columns["few"], [0, 5, 50, 95, 100]))
+    assert many == pytest.approx(np.percentile(columns["many"], [0, 5, 50, 95, 100]))
+    assert none is None
+
+
 def test_elimination_drops_the_weakest_first(rows):
     found = {r.feature: (r.kept, r.dropped_round) for r in explain.recursive_elimination(rows, ["a", "b", "c"], keep=1, alpha=0.001).collect()}
     assert found == {"b": (False, 1), "c": (False, 2), "a": (True, None)}

@@ -43,6 +43,15 @@ def _t(h, m, day=1, month=1):
     return dt.datetime(2023, month, day, h, m)
 
 
+def test_heavily_repeated_sample_keeps_every_copy(spark):
+    copies = 150_000
+    one = spark.range(copies).selectExpr("1001L AS fips_code", "'Alder' AS county", "'Alabama' AS state", "20L AS sum",
+                                         "timestamp_ntz'2023-01-01 00:00:00' AS run_start_time")
+    other = spark.createDataFrame([(1001, "Alder", "Alabama", 30, _t(0, 0)), (1001, "Alder", "Alabama", 30, _t(9, 0))], SCHEMA)
+    found = outages.sample_event_ids(one.unionByName(other)).groupBy("sum", "event_no").count().collect()
+    assert {tuple(r) for r in found} == {(20, 1, copies), (30, 1, 1), (30, 2, 1)}
+
+
 def test_hand_worked_boundaries(spark):
     rows = [
         (1001, "Alder", "Alabama", 10, _t(0, 0)),      # on the threshold: kept
