@@ -28,9 +28,11 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.session import materialize
+
 LENGTH, GRAM = 50, 24
 # Text of one group, and text whose hashes meet in one range. A task works on one of either.
 GROUP_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
@@ -208,24 +210,40 @@ def _answers(asked: DataFrame, step: int) -> DataFrame:
     return asked.groupBy("range").applyInArrow(run, ANSWER)
 
 
+def _group_limits(documents: DataFrame, group_bytes: int) -> tuple[int, np.ndarray]:
+    """Bytes of all texts, and the first doc_id of each group but the first, in order.
+
+    A group is what begins within the same ``group_bytes`` when the texts lie end to end by
+    doc_id. The driver receives 8 bytes for each group.
+    """
+    sizes = documents.groupBy("doc_id").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"))
+    sizes = materialize(sizes.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("bytes"))
+    before = parts.select("part", (F.sum("bytes").over(Window.orderBy("part")) - F.col("bytes")).alias("before"))
+    begin = F.col("before") + F.sum("size").over(Window.partitionBy("part").orderBy("doc_id")) - F.col("size")
+    firsts = (sizes.join(F.broadcast(before), "part").select("doc_id", F.floor(begin / group_bytes).alias("group"))
+              .groupBy("group").agg(F.min("doc_id").alias("first")).where(F.col("first").isNotNull()))
+    limits = np.sort(firsts.toArrow().column("first").to_numpy())
+    return parts.agg(F.sum("bytes")).first()[0] or 0, limits[1:]
+
+
 def remove_repeated_substrings(documents: DataFrame, group_bytes: int = GROUP_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``.
 
     ``group_bytes`` of text are worked on at a time; a longer text, or one doc_id's rows, stay together.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = total // group_bytes + 1
+    total, limits = _group_limits(documents, group_bytes)
     bits = max(1, int(total // range_bytes).bit_length())
-    # One limit per group: 8 bytes for 4 MB of text.
-    limits = np.array(documents.approxQuantile("doc_id", [i / groups for i in range(1, groups)], 0.2 / groups) if groups > 1 else [])
+    shared = documents.sparkSession.sparkContext.broadcast(limits)
 
     @F.pandas_udf("int")
     def group_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(limits, ids.to_numpy(float)))
+        return pd.Series(np.searchsorted(shared.value, ids.to_numpy(), side="right"))
 
-    spread = F.pmod(F.xxhash64("text"), F.lit(groups)).cast("int")
-    grouped = documents.withColumn("group", F.when(F.col("doc_id").isNull(), spread).otherwise(group_of("doc_id"))).groupBy("group")
+    spread = F.pmod(F.xxhash64("text"), F.lit(len(limits) + 1)).cast("int")
+    grouped = (documents.withColumn("group", F.when(F.col("doc_id").isNull(), spread).otherwise(group_of(F.coalesce("doc_id", F.lit(0)))))
+               .groupBy("group"))
 
     def ask(step: int):
         return lambda key, texts, answers: _Group(texts, bits).asked(key[0].as_py(), answers.to_pylist(), step)
