@@ -19,12 +19,12 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root):
+def small_tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001(data_root):
+def tiny_tables(data_root):
     return os.path.join(data_root, "sf0.001")
 
 

@@ -28,8 +28,8 @@ TABLE_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", TABLE_CASES)
-def test_modelling_table_matches_reference_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+def test_modelling_table_matches_reference_sql(spark, small_tables, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, small_tables), duckdb_result(small_tables, sql))
 
 
 MATRIX_CASES = [
@@ -41,8 +41,8 @@ MATRIX_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", MATRIX_CASES)
-def test_correlations_match_reference_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+def test_correlations_match_reference_sql(spark, small_tables, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, small_tables), duckdb_result(small_tables, sql))
 
 
 MORE_CASES = [
@@ -56,8 +56,8 @@ MORE_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", MORE_CASES)
-def test_derived_tables_match_reference_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+def test_derived_tables_match_reference_sql(spark, small_tables, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, small_tables), duckdb_result(small_tables, sql))
 
 
 PROFILE_CASES = [
@@ -68,5 +68,5 @@ PROFILE_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", PROFILE_CASES)
-def test_profiles_match_reference_sql(spark, sf001, name, sql):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), duckdb_result(sf001, sql))
+def test_profiles_match_reference_sql(spark, small_tables, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, small_tables), duckdb_result(small_tables, sql))

@@ -54,13 +54,13 @@ def test_merge_keeps_replaces_and_adds(spark):
     assert [r.value for r in deliveries.unusable_indicator_records(records).collect()] == ["8"]
 
 
-def test_stored_deliveries(spark, sf0001, tmp_path):
-    jobs.store_delivered_tables(spark, sf0001, str(tmp_path))
-    jobs.store_indicator_delivery(spark, sf0001, str(tmp_path))
-    cells = jobs.delimited_text_ingest(spark, sf0001)
+def test_stored_deliveries(spark, tiny_tables, tmp_path):
+    jobs.store_delivered_tables(spark, tiny_tables, str(tmp_path))
+    jobs.store_indicator_delivery(spark, tiny_tables, str(tmp_path))
+    cells = jobs.delimited_text_ingest(spark, tiny_tables)
     for source, names in deliveries.TABLE_COLUMNS.items():
         table = read_stored_table(spark, f"{tmp_path}/{source}")
         assert table.columns == ["file_id", "record_no", *names]
         assert table.count() * len(names) == cells.where(cells.source == source).count()
     merged = read_stored_table(spark, f"{tmp_path}/indicators")
-    assert merged.count() == jobs.indicator_delivery_merge(spark, sf0001).count()
+    assert merged.count() == jobs.indicator_delivery_merge(spark, tiny_tables).count()

@@ -118,10 +118,10 @@ def test_failed_job_leaves_the_stored_table(spark, tmp_path):
     assert read_stored_table(spark, path).count() == 5
 
 
-def test_jobs_are_stored_and_runs_recorded(spark, sf0001, tmp_path):
-    jobs.store(jobs.county_outage_rollup, spark, sf0001, str(tmp_path / "rollup"))
+def test_jobs_are_stored_and_runs_recorded(spark, tiny_tables, tmp_path):
+    jobs.store(jobs.county_outage_rollup, spark, tiny_tables, str(tmp_path / "rollup"))
     stored = read_stored_table(spark, str(tmp_path / "rollup"))
-    assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.county_outage_rollup(spark, sf0001).collect()))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.county_outage_rollup(spark, tiny_tables).collect()))
     history = str(tmp_path / "runs")
     first = spark.createDataFrame([(1,)], "n int")
     append_rows(first, history)

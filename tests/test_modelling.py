@@ -47,11 +47,11 @@ def test_correlation_with_gaps_and_constants(spark):
     _check_matrix(correlation_matrix(df, ["a", "b", "c", "d"]), pd.DataFrame(rows, columns=list("abcd")), list("abcd"))
 
 
-def test_correlation_of_the_county_table(spark, sf001):
-    table = jobs.county_modelling_table(spark, sf001)
+def test_correlation_of_the_county_table(spark, small_tables):
+    table = jobs.county_modelling_table(spark, small_tables)
     columns = [f.name for f in table.schema.fields if f.dataType.typeName() in ("long", "double", "integer")]
     pdf = table.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns]).toPandas()
-    _check_matrix(jobs.county_correlations_all(spark, sf001), pdf, columns)
+    _check_matrix(jobs.county_correlations_all(spark, small_tables), pdf, columns)
 
 
 def test_split_is_exact_and_ignores_order(spark):
@@ -64,19 +64,19 @@ def test_split_is_exact_and_ignores_order(spark):
     assert sum(c.values()) == sum(a.values()) and c != a
 
 
-def test_standardized_features_use_population_deviation(spark, sf001):
-    table = jobs.county_modelling_table(spark, sf001)
+def test_standardized_features_use_population_deviation(spark, small_tables):
+    table = jobs.county_modelling_table(spark, small_tables)
     rows, features = modelling.complete_feature_rows(table)
     pdf = rows.toPandas()
-    got = jobs.standardized_model_features(spark, sf001).toPandas()
+    got = jobs.standardized_model_features(spark, small_tables).toPandas()
     for f in features[:6]:
         sd = pdf[f].std(ddof=0)
         expected = sorted(((pdf[f] - pdf[f].mean()) / sd).tolist()) if sd > 0 else [0.0] * len(pdf)
         assert sorted(got[got["feature"] == f]["z"]) == pytest.approx(expected, abs=1e-9)
 
 
-def test_lasso_meets_its_optimality_conditions(spark, sf001):
-    table = jobs.county_modelling_table(spark, sf001)
+def test_lasso_meets_its_optimality_conditions(spark, small_tables):
+    table = jobs.county_modelling_table(spark, small_tables)
     model = modelling.fit_model(table)
     train = model.train.toPandas()
     x = train[list(model.features)].to_numpy()

@@ -90,7 +90,7 @@ def test_missing_column_fails(spark):
         outages.county_rollup(df)
 
 
-def test_customer_hours(spark, sf001, odd):
-    assert_same_rows(jobs.county_customer_hours(spark, sf001), duckdb_result(sf001, outage_sql.COUNTY_CUSTOMER_HOURS_SQL))
+def test_customer_hours(spark, small_tables, odd):
+    assert_same_rows(jobs.county_customer_hours(spark, small_tables), duckdb_result(small_tables, outage_sql.COUNTY_CUSTOMER_HOURS_SQL))
     with pytest.raises(PySparkException, match="repeated population"):
         jobs.county_customer_hours(spark, odd).count()

@@ -40,14 +40,14 @@ def test_rollup_ignores_partitioning_and_order(spark, odd):
     assert_same_rows(outages.county_rollup(shuffled), outages.county_rollup(samples).toPandas())
 
 
-def test_correlation_matrix_is_symmetric(spark, sf001):
-    m = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in jobs.county_correlations_all(spark, sf001).collect()}
+def test_correlation_matrix_is_symmetric(spark, small_tables):
+    m = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in jobs.county_correlations_all(spark, small_tables).collect()}
     for (a, b), v in m.items():
         assert m[(b, a)] == v
 
 
-def test_attributions_add_up_to_predictions(spark, sf001):
-    model = modelling.fit_model(jobs.county_modelling_table(spark, sf001))
+def test_attributions_add_up_to_predictions(spark, small_tables):
+    model = modelling.fit_model(jobs.county_modelling_table(spark, small_tables))
     shap = modelling.shap_values(model).groupBy("fips_code").agg(
         (F.sum("shap_value") + F.first("base_value")).alias("total"))
     scored = model.scored_test().join(shap, "fips_code")

@@ -10,8 +10,8 @@ from countyscope.sources.text import read_csv, read_csv_latin1, read_delimited,
 from support import assert_same_rows
 
 
-def test_adjacency_round_trip_through_pipe_text(spark, sf001, tmp_path):
-    table = spark.read.parquet(os.path.join(sf001, "county_adjacency.parquet"))
+def test_adjacency_round_trip_through_pipe_text(spark, small_tables, tmp_path):
+    table = spark.read.parquet(os.path.join(small_tables, "county_adjacency.parquet"))
     out = str(tmp_path / "adjacency")
     table.write.option("header", True).option("sep", "|").option("escape", '"').csv(out)
     back = read_pipe_delimited(spark, out)
@@ -22,8 +22,8 @@ def test_adjacency_round_trip_through_pipe_text(spark, sf001, tmp_path):
     assert_same_rows(back, expected.toPandas())
 
 
-def test_indicators_keep_leading_zeros_as_text(spark, sf001, tmp_path):
-    table = spark.read.parquet(os.path.join(sf001, "education_long.parquet"))
+def test_indicators_keep_leading_zeros_as_text(spark, small_tables, tmp_path):
+    table = spark.read.parquet(os.path.join(small_tables, "education_long.parquet"))
     out = str(tmp_path / "education")
     table.write.option("header", True).option("escape", '"').option("encoding", "ISO-8859-1").csv(out)
     back = read_csv_latin1(spark, out, all_strings=True)
@@ -51,8 +51,8 @@ def test_latin1_text_decodes(spark, tmp_path):
     assert sorted(r["name"] for r in df.collect()) == ["Berñecas", "Énergie"]
 
 
-def test_writer_round_trip(spark, sf001, tmp_path):
-    table = spark.read.parquet(os.path.join(sf001, "county_temperature.parquet"))
+def test_writer_round_trip(spark, small_tables, tmp_path):
+    table = spark.read.parquet(os.path.join(small_tables, "county_temperature.parquet"))
     out = str(tmp_path / "temps")
     write_csv(table, out)
     back = read_delimited(spark, out, all_strings=True)
@@ -60,18 +60,18 @@ def test_writer_round_trip(spark, sf001, tmp_path):
     assert_same_rows(back, expected.toPandas())
 
 
-def test_rollup_export_reads_back_to_the_same_lists(spark, sf001, tmp_path):
+def test_rollup_export_reads_back_to_the_same_lists(spark, small_tables, tmp_path):
     from countyscope import jobs
     from countyscope.functions.lists import parse_number_list_lenient
 
     out = str(tmp_path / "rollup")
-    jobs.export_outage_rollup(spark, sf001, out)
+    jobs.export_outage_rollup(spark, small_tables, out)
     back = read_delimited(spark, out, all_strings=True).select(
         F.col("fips_code").cast("bigint").alias("fips_code"), "county", "state",
         parse_number_list_lenient("durations_hrs").alias("durations_hrs"),
         parse_number_list_lenient("sums").alias("sums"),
         F.col("counts_of_outage").cast("bigint").alias("counts_of_outage"))
-    rollup = jobs.county_outage_rollup(spark, sf001).select(
+    rollup = jobs.county_outage_rollup(spark, small_tables).select(
         "fips_code", "county", "state", "durations_hrs", F.col("sums").cast("array<double>").alias("sums"),
         "counts_of_outage")
     assert_same_rows(back, rollup.toPandas())
