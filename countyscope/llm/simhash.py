@@ -148,8 +148,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``documents`` without the rows whose group has a smaller doc_id.
 
-    Rows that repeat a kept doc_id stay together. Rows without a doc_id are kept.
+    Where rows with different texts share a doc_id, each goes or stays with its own group. Rows
+    without a doc_id are kept.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    older = F.col("doc_id") != F.col("component_id")
+    dropped = (near_duplicate_groups(documents, shingle_words, max_bits).groupBy("doc_id")
+               .agg(F.collect_set(F.when(older, F.col("fingerprint"))).alias("_dropped"), F.bool_or(~older).alias("_some_stay"))
+               .where(F.size("_dropped") > 0))
+
+    def printed(texts: pa.Array) -> pa.Array:
+        return pa.array([f"{fingerprint(t.as_py() or b'', shingle_words):016x}" for t in texts.cast(pa.binary())], pa.string())
+
+    # Only texts whose doc_id has rows of both kinds are read again.
+    own = F.arrow_udf(printed, "string")(F.when(F.col("_some_stay"), F.col("text")))
+    stays = F.col("_dropped").isNull() | (F.col("_some_stay") & ~F.array_contains("_dropped", F.col("_print")))
+    return documents.join(dropped, "doc_id", "left").withColumn("_print", own).where(stays).select(*documents.columns)
