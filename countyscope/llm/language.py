@@ -6,7 +6,7 @@ leaves most weights at exactly zero, and a temperature fitted on examples kept a
 its scores into calibrated probabilities.
 
 The document frequencies cover every document to learn from; the regression is fitted on a
-bounded sample of them (``train_rows``). A text that is NULL or has no letter is ``und`` with
+bounded sample of them (``train_rows``, and ``LABEL_ROWS`` of each rare language). A text that is NULL or has no letter is ``und`` with
 score 0. If there is nothing to learn from, every text is.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.llm.ngrams import document_frequencies, in_blocks, inverse_frequencies, ngram_counts, sampled_counts, tf_idf
+from countyscope.llm.passages import occurrences
 from countyscope.llm.text import text_slices
 
 NGRAM_SIZES = (1, 2, 3)
@@ -98,7 +99,8 @@ def train_language_model(learn: DataFrame, train_rows: int = TRAIN_ROWS) -> Lang
     idf = inverse_frequencies(found, rows)
     languages = sorted(set(labels))
     x, y = tf_idf(counts, idf), np.array([languages.index(v) for v in labels])
-    aside = np.arange(len(y)) % 5 == 4 if len(y) >= 10 else np.zeros(len(y), bool)
+    # Every fifth row of each language, so that none is kept aside as a whole.
+    aside = occurrences(y) % 5 == 4
     weights = train_ftrl(x[~aside], y[~aside], len(languages))
     temperature = fit_temperature(x[aside] @ weights, y[aside]) if aside.any() else 1.0
     return LanguageModel(languages, idf, weights, temperature)

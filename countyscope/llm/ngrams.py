@@ -14,6 +14,9 @@ from countyscope.llm.text import text_slices
 # Documents and characters counted at once.
 _DOCS, _CHARS = 512, 2 << 20
 
+# Rows that a sample holds of each label at least, or all of them if there are fewer.
+LABEL_ROWS = 200
+
 Counter = Callable[[list[bytes]], np.ndarray]
 
 
@@ -88,10 +91,19 @@ def document_frequencies(documents: DataFrame, count: Counter, width: int) -> tu
 def sampled_counts(documents: DataFrame, label: Column, count: Counter, rows: int, seed: int = 7) -> tuple[np.ndarray, list]:
     """Feature counts and labels of about ``rows`` documents, drawn by a hash of their doc_id.
 
-    The driver receives counts, never texts, so its memory does not depend on their length.
+    Labels too rare to get about ``LABEL_ROWS`` of these rows are drawn more often, up to that
+    number, so every label is in the sample however large the table is. The driver receives counts, never texts, so its memory does not depend on their length.
     """
-    total = documents.count()
-    drawn = documents.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, rows / max(1, total)))))
+    name = label.cast("string")
+    found = dict(documents.groupBy(name.alias("label")).count().collect())
+    share = rows / max(1, sum(found.values()))
+    # A label with few more rows than wanted is taken whole, so that chance leaves none out.
+    odds = {value: 1.0 if n <= 2 * LABEL_ROWS else min(1.0, max(share, LABEL_ROWS / n)) for value, n in found.items()}
+    bound = F.lit(int((1 << 30) * min(1.0, share)))
+    rare = [F.lit(x) for value, p in odds.items() if value is not None and p > share for x in (value, int((1 << 30) * p))]
+    if rare:
+        bound = F.coalesce(F.try_element_at(F.create_map(*rare), name), bound)
+    drawn = documents.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) < bound)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):

@@ -7,7 +7,7 @@ document's cosine with every one of them is computed exactly, in blocks, and its
 neighbours vote with their similarity as weight.
 
 The document frequencies cover all documents. The labelled examples are a bounded sample
-(``labelled_rows``), which also bounds the broadcast. NULL texts count as empty. A text
+(``labelled_rows``, and ``LABEL_ROWS`` of a rare label), which also bounds the broadcast. NULL texts count as empty. A text
 without any neighbour gets the share of good examples. A document with several labels
 votes with each. Without labels every text scores 0.5.
 """

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from countyscope.llm import language, neighbours, quality, queries
+from countyscope.llm import language, neighbours, ngrams, quality, queries
 
 
 def test_language_on_held_out_documents(spark, data_root):
@@ -78,3 +78,9 @@ def test_vector_search_with_odd_vectors(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(q, k, i) for q in sorted(expected) for k, (i, _) in enumerate(expected[q], 1)]
     assert [r.score for r in found] == pytest.approx([s for q in sorted(expected) for _, s in expected[q]], abs=1e-12)
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_sample_holds_rare_labels(spark):
+    documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 5_000 == 7, "rare").otherwise("common").alias("lang"))
+    _, labels = ngrams.sampled_counts(documents, F.col("lang"), language.character_counts, 100)
+    assert labels.count("rare") == 4 and 100 <= labels.count("common") <= 300
