@@ -441,6 +441,22 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.model_comparison(materialize(_modelling_table(spark, data_dir)))
 
 
+def model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the Lasso and a random forest each rely on: importance and effect per feature."""
+    model = _model(spark, data_dir)
+    return modelling.model_explanations(model, modelling.both_models(model))[0]
+
+
+def store_model_explanations(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the explanations of both models with their average-prediction curves and the local
+    explanations of their held-out predictions, as three tables under ``folder``."""
+    model = _model(spark, data_dir)
+    models = modelling.both_models(model)
+    features, curves = modelling.model_explanations(model, models)
+    for name, table in (("features", features), ("curves", curves), ("local", modelling.both_local_explanations(model, models))):
+        write_table(table, os.path.join(folder, name))
+
+
 def matched_county_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage hours of each county with data centers and of the most similar one without."""
     return modelling.matched_comparison(materialize(_modelling_table(spark, data_dir)))

@@ -47,73 +47,130 @@ def attribution_summary(attributions: DataFrame) -> DataFrame:
     return rank_all(summary, [F.col("mean_abs_shap").desc(), F.col("feature").asc()])
 
 
-def permutation_importance(model: LinearFit, test: DataFrame, label: str = "label", repeats: int = 10,
-                           seed: int = 1) -> DataFrame:
-    """Mean and population std over repeats of the fall in test R² when one feature's
-    values are permuted among the test rows.
+def features_of(model) -> list:
+    """The columns that a model reads: those of a ``LinearFit``, or of a pipeline's vector assembler."""
+    if isinstance(model, LinearFit):
+        return list(model.features)
+    return list(next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols())
+
+
+def with_prediction(model, rows: DataFrame, name: str = "prediction") -> DataFrame:
+    """``rows`` with the prediction of a ``LinearFit`` or of any fitted MLlib pipeline that ends in a regressor."""
+    if isinstance(model, LinearFit):
+        return rows.withColumn(name, model.prediction())
+    made = model.stages[-1].getPredictionCol()
+    return model.transform(rows).select(*[F.col(f"`{c}`") for c in rows.columns], F.col(made).alias(name))
+
+
+def _by_name(models) -> dict:
+    return models if isinstance(models, dict) else {"model": models}
 
-    Each repeat draws one permutation of all test rows: every row is ranked by its
-    identity and by a seeded hash, and the row at identity rank k receives the values of
-    the row at hash rank k. The features are permuted one at a time with it. For a linear
-    model the permuted prediction is ``prediction + w_j (x_donor − x_row)``, so no model
-    is re-run, and a feature with weight zero has an importance of exactly zero.
+
+def _feature_array(features) -> F.Column:
+    return F.array(*[F.col(f"`{f}`").cast("double") for f in features])
+
+
+def _rescored(rows: DataFrame, models: dict, features, name: str) -> DataFrame:
+    """``rows`` with ``name``: each model's prediction for the values ``_x``, of which number ``_j`` is replaced by ``_v``.
+
+    Feature values stay in one array until here. As separate columns next to a prediction made
+    from them they would make the optimizer weigh every mix of old and new names.
+    """
+    values = [F.when(F.col("_j") == i, F.col("_v")).otherwise(F.col("_x")[i]).alias(f) for i, f in enumerate(features)]
+    scored = rows.select(F.struct(*rows.columns).alias("_row"), *values)
+    for number, model in enumerate(models.values()):
+        scored = with_prediction(model, scored, f"_p{number}")
+    return scored.select("_row.*", F.array(*[f"_p{number}" for number in range(len(models))]).alias(name))
+
+
+def _scored_base(rows: DataFrame, models: dict, features, *others) -> DataFrame:
+    """``_x`` and the predictions ``_p`` for the rows as they are, stored for the passes that follow."""
+    plain = rows.select(*others, _feature_array(features).alias("_x"), F.lit(-1).alias("_j"), F.lit(0.0).alias("_v"))
+    return materialize(_rescored(plain, models, features, "_p").drop("_j", "_v"))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal small rows out before each of them is expanded many times."""
+    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                                rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _per_model(models: dict, column: F.Column) -> F.Column:
+    """Rows of (model, value) from an array with one value per model."""
+    return F.explode(F.arrays_zip(F.array(*[F.lit(m) for m in models]).alias("model"), column.alias("value"))).alias("_m")
+
+
+def permutation_importance(models, test: DataFrame, label: str = "label", repeats: int = 10, seed: int = 1,
+                           features=None) -> DataFrame:
+    """Mean and population std over repeats of the fall in test R² when one feature's
+    values are permuted among the test rows, ranked.
+
+    ``models`` is one model or a dict of them by name; several are scored on the same
+    permutations, and the result then says which ``model`` a row is about. Each repeat draws
+    one permutation of all test rows: every row is ranked by its identity and by a seeded
+    hash, and the row at identity rank k receives the values of the row at hash rank k. The
+    features are permuted one at a time with it, and every changed row is scored again. A
+    feature that a model does not use has an importance of exactly zero. All are NULL if the
+    test labels are constant.
     """
-    weights = {f: float(w) for f, w in zip(model.features, model.weights)}
-    used = [f for f, w in weights.items() if w != 0.0]
-    base = test.select(F.col(label).cast("double").alias("_y"), model.prediction().alias("_p"),
-                       *[F.col(f"`{f}`").cast("double").alias(f"_x{i}") for i, f in enumerate(used)])
-    base = base.withColumn("_id", F.xxhash64(F.lit(seed), *base.columns))
-    stats = base.agg(F.avg("_y").alias("mean_y")).first()
-    mean_y = float(stats["mean_y"]) if stats["mean_y"] is not None else 0.0
-    ss_tot = base.agg(F.sum((F.col("_y") - F.lit(mean_y)) ** 2).alias("t")).first()["t"] or 0.0
+    named = _by_name(models)
+    features = list(features or features_of(next(iter(named.values()))))
+    base = _scored_base(test, named, features, F.col(label).cast("double").alias("_y"))
+    base = base.withColumn("_id", F.xxhash64(F.lit(seed), "_y", "_x"))
+    mean = base.agg(F.avg("_y")).first()[0] or 0.0
+    total = base.agg(F.sum((F.col("_y") - F.lit(mean)) ** 2)).first()[0] or None
     drawn = base.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))) \
         .withColumn("_draw", F.xxhash64(F.lit(seed + 1), "repeat", "_id"))
-    rows = overall_rank(drawn, "_id", "_rank")
-    donors = overall_rank(drawn, "_draw", "_rank").select(
-        "repeat", "_rank", *[F.col(f"_x{i}").alias(f"_d{i}") for i in range(len(used))])
-    error = F.col("_y") - F.col("_p")
-    moved = [error - F.lit(weights[f]) * (F.col(f"_d{i}") - F.col(f"_x{i}")) for i, f in enumerate(used)]
-    falls = [F.struct(F.lit(f).alias("feature"), (F.sum(m * m - error * error) / F.lit(ss_tot or None)).alias("fall"))
-             for f, m in zip(used, moved)]
-    still = test.sparkSession.createDataFrame(
-        [(f, 0.0 if ss_tot else None, 0.0 if ss_tot else None) for f in weights if f not in used],
-        "feature string, importance_mean double, importance_std double")
-    scores = still
-    if used:
-        per_repeat = rows.join(donors, ["repeat", "_rank"]).groupBy("repeat").agg(F.array(*falls).alias("falls"))
-        scores = per_repeat.select(F.explode("falls").alias("f")).groupBy("f.feature").agg(
-            F.avg("f.fall").alias("importance_mean"), F.stddev_pop("f.fall").alias("importance_std")).unionByName(still)
-    return rank_all(scores, [F.col("importance_mean").desc(), F.col("feature").asc()])
-
-
-def partial_dependence(model: LinearFit, train: DataFrame, features, grid_size: int = 100,
+    donors = overall_rank(drawn, "_draw", "_rank").select("repeat", "_rank", F.col("_x").alias("_d"))
+    pairs = overall_rank(drawn, "_id", "_rank").join(donors, ["repeat", "_rank"])
+    moved = _spread(pairs).select("repeat", "_y", "_p", "_x", F.posexplode("_d").alias("_j", "_v"))
+    squares = F.zip_with("_q", "_p", lambda q, p: (F.col("_y") - q) ** 2 - (F.col("_y") - p) ** 2)
+    falls = _rescored(moved, named, features, "_q").select("repeat", "_j", _per_model(named, squares)) \
+        .groupBy("_m.model", "_j", "repeat").agg((F.sum("_m.value") / F.lit(total)).alias("fall"))
+    scores = falls.groupBy("model", "_j").agg(F.avg("fall").alias("importance_mean"), F.stddev_pop("fall").alias("importance_std"))
+    scores = scores.select("model", F.element_at(F.array(*[F.lit(f) for f in features]), F.col("_j") + 1).alias("feature"),
+                           "importance_mean", "importance_std")
+    order = Window.partitionBy("model").orderBy(F.col("importance_mean").desc(), "feature")
+    ranked = scores.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked if models is named else ranked.drop("model")
+
+
+def dependence_grid(train: DataFrame, features, grid_size: int, low: float, high: float) -> DataFrame:
+    """``_j, _v``: the values to try for each feature, ``grid_size`` at most."""
+    values = train.select(F.posexplode(_feature_array(features)).alias("_j", "_v")).where(F.col("_v").isNotNull()).distinct()
+    found = dict(values.groupBy("_j").count().collect())
+    many = [j for j in sorted(found) if found[j] >= grid_size]
+    bounds = exact_percentiles(train, [features[j] for j in many], [low, high]) if many else []
+    even = [(j, float(lo + i * (hi - lo) / (grid_size - 1))) for j, (lo, hi) in zip(many, bounds) for i in range(grid_size)]
+    return values.where(~F.col("_j").isin(many)).unionByName(train.sparkSession.createDataFrame(even, "_j int, _v double"))
+
+
+def partial_dependence(models, train: DataFrame, features, grid_size: int = 100,
                        low: float = 0.05, high: float = 0.95) -> DataFrame:
     """Average prediction over the training rows as each feature is set to each grid value.
 
     The grid is the feature's distinct training values when fewer than ``grid_size``,
     else ``grid_size`` evenly spaced values from its ``low`` to ``high`` percentile.
-    For a linear model the average prediction at g is mean(prediction) + w_j (g − mean x_j),
-    exactly the mean of the re-scored rows.
+    ``models`` is one model or a dict of them by name. Every row is scored again for each grid
+    value; the grid, a bounded table, is broadcast.
     """
-    parts = []
-    mean_pred = train.agg(F.avg(model.prediction()).alias("p")).first()["p"]
-    for f in features:
-        x = F.col(f"`{f}`")
-        w = model.weight_of(f)
-        stats = train.agg(F.count_distinct(x).alias("d"), F.avg(x).alias("m")).first()
-        if stats["d"] < grid_size:
-            grid = train.select(x.cast("double").alias("grid_value")).distinct()
-        else:
-            (lo, hi), = exact_percentiles(train, [f], [low, high])
-            grid = train.sparkSession.range(grid_size).select(
-                (F.lit(lo) + F.col("id") * F.lit(hi - lo) / F.lit(grid_size - 1)).alias("grid_value"))
-        parts.append(grid.select(F.lit(f).alias("feature"), "grid_value",
-                                 (F.lit(float(mean_pred)) + F.lit(w) * (F.col("grid_value") - F.lit(float(stats["m"]))))
-                                 .alias("average_prediction")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    named, features = _by_name(models), list(features)
+    read = features_of(next(iter(named.values())))
+    grid = dependence_grid(train, features, grid_size, low, high)
+    place = F.element_at(F.array(*[F.lit(read.index(f)) for f in features]), F.col("_j") + 1)
+    grid = materialize(grid.select(place.alias("_j"), "_v"))
+    base = _scored_base(train, named, read)
+    swept = _spread(base).select("_x", "_p", F.explode(F.array(*[F.lit(read.index(f)) for f in features])).alias("_j")) \
+        .join(F.broadcast(grid), "_j")
+    changes = F.zip_with("_q", "_p", lambda q, p: F.struct((q - p).alias("change"), p.alias("plain")))
+    curves = _rescored(swept, named, read, "_q").select("_j", "_v", _per_model(named, changes)).groupBy("_m.model", "_j", "_v").agg(
+        F.avg("_m.value.change").alias("_change"))
+    means = base.select(_per_model(named, F.col("_p"))).groupBy("_m.model").agg(F.avg("_m.value").alias("_mean"))
+    # One mean per model for all its grid values: where a feature changes nothing, the curve is exactly flat.
+    level = F.element_at(F.create_map(*[F.lit(v) for row in means.collect() for v in row] or [F.lit(""), F.lit(0.0)]), F.col("model"))
+    out = curves.select("model", F.element_at(F.array(*[F.lit(f) for f in read]), F.col("_j") + 1).alias("feature"),
+                        F.col("_v").alias("grid_value"), (level + F.col("_change")).alias("average_prediction"))
+    return out if models is named else out.drop("model")
 
 
 def recursive_elimination(train: DataFrame, features, label: str = "label", keep: int = 5,
@@ -159,57 +216,50 @@ def forest_importance(train: DataFrame, features, label: str = "label", trees: i
 
 # ---- local surrogate explanations ------------------------------------------------------------
 
-def _lime_group(features, weights, intercept, quartiles, bin_stats, samples, num_features, seed, width):
-    k = len(features)
-    w = np.asarray(weights)
-
-    def bin_of(values):
-        out = np.zeros(values.shape, dtype=int)
-        for j in range(k):
-            out[..., j] = np.searchsorted(quartiles[j], values[..., j], side="left")
-        return out
-
-    def explain(key, pdf):
-        row = pdf[list(features)].to_numpy(dtype=float)[0]
-        rng = np.random.default_rng([seed, int(key[0]) & 0x7FFFFFFF])
-        row_bins = bin_of(row[None, :])[0]
-        drawn_bins = np.empty((samples, k), dtype=int)
-        values = np.empty((samples, k))
-        for j in range(k):
-            freq, means, stds, lows, highs = bin_stats[j]
-            b = rng.choice(len(freq), size=samples, p=freq)
-            drawn_bins[:, j] = b
-            lo, hi, sd = lows[b], highs[b], stds[b]
-            mu = np.clip(means[b], lo, hi)
-            v = rng.normal(mu, sd)
-            # A bin holds its mean and spans two deviations at least, so a draw lies inside
-            # about every second time and redrawing ends soon.
-            bad = (sd > 0) & ((v < lo) | (v > hi))
-            while bad.any():
-                v[bad] = rng.normal(mu[bad], sd[bad])
-                bad &= (v < lo) | (v > hi)
-            values[:, j] = v
-        drawn_bins[0], values[0] = row_bins, row
-        same = (drawn_bins == row_bins).astype(float)
-        preds = intercept + values @ w
-        d = np.sqrt(((same - 1.0) ** 2).sum(axis=1))
-        kern = np.sqrt(np.exp(-(d ** 2) / width ** 2))
-        chosen = _select_by_weights(same, preds, kern, num_features)
-        coef, b0, score = _weighted_ridge(same[:, chosen], preds, kern, 1.0)
-        local = b0 + same[0, chosen] @ coef
-        out = pd.DataFrame({
-            "feature": [features[j] for j in chosen],
-            "bin": [int(row_bins[j]) for j in chosen],
-            "weight": coef,
-        })
-        out.insert(0, "_key", key[0])
-        out["intercept"] = b0
-        out["local_prediction"] = local
-        out["model_prediction"] = float(intercept + row @ w)
-        out["score"] = score
-        return out
-
-    return explain
+def _neighbour_maker(features, quartiles, bin_stats, samples, seed):
+    """Function that draws the neighbours of each row: their values, and their bins as one byte per feature."""
+    def make(batches):
+        for key, own in (row for pdf in batches for row in zip(pdf["_key"].tolist(), pdf[features].to_numpy(dtype=float))):
+            rng = np.random.default_rng([seed, key & 0x7FFFFFFF])
+            bins, values = np.empty((samples, len(features)), np.uint8), np.empty((samples, len(features)))
+            for j, (freq, means, stds, lows, highs) in enumerate(bin_stats):
+                b = rng.choice(len(freq), size=samples, p=freq)
+                lo, hi, sd = lows[b], highs[b], stds[b]
+                mu = np.clip(means[b], lo, hi)
+                v = rng.normal(mu, sd)
+                # A bin holds its mean and spans two deviations at least, so a draw lies inside
+                # about every second time and redrawing ends soon.
+                bad = (sd > 0) & ((v < lo) | (v > hi))
+                while bad.any():
+                    v[bad] = rng.normal(mu[bad], sd[bad])
+                    bad &= (v < lo) | (v > hi)
+                bins[:, j], values[:, j] = b, v
+                bins[0, j] = np.searchsorted(quartiles[j], own[j], side="left")
+            values[0] = own
+            yield pd.DataFrame({"_key": key, "_n": np.arange(samples), "_bins": [b.tobytes() for b in bins],
+                                "_x": list(values)})
+
+    return make
+
+
+def _surrogate_fitter(features, names, num_features, width):
+    """Function that fits the local surrogate of each model to one row's scored neighbours."""
+    def fit(key, pdf):
+        pdf = pdf.sort_values("_n")
+        bins = np.frombuffer(b"".join(pdf["_bins"]), np.uint8).reshape(len(pdf), -1)
+        same = (bins == bins[0]).astype(float)
+        kern = np.sqrt(np.exp(-((same - 1.0) ** 2).sum(axis=1) / width ** 2))
+        found = []
+        for name, preds in zip(names, np.stack(pdf["_p"].to_list()).T):
+            chosen = _select_by_weights(same, preds, kern, num_features)
+            coef, b0, score = _weighted_ridge(same[:, chosen], preds, kern, 1.0)
+            found.append(pd.DataFrame({
+                "_key": key[0], "model": name, "feature": [features[j] for j in chosen], "bin": bins[0, chosen].astype(int),
+                "weight": coef, "intercept": b0, "local_prediction": b0 + same[0, chosen] @ coef,
+                "model_prediction": preds[0], "score": score}))
+        return pd.concat(found)
+
+    return fit
 
 
 def _weighted_ridge(x, y, sw, alpha):
@@ -250,7 +300,7 @@ def _bin_statistics(train: DataFrame, features, quartiles) -> list[tuple]:
     return [tuple(s) for s in stats]
 
 
-def lime_explanations(model: LinearFit, train: DataFrame, rows: DataFrame, id_col: str,
+def lime_explanations(models, train: DataFrame, rows: DataFrame, id_col: str,
                       samples: int = 5000, num_features: int = 10, seed: int = 1) -> DataFrame:
     """Local weighted linear surrogates around each row of ``rows``.
 
@@ -262,23 +312,25 @@ def lime_explanations(model: LinearFit, train: DataFrame, rows: DataFrame, id_co
     and scored by the model. The strongest ``num_features`` features by a weighted
     ridge fit are kept and refitted with ridge alpha 1.
 
-    The per-feature bin statistics are computed in Spark; each explained row is one
-    ``applyInPandas`` group holding only its own neighbours.
+    ``models`` is one model or a dict of them by name, which share the neighbours. Spark
+    scores the neighbours of all rows; only one row's own ones, a fixed number, meet in a group.
     """
-    features = list(model.features)
+    named = _by_name(models)
+    features = features_of(next(iter(named.values())))
     quartiles = [np.unique(q or []) for q in exact_percentiles(train, features, [0.25, 0.5, 0.75])]
-    bin_stats = _bin_statistics(train, features, quartiles)
-    width = 0.75 * math.sqrt(len(features))
-    explain = _lime_group(features, model.weights, model.intercept, quartiles, bin_stats, samples,
-                          num_features, seed, width)
+    make = _neighbour_maker(features, quartiles, _bin_statistics(train, features, quartiles), samples, seed)
+    fit = _surrogate_fitter(features, list(named), num_features, 0.75 * math.sqrt(len(features)))
     keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in rows.columns]))
-    schema = ("_key long, feature string, bin int, weight double, intercept double, local_prediction double, "
+    asked = keyed.select("_key", *[F.col(f"`{f}`") for f in features]).dropDuplicates(["_key"])
+    drawn = _spread(asked).mapInPandas(make, "_key long, _n int, _bins binary, _x array<double>")
+    scored = _rescored(drawn.withColumns({"_j": F.lit(-1), "_v": F.lit(0.0)}), named, features, "_p")
+    schema = ("_key long, model string, feature string, bin int, weight double, intercept double, local_prediction double, "
               "model_prediction double, score double")
-    explained = keyed.select("_key", *[F.col(f"`{f}`") for f in features]).dropDuplicates(["_key"]) \
-        .groupBy("_key").applyInPandas(explain, schema)
+    explained = scored.select("_key", "_n", "_bins", "_p").groupBy("_key").applyInPandas(fit, schema)
     # Equal rows have equal explanations: each is computed once and given to every one of them.
     ids = keyed.select("_key", id_col)
     ranked = explained.withColumn("rank", F.row_number().over(
-        Window.partitionBy("_key").orderBy(F.abs("weight").desc(), F.col("feature"))).cast("int"))
-    return ranked.join(ids, on="_key").select(id_col, "rank", "feature", "bin", "weight", "intercept",
-                                              "local_prediction", "model_prediction", "score")
+        Window.partitionBy("_key", "model").orderBy(F.abs("weight").desc(), F.col("feature"))).cast("int"))
+    out = ranked.join(ids, on="_key").select("model", id_col, "rank", "feature", "bin", "weight", "intercept",
+                                             "local_prediction", "model_prediction", "score")
+    return out if models is named else out.drop("model")

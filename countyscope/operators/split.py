@@ -6,8 +6,8 @@ row order and partitioning and repeats exactly for the same seed and rows.
 
 The hashed rows are written once to the checkpoint folder. No window sees the
 whole table: rows are counted per hash-prefix bucket (1,024 small counts reach
-the driver), buckets wholly below the cut are test, buckets above are train, and
-only the one bucket holding the cut is ranked.
+the driver), and only the one bucket holding the cut is sorted, to find the last test
+row. The result reads the stored rows, so using it often is cheap.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def assign_split(df: DataFrame, fraction: float = 0.2, seed: int = 1, flag: str
     # hash of many computed columns would make the optimizer enumerate every alias
     # substitution of that expression.
     hashed = materialize(df.withColumn("_h", row_hash(df, seed))
-                         .withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS)))
+                         .withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
+                         .withColumn("_n", F.monotonically_increasing_id()))
     counts = sorted((r["_b"], r["count"]) for r in hashed.groupBy("_b").count().collect())
     n = sum(c for _, c in counts)
     wanted = test_count(n, fraction)
@@ -49,13 +50,10 @@ def assign_split(df: DataFrame, fraction: float = 0.2, seed: int = 1, flag: str
             break
         before += c
     if wanted == 0 or cut is None:
-        return hashed.withColumn(flag, F.lit(wanted > 0 and cut is None)).drop("_h", "_b")
-    remaining = wanted - before
-    edge = hashed.filter(F.col("_b") == cut).withColumn(
-        flag, F.row_number().over(Window.partitionBy("_b").orderBy("_h")) <= remaining)
-    below = hashed.filter(F.col("_b") < cut).withColumn(flag, F.lit(True))
-    above = hashed.filter(F.col("_b") > cut).withColumn(flag, F.lit(False))
-    return below.unionByName(edge).unionByName(above).drop("_h", "_b")
+        return hashed.withColumn(flag, F.lit(wanted > 0 and cut is None)).drop("_h", "_b", "_n")
+    last = hashed.filter(F.col("_b") == cut).orderBy("_h", "_n").select("_h", "_n").offset(wanted - before - 1).first()
+    inside = (F.col("_h") < last["_h"]) | ((F.col("_h") == last["_h"]) & (F.col("_n") <= last["_n"]))
+    return hashed.withColumn(flag, inside).drop("_h", "_b", "_n")
 
 
 def overall_rank(df: DataFrame, order: str, rank: str) -> DataFrame:

@@ -101,10 +101,10 @@ def split_inputs(cleaned: DataFrame) -> DataFrame:
 
 
 def fit_model(table: DataFrame) -> FittedModel:
-    """Clean, split and fit. The split table is checkpointed once: it feeds the fit,
-    the scoring and every explainer."""
+    """Clean, split and fit. The split stores its rows, which feed the fit, the scoring and
+    every explainer."""
     cleaned, features = cleaned_inputs(table)
-    split = materialize(split_inputs(cleaned))
+    split = split_inputs(cleaned)
     train = split.filter(~F.col("is_test")).drop("is_test")
     test = split.filter(F.col("is_test")).drop("is_test")
     fit = fit_lasso(train, features, "label", ALPHA)
@@ -168,6 +168,27 @@ def local_explanations(model: FittedModel) -> DataFrame:
     return lime_explanations(model.fit, model.train, model.test, ID, samples=5000, num_features=10, seed=SEED)
 
 
+def both_models(model: FittedModel) -> dict:
+    """The Lasso and the random forest of ``forest_ranking``, fitted on the same train rows."""
+    return {"lasso": model.fit, "forest": fit_forest(model.train, model.features, "label", trees=100, seed=SEED)}
+
+
+def model_explanations(model: FittedModel, models: dict) -> tuple[DataFrame, DataFrame]:
+    """What each model relies on: per feature its permutation importance and its effect, the range
+    of the model's average prediction as the feature is swept. Also gives the swept curves."""
+    curves = materialize(partial_dependence(models, model.train, model.features))
+    effects = curves.groupBy("model", "feature").agg(
+        (F.max("average_prediction") - F.min("average_prediction")).alias("effect"))
+    scores = permutation_importance(models, model.test, "label", repeats=10, seed=SEED)
+    return scores.join(effects, ["model", "feature"]).select(
+        "model", "feature", "importance_mean", "importance_std", "rank", "effect"), curves
+
+
+def both_local_explanations(model: FittedModel, models: dict) -> DataFrame:
+    """Local explanations of the held-out predictions of each model, ten features each."""
+    return lime_explanations(models, model.train, model.test, ID, samples=5000, num_features=10, seed=SEED)
+
+
 def model_comparison(table: DataFrame, folds: int = 5) -> DataFrame:
     """Cross-validated errors of the plain mean, the Lasso and a random forest, best first.
 
