@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +85,17 @@ def shared_work_dir(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def work_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared work folder, removed at the end with all that was written there."""
+    path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        remote = spark._jvm.org.apache.hadoop.fs.Path(path)
+        remote.getFileSystem(spark._jsc.hadoopConfiguration()).delete(remote, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, path: str, files_at_once: Callable[[int], int] | None = None) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of its files, those that arrive later included.
+
+    ``files_at_once`` gives the size of a micro-batch for the number of files there now. Spark
+    watches folders only, so for a table of one file it watches that name in the folder above.
+    """
+    present = spark.read.parquet(path)
+    files = present.inputFiles()
+    reader = spark.readStream.schema(present.schema)
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", max(1, files_at_once(len(files))))
+    folder, name = os.path.split(path.rstrip("/"))
+    if [os.path.basename(f) for f in files] == [name]:
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     """Fail early, before any job runs, when ``df`` lacks one of ``columns``."""
     missing = [c for c in columns if c not in df.columns]

@@ -48,6 +48,7 @@ from countyscope.functions.columns import add_minutes
 from countyscope.operators.sessions import distinct_points, sessionize_points
 from countyscope.plans.outages import GROUP_KEYS, MAX_GAP_MINUTES, STEP_MINUTES, TIME, VALUE, kept_samples
 from countyscope.sources.sinks import append_rows
+from countyscope.sources.tables import stream_table
 
 EVENT_COLUMNS = [*GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count"]
 DEFAULT_BUCKETS = 64
@@ -237,15 +238,7 @@ def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, c
     ``available_now`` the query processes what has arrived and stops; otherwise it
     keeps running. After every ``fold_every`` micro-batches the stored ones are folded.
     """
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
-    if os.path.isfile(source_path):
-        # A table stored as one local file: watch its folder for that file name only.
-        reader = reader.option("pathGlobFilter", os.path.basename(source_path))
-        source_path = os.path.dirname(source_path)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    samples = reader.parquet(source_path)
+    samples = stream_table(spark, source_path, (lambda files: max_files_per_trigger) if max_files_per_trigger else None)
     writer = samples.writeStream.foreachBatch(_BatchWriter(output_dir, buckets, fold_every)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
