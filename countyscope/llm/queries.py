@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.llm import language, mixing, neighbours, packing, passages, quality, repetition, secret_scan, simhash, substrings
+from countyscope.llm import bytepair, centroids, filter_audit, language, mixing, neighbours, packing, passages, quality, repetition, secret_scan, simhash, substrings
 from countyscope.session import materialize
-from countyscope.sources.tables import read_table
+from countyscope.sources.tables import read_table, table_path
 
 
 def _remainder(divisor: int) -> Column:
@@ -86,3 +88,30 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares, exactly or nearly, with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-pair tokens, and a digest of what they decode to."""
+    encoded = bytepair.encode_documents(read_table(spark, data_dir, "documents"))
+    text = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(text.cast("binary"), 256).alias("ids_sha256"), "ids")
+    return bytepair.decode_documents(digests).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes, for each language and each order of the filters."""
+    return filter_audit.audit_filters(spark, table_path(data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each vector and its squared distance to the centroid, with the totals of both."""
+    order = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))).cast("binary"), 256)
+    found, final = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), order)
+    found = materialize(found)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    facts = [(k, inertia[k], sum(inertia.values()), hashlib.sha256(",".join(map(str, row)).encode()).hexdigest())
+             for k, row in enumerate(final.tolist()) if k in inertia]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
