@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.operators.correlation import correlation_matrix
-from countyscope.plans import county_table, deliveries, facilities, indicators, modelling, outages, temperatures, text_cells
+from countyscope.plans import boundaries, county_table, deliveries, facilities, indicators, modelling, outage_links, outage_series, outages, temperatures, text_cells
 from countyscope.session import materialize, shared_work_dir
-from countyscope.sources.sinks import append_rows, write_csv, write_matrix_csv, write_table
+from countyscope.sources.sinks import append_rows, read_stored_table, write_csv, write_matrix_csv, write_table
 from countyscope.sources.tables import read_table, table_path
 from countyscope.streaming.events import current_events, start_event_stream
 
@@ -102,6 +102,36 @@ def neighbor_outage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.neighbor_overlap(_samples(spark, data_dir), read_table(spark, data_dir, "county_adjacency"))
 
 
+def outage_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the neighbouring county where an outage began last before it."""
+    return outage_links.outage_spread(_samples(spark, data_dir), read_table(spark, data_dir, "county_adjacency"))
+
+
+def regional_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping events of neighbouring counties joined into regional outages."""
+    return outage_links.regional_outages(_samples(spark, data_dir), read_table(spark, data_dir, "county_adjacency"))
+
+
+def county_outage_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of time in which a county's daily outage level stayed about the same."""
+    return outage_series.level_changes(_samples(spark, data_dir))
+
+
+def sorted_outage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept samples ordered by county and time, as ``store_sorted_samples`` stores them."""
+    return outage_series.ordered_samples(_samples(spark, data_dir))
+
+
+def store_sorted_samples(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store the kept samples in order as the newest snapshot of the table at ``path``."""
+    store(sorted_outage_samples, spark, data_dir, path)
+
+
+def stored_outage_events(spark: SparkSession, path: str) -> DataFrame:
+    """Every outage event, built from the table that ``store_sorted_samples`` made."""
+    return outage_series.events_of_ordered(read_stored_table(spark, path))
+
+
 def outage_rollup_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county roll-up with list cells as bracketed text, as ``export_outage_rollup`` writes it."""
     return text_cells.rollup_text(county_outage_rollup(spark, data_dir))
@@ -141,7 +171,10 @@ def population_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four wide tables joined into one row per integer area key."""
-    longs = {s: read_table(spark, data_dir, f"{s}_long") for s in indicators.SOURCE_ORDER}
+    return _demographics({s: read_table(spark, data_dir, f"{s}_long") for s in indicators.SOURCE_ORDER})
+
+
+def _demographics(longs: dict[str, DataFrame]) -> DataFrame:
     names = indicators.column_names(longs)
     return indicators.demographics([indicators.wide_indicators(longs[s], indicators.SOURCES[s], names=names[s])
                                     for s in indicators.SOURCE_ORDER])
@@ -184,6 +217,29 @@ def store_indicator_delivery(spark: SparkSession, data_dir: str, folder: str) ->
     write_table(unusable, os.path.join(folder, "set_aside"))
 
 
+# ---- boundary deliveries -------------------------------------------------------------------
+
+def _boundary_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boundaries.delivered_records(read_table(spark, data_dir, "boundary_files"))
+
+
+def boundary_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored county boundaries brought up to date with the delivered shapefile sets."""
+    return boundaries.merged_boundaries(read_table(spark, data_dir, "county_shapes"), _boundary_records(spark, data_dir))
+
+
+def store_boundary_delivery(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the merged boundaries, and apart from them the delivered records without a county or shape."""
+    store(boundary_delivery_merge, spark, data_dir, os.path.join(folder, "boundaries"))
+    write_table(boundaries.unusable_records(_boundary_records(spark, data_dir)), os.path.join(folder, "set_aside"))
+
+
+def county_border_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of the border that each two delivered counties share, beside the adjacency list."""
+    delivered = boundaries.delivered_boundaries(_boundary_records(spark, data_dir))
+    return boundaries.border_lengths(delivered, read_table(spark, data_dir, "county_adjacency"))
+
+
 # ---- temperatures --------------------------------------------------------------------------
 
 def county_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +259,12 @@ def unmatched_temperature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                                read_table(spark, data_dir, "county_adjacency"))
 
 
+def county_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known county for each temperature name that matches none."""
+    return temperatures.name_suggestions(read_table(spark, data_dir, "county_temperature"),
+                                         read_table(spark, data_dir, "county_adjacency"))
+
+
 # ---- facilities ----------------------------------------------------------------------------
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +293,12 @@ def unlocated_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "county_shapes"))
 
 
+def facility_nearest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest county for each facility whose coordinates lie in none."""
+    return facilities.nearest_counties(read_table(spark, data_dir, "facility_sites"),
+                                       read_table(spark, data_dir, "county_shapes"))
+
+
 def county_boundary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated boundaries with ring count, point count and bounding box."""
     return facilities.boundary_index(read_table(spark, data_dir, "county_shapes"))
@@ -255,6 +323,29 @@ def county_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _modelling_table(spark, data_dir)
 
 
+def modelling_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table as it is after the delivered indicator, facility, adjacency and boundary files."""
+    records = materialize(_delivered_records(spark, data_dir))
+    longs = {s: read_table(spark, data_dir, f"{s}_long") for s in indicators.SOURCE_ORDER}
+    merged = materialize(deliveries.merged_indicators(longs, records))
+    sites = deliveries.with_delivered_facilities(read_table(spark, data_dir, "facility_sites"), records)
+    adjacency = deliveries.with_delivered_adjacency(read_table(spark, data_dir, "county_adjacency"), records)
+    located = facilities.located_facilities(sites, boundary_delivery_merge(spark, data_dir))
+    return county_table.modelling_table(
+        county_outage_rollup(spark, data_dir), facilities.county_facility_lists(located),
+        _demographics(deliveries.updated_long_tables(merged)),
+        temperatures.keyed_temperatures(read_table(spark, data_dir, "county_temperature"), adjacency))
+
+
+def store_refreshed_modelling_table(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the refreshed modelling table, and apart from it the delivered records that could not be used."""
+    store(modelling_table_refresh, spark, data_dir, os.path.join(folder, "modelling_table"))
+    records = materialize(_delivered_records(spark, data_dir))
+    for name, unusable in (("indicators", deliveries.unusable_indicator_records(records)), ("adjacency", deliveries.unusable_adjacency_records(records)),
+                           ("boundaries", boundaries.unusable_records(_boundary_records(spark, data_dir)))):
+        write_table(unusable, os.path.join(folder, "set_aside", name))
+
+
 def county_modelling_table_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table with a missing facility count read as zero."""
     return county_table.filled_modelling_table(_modelling_table(spark, data_dir))
@@ -483,6 +574,16 @@ def outage_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_events(spark, os.path.join(root, "out")).drop("sample_count")
 
 
+def ongoing_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages still going on when the sample stream has drained. A stream that keeps running
+    stores this list after each micro-batch."""
+    root = os.path.join(shared_work_dir(spark), f"ongoing-outages-{uuid.uuid4().hex}")
+    out = os.path.join(root, "out")
+    start_event_stream(spark, table_path(data_dir, "outage_samples"), out, os.path.join(root, "checkpoint"),
+                       report_ongoing=True).awaitTermination()
+    return read_stored_table(spark, os.path.join(out, "ongoing"))
+
+
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on a new model run: errors, chosen features and split sizes."""
     return modelling.run_report(_model(spark, data_dir))

@@ -51,20 +51,32 @@ def _closed(ring: Column) -> Column:
         F.concat(ring, F.array(first)))
 
 
-def polygon_edges(polygons: DataFrame, id_col: str, band: float) -> DataFrame:
-    """(id, band, x1, y1, x2, y2): every edge of every ring under each latitude band it touches."""
+def ring_edges(polygons: DataFrame, id_col: str) -> DataFrame:
+    """(id, x1, y1, x2, y2): every edge of every ring."""
     rings = polygons.select(id_col, F.explode("rings").alias("ring")).filter(F.size("ring") >= 2)
     rings = rings.withColumn("ring", _closed(F.col("ring")))
-    edges = rings.select(
+    return rings.select(
         id_col,
         F.explode(F.transform(F.sequence(F.lit(1), F.size("ring") - 1),
                               lambda i: F.struct(F.element_at("ring", i).alias("a"),
                                                  F.element_at("ring", i + 1).alias("b")))).alias("e"),
     ).select(id_col, F.col("e.a.x").alias("x1"), F.col("e.a.y").alias("y1"),
              F.col("e.b.x").alias("x2"), F.col("e.b.y").alias("y2"))
+
+
+def undirected_edges(polygons: DataFrame, id_col: str) -> DataFrame:
+    """``ring_edges`` between different points, each with its smaller end point first."""
+    a, b = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")), F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))
+    return ring_edges(polygons, id_col).where((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2"))) \
+        .select(id_col, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")) \
+        .select(id_col, F.col("a.x").alias("x1"), F.col("a.y").alias("y1"), F.col("b.x").alias("x2"), F.col("b.y").alias("y2"))
+
+
+def polygon_edges(polygons: DataFrame, id_col: str, band: float) -> DataFrame:
+    """(id, band, x1, y1, x2, y2): every edge of every ring under each latitude band it touches."""
     lo = F.floor(F.least("y1", "y2") / band)
     hi = F.floor(F.greatest("y1", "y2") / band)
-    return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
+    return ring_edges(polygons, id_col).withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
 def polygon_cells(polygons: DataFrame, id_col: str, cell: float) -> DataFrame:

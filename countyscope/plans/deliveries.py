@@ -121,3 +121,38 @@ def merged_indicators(longs: dict[str, DataFrame], records: DataFrame) -> DataFr
         stored = rows if stored is None else stored.unionByName(rows)
     columns = ["source", "fips_code", "state", "area_name", "attribute", "value", "delivered"]
     return stored.join(latest.select(*key), key, "left_anti").select(columns).unionByName(latest.select(columns))
+
+
+def updated_long_tables(merged: DataFrame) -> dict[str, DataFrame]:
+    """The merged indicators as one long table per source again, with that source's column names."""
+    return {s: merged.where(F.col("source") == s).select(
+        F.col("fips_code").cast("string").alias(SOURCES[s].key), F.col("attribute").alias("Attribute"), F.col("value").alias("Value"))
+        for s in SOURCE_ORDER}
+
+
+def with_delivered_facilities(facilities: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored facilities and one more for each delivered record. New ones get ids below zero."""
+    def typed(name: str) -> Column:
+        cell = F.col("cells")[name]
+        return (to_number(cell) if name in NUMERIC_COLUMNS else cell).alias(name)
+
+    names = TABLE_COLUMNS["facilities"]
+    number = -(F.col("file_id") * F.lit(1 << 32) + F.col("record_no"))
+    new = records.where(F.col("source") == "facilities").select(number.alias("facility_id"), *map(typed, names))
+    return facilities.select("facility_id", *names).unionByName(new)
+
+
+def with_delivered_adjacency(adjacency: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored adjacency lines, followed by the delivered ones that have a name and a code."""
+    columns = ["county_name", "county_geoid", "neighbor_name", "neighbor_geoid"]
+    cells = [F.col("cells")[name].alias(column) for name, column in zip(TABLE_COLUMNS["adjacency"], columns)]
+    last = adjacency.agg(F.max("line_no")).first()[0] or 0
+    line = F.lit(last) + F.col("file_id") * F.lit(1 << 32) + F.col("record_no")
+    new = records.where(F.col("source") == "adjacency").select(line.alias("line_no"), *cells).where("county_name IS NOT NULL AND county_geoid IS NOT NULL")
+    return adjacency.select("line_no", *columns).unionByName(new)
+
+
+def unusable_adjacency_records(records: DataFrame) -> DataFrame:
+    """Delivered adjacency records without a county name or code."""
+    name, code = (F.col("cells")[c] for c in TABLE_COLUMNS["adjacency"][:2])
+    return records.where((F.col("source") == "adjacency") & (name.isNull() | code.isNull()))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import is_plain_number, nan_to_null, normalize_key, point_wkt, to_number
+from countyscope.operators.nearest import nearest_polygons
 from countyscope.operators.spatial import checked_crs, locate_points, polygon_bbox
 from countyscope.sources.tables import require_columns
 
@@ -88,6 +89,20 @@ def unlocated_facilities(facilities: DataFrame, shapes: DataFrame) -> DataFrame:
     return bad.unionByName(lost)
 
 
+def nearest_counties(facilities: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Facilities with coordinates in no county, with the county whose boundary comes closest.
+
+    Coordinates off the globe get none.
+    """
+    lost = located_facilities(facilities, shapes).where(F.col("fips_code").isNull()).select("facility_id", "Data_center", "longitude", "latitude")
+    on_globe = F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+    points = lost.where(on_globe).select(F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    counties = checked_boundaries(shapes).select(normalize_key("GEOID", "GEOID").alias("nearest_fips_code"), "rings")
+    found = nearest_polygons(points, counties, "nearest_fips_code").withColumnsRenamed({"x": "longitude", "y": "latitude"})
+    return lost.join(found, ["longitude", "latitude"], "left").select(
+        "facility_id", "Data_center", "longitude", "latitude", "nearest_fips_code", "distance_km")
+
+
 def boundary_index(shapes: DataFrame) -> DataFrame:
     """Per county boundary: integer code, ring count, point count and bounding box.
     Fails on an unsupported coordinate system."""

@@ -95,3 +95,20 @@ SELECT GEOID, CAST(GEOID AS BIGINT) AS fips_code, CAST(len(rings) AS INTEGER) AS
        crs
 FROM county_shapes
 """
+
+# Measures every lost facility against every edge, with the nearest point found by projection.
+FACILITY_NEAREST_COUNTIES_SQL = "WITH " + LOCATED_FACILITIES_CTE + """,
+scaled AS (
+  SELECT l.facility_id, CAST(e.GEOID AS BIGINT) AS code, (x1 - longitude) * cos(radians(latitude)) AS ax, y1 - latitude AS ay,
+         (x2 - x1) * cos(radians(latitude)) AS dx, y2 - y1 AS dy
+  FROM located l CROSS JOIN edges e
+  WHERE l.fips_code IS NULL AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND (x1 <> x2 OR y1 <> y2)
+),
+placed AS (SELECT *, greatest(0, least(1, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) AS t FROM scaled),
+nearest AS (
+  SELECT facility_id, MIN({'km': round(111.195 * sqrt((ax + t * dx) ** 2 + (ay + t * dy) ** 2), 9), 'code': code}) AS best
+  FROM placed GROUP BY facility_id
+)
+SELECT facility_id, Data_center, longitude, latitude, best.code AS nearest_fips_code, best.km AS distance_km
+FROM located LEFT JOIN nearest USING (facility_id) WHERE fips_code IS NULL
+"""

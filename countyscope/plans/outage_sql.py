@@ -147,8 +147,8 @@ SELECT state, t AS peak_time, CAST(total AS BIGINT) AS peak_customers, CAST(coun
 FROM totals QUALIFY row_number() OVER (PARTITION BY state ORDER BY total DESC, t) = 1
 """
 
-# Adds up the stretches between neighbouring event limits of a pair, instead of cutting events by day.
-NEIGHBOR_OUTAGE_OVERLAP_SQL = "WITH " + OUTAGE_EVENTS_CTE + """,
+# Each pair of codes of neighbouring counties once.
+NEIGHBOR_PAIRS_CTE = """,
 codes AS (
   SELECT county_name, CAST(arg_max(county_geoid, first_seen) AS BIGINT) AS code
   FROM (SELECT county_name, county_geoid, MIN(line_no) AS first_seen FROM county_adjacency GROUP BY ALL) GROUP BY county_name
@@ -158,6 +158,10 @@ pairs AS (
   FROM county_adjacency l JOIN codes a ON l.county_name = a.county_name JOIN codes b ON l.neighbor_name = b.county_name
   WHERE a.code <> b.code
 ),
+"""
+
+# Adds up the stretches between neighbouring event limits of a pair, instead of cutting events by day.
+NEIGHBOR_OUTAGE_OVERLAP_SQL = "WITH " + OUTAGE_EVENTS_CTE + NEIGHBOR_PAIRS_CTE + """
 changes AS (
   SELECT fips_a, fips_b, t, SUM(da) AS da, SUM(db) AS db FROM (
     SELECT p.*, unnest([start_time, end_time]) AS t, unnest([1, -1]) AS da, 0 AS db FROM pairs p JOIN events ON fips_code = fips_a
@@ -183,3 +187,24 @@ FROM summed WHERE hours_a > 0 AND hours_b > 0
 COMPACTED_EVENTS_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
 SELECT fips_code, county, state, start_time, end_time, duration_hrs, magnitude, sample_count FROM events
 """
+
+OUTAGE_SPREAD_SQL = "WITH " + OUTAGE_EVENTS_CTE + NEIGHBOR_PAIRS_CTE + """
+starts AS (SELECT fips_code AS other, start_time AS began, MAX(end_time) AS ended FROM events GROUP BY ALL),
+nearby AS (
+  SELECT fips, began, MIN(other) AS other FROM starts JOIN (
+    SELECT fips_a AS fips, fips_b AS other FROM pairs UNION ALL SELECT fips_b, fips_a FROM pairs) USING (other) GROUP BY ALL
+)
+SELECT e.fips_code, e.county, e.state, e.start_time, n.other AS prior_fips_code, n.began AS prior_start_time,
+       date_diff('microsecond', n.began, e.start_time) / 3.6e9 AS lag_hrs, s.ended > e.start_time AS still_out
+FROM events e ASOF LEFT JOIN nearby n ON e.fips_code = n.fips AND e.start_time > n.began
+LEFT JOIN starts s ON s.other = n.other AND s.began = n.began
+"""
+
+ONGOING_OUTAGES_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
+SELECT e.fips_code, e.county, e.state, e.start_time, e.end_time - INTERVAL 15 MINUTE AS last_sample_time,
+       e.duration_hrs AS hours_so_far, MAX(k."sum") AS customers_out, e.magnitude
+FROM events e JOIN kept k ON e.fips_code = k.fips_code AND e.county = k.county AND e.state = k.state
+  AND k.run_start_time = e.end_time - INTERVAL 15 MINUTE
+WHERE e.end_time + INTERVAL 120 MINUTE >= (SELECT MAX(run_start_time) FROM kept)
+GROUP BY ALL
+"""

@@ -219,16 +219,21 @@ def _covered_time(events: DataFrame) -> DataFrame:
     return pieces.withColumn("from", F.greatest("from", F.max("to").over(earlier))).where(F.col("from") < F.col("to"))
 
 
-def neighbor_overlap(samples: DataFrame, adjacency: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Per pair of neighbouring counties that both had outages: hours out, each and both at once."""
+def neighbor_pairs(adjacency: DataFrame) -> DataFrame:
+    """``fips_a, fips_b``: each pair of codes of neighbouring counties once, the smaller first."""
     code = name_lookup(adjacency).select("county_name", normalize_key("county_geoid", "county code").alias("code"))
     lines = adjacency.select("county_name", "neighbor_name").distinct()
-    pairs = (
+    return (
         lines.join(code.withColumnRenamed("code", "_a"), "county_name")
         .join(code.select(F.col("county_name").alias("neighbor_name"), F.col("code").alias("_b")), "neighbor_name")
         .where(F.col("_a") != F.col("_b"))
         .select(F.least("_a", "_b").alias("fips_a"), F.greatest("_a", "_b").alias("fips_b")).distinct()
     )
+
+
+def neighbor_overlap(samples: DataFrame, adjacency: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """Per pair of neighbouring counties that both had outages: hours out, each and both at once."""
+    pairs = neighbor_pairs(adjacency)
     covered = _covered_time(outage_events(samples, threshold))
     hours = covered.groupBy("fips_code").agg(F.sum(hours_between("from", "to")).alias("hours"))
     a = covered.select(F.col("fips_code").alias("fips_a"), "day", F.col("from").alias("_from_a"), F.col("to").alias("_to_a"))

@@ -7,11 +7,13 @@ resolves each label to one code; a temperature row is keyed by its label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import county_key, normalize_key, state_code
 
+MOST_EDITS = 2
+COMPARED_LETTERS = 10
 TEMPERATURE_COLUMNS = ["id", "name", "state", "value", "anomaly_1901_2000", "rank", "mean_1901_2000"]
 
 
@@ -48,3 +50,36 @@ def unmatched_temperatures(temperatures: DataFrame, adjacency: DataFrame) -> Dat
     unmatched = _with_label(temperatures).join(lookup, on="_label", how="left_anti")
     reason = F.when(state_code("state").isNull(), "state_not_mapped").otherwise("name_not_found")
     return unmatched.select(*TEMPERATURE_COLUMNS, reason.alias("reason"))
+
+
+def _shortened(text: F.Column) -> F.Column:
+    """The first letters of a text with none, one or two of them left out.
+
+    Texts that two edits or fewer turn into each other have such a form in common, and the number
+    of forms does not grow with the text.
+    """
+    head = F.left(text, F.lit(COMPARED_LETTERS))
+
+    def without(i: F.Column, j: F.Column) -> F.Column:
+        return F.concat(F.substring(head, 1, i - 1), F.substring(head, i + 1, j - i - 1), F.substring(head, j + 1, F.lit(COMPARED_LETTERS)))
+
+    places = F.sequence(F.lit(0), F.length(head))
+    return F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(F.sequence(i, F.length(head)), lambda j: without(i, j)))))
+
+
+def name_suggestions(temperatures: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """For each name that matches no county of its state, the known names at the smallest edit
+    distance, if two edits or fewer are enough; else one row without a suggestion."""
+    unmatched = unmatched_temperatures(temperatures, adjacency).where(F.col("reason") == "name_not_found")
+    names = unmatched.select("name", "state").distinct().withColumn("_name", F.lower(F.trim("name")))
+    labels = name_lookup(adjacency).where(F.col("county_name").rlike("(?s), ..$")).select(
+        F.col("county_name").alias("suggestion"), "county_geoid", F.right("county_name", F.lit(2)).alias("_code"),
+        F.lower(F.trim(F.expr("left(county_name, length(county_name) - 4)"))).alias("_label"))
+    keyed = names.withColumn("_code", state_code("state")).withColumn("_form", F.explode(_shortened(F.col("_name"))))
+    close = keyed.join(labels.withColumn("_form", F.explode(_shortened(F.col("_label")))), ["_code", "_form"]) \
+        .withColumn("distance", F.levenshtein("_name", "_label", MOST_EDITS)).where(F.col("distance") >= 0)
+    found = close.groupBy("name", "state", "suggestion", "county_geoid").agg(F.min("distance").alias("distance"))
+    best = found.withColumn("_least", F.min("distance").over(Window.partitionBy("name", "state"))).where("distance = _least")
+    best = best.select(F.col("name").alias("_n"), F.col("state").alias("_s"), "suggestion", "county_geoid", "distance")
+    return names.join(best, F.col("name").eqNullSafe(F.col("_n")) & F.col("state").eqNullSafe(F.col("_s")), "left").select(
+        "name", "state", "suggestion", "county_geoid", "distance")

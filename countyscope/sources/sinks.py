@@ -10,6 +10,7 @@ CSV cannot hold arrays, so list columns are rendered as bracketed text first
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ def write_table(df: DataFrame, path: str) -> None:
 def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot of the table at ``path``."""
     snapshots = spark.read.parquet(path)
-    newest = snapshots.select("snapshot").distinct().agg(F.max("snapshot")).first()[0]
+    # From the names of the files, since a snapshot may have no rows.
+    newest = max((int(n) for f in snapshots.inputFiles() for n in re.findall(r"/snapshot=(\d+)/", f)), default=None)
     return snapshots.where(F.col("snapshot") == newest).drop("snapshot")
 
 

@@ -9,11 +9,12 @@ Layout under ``output_dir`` (every table partitioned by ``bucket``, a hash of th
 county group, and ``batch``, the micro-batch id):
 
 - ``points``: the kept samples of each micro-batch, pre-aggregated to one row per
-  (group, time) with total count and copies;
+  (group, time) with total count, copies and largest single count;
 - ``events``: events written by each micro-batch (new or recomputed ones);
 - ``retired``: events of earlier micro-batches that a micro-batch replaced (named by
   group, start time and writing batch; ``last_time`` lets scans skip old history);
-- ``finished``: the micro-batches whose tables are complete.
+- ``finished``: the micro-batches whose tables are complete;
+- ``ongoing``, on request: after each micro-batch the outages still going on, as a stored table.
 
 Every so many micro-batches, and when ``fold_batches`` is called, the stored batches are
 folded into one: its points and current events start a new folder with the same tables, and
@@ -45,12 +46,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from countyscope.functions.columns import add_minutes
-from countyscope.operators.sessions import distinct_points, sessionize_points
+from countyscope.operators.sessions import sessionize_points
 from countyscope.plans.outages import GROUP_KEYS, MAX_GAP_MINUTES, STEP_MINUTES, TIME, VALUE, kept_samples
-from countyscope.sources.sinks import append_rows
+from countyscope.sources.sinks import append_rows, write_table
 from countyscope.sources.tables import stream_table
 
 EVENT_COLUMNS = [*GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count"]
+_GROUP_SCHEMA = "fips_code long, county string, state string, start_time timestamp_ntz, "
+EVENT_SCHEMA = _GROUP_SCHEMA + "end_time timestamp_ntz, duration_hrs double, magnitude long, sample_count long, last_time timestamp_ntz"
+ONGOING_SCHEMA = _GROUP_SCHEMA + "last_sample_time timestamp_ntz, hours_so_far double, customers_out long, magnitude long"
 DEFAULT_BUCKETS = 64
 FOLD_EVERY = 100
 
@@ -125,7 +129,7 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
     target = os.path.join(output_dir, name)
     number = F.lit(last).cast("bigint")
     merged = points.where(done).groupBy("bucket", *GROUP_KEYS, TIME).agg(
-        F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
+        F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"), F.max("_largest").alias("_largest"))
     _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"), F.trunc(TIME, "month"))
     events, retired = (_read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
     current = _current(events.where(done), retired.where(done) if retired is not None else None)
@@ -136,8 +140,9 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
 class _BatchWriter:
     """The foreachBatch function: works one micro-batch of samples into the event tables."""
 
-    def __init__(self, output_dir: str, buckets: int, fold_every: int):
+    def __init__(self, output_dir: str, buckets: int, fold_every: int, report_ongoing: bool = False):
         self.output_dir = output_dir
+        self.report_ongoing = report_ongoing
         self.folder = output_dir
         self.buckets = buckets
         self.fold_every = fold_every
@@ -155,12 +160,16 @@ class _BatchWriter:
             self.folder, _ = _newest_folder(spark, self.output_dir)
         self._add(spark, batch, batch_id)
         append_rows(spark.createDataFrame([(batch_id,)], "batch long").coalesce(1), self._path("finished"))
+        if self.report_ongoing:
+            write_table(ongoing_events(spark, self.output_dir), os.path.join(self.output_dir, "ongoing"))
 
     def _add(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         kept = kept_samples(batch)
-        new_points = distinct_points(kept, GROUP_KEYS, TIME, VALUE) \
+        new_points = kept.groupBy(*GROUP_KEYS, TIME).agg(
+            F.sum(VALUE).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"), F.max(VALUE).alias("_largest")) \
             .withColumn("bucket", _bucket(self.buckets)).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        _write_partitions(new_points, self._path("points"))
+        # A first load may hold years of samples, so buckets are spread by month as well.
+        _write_partitions(new_points, self._path("points"), F.trunc(TIME, "month"))
 
         points_all = _read_if_present(spark, self._path("points"))
         if points_all is None:
@@ -230,27 +239,54 @@ class _BatchWriter:
 
 def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, checkpoint_dir: str,
                        buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+                       available_now: bool = True, fold_every: int = FOLD_EVERY, report_ongoing: bool = False) -> StreamingQuery:
     """Start building events from the Parquet sample files arriving under ``source_path``.
 
     ``checkpoint_dir`` and ``output_dir`` must be on storage every executor reaches; a
     query restarted with the same two folders resumes where it stopped. With
     ``available_now`` the query processes what has arrived and stops; otherwise it
-    keeps running. After every ``fold_every`` micro-batches the stored ones are folded.
+    keeps running. After every ``fold_every`` micro-batches the stored ones are folded. With
+    ``report_ongoing`` each micro-batch ends by storing the outages that are going on.
     """
     samples = stream_table(spark, source_path, (lambda files: max_files_per_trigger) if max_files_per_trigger else None)
-    writer = samples.writeStream.foreachBatch(_BatchWriter(output_dir, buckets, fold_every)) \
+    writer = samples.writeStream.foreachBatch(_BatchWriter(output_dir, buckets, fold_every, report_ongoing)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The events built so far: one row per event, as the batch definition gives them."""
+def _events_so_far(spark: SparkSession, output_dir: str, since: F.Column | None = None) -> DataFrame:
+    """The events of all finished micro-batches, or those with a sample at ``since`` or later."""
     folder, through = _newest_folder(spark, output_dir)
     events = _read_if_present(spark, os.path.join(folder, "events"))
     if events is None:
-        raise FileNotFoundError(f"no events written under {output_dir}")
-    done = F.col("batch") <= _last_finished(spark, folder, through)
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    wanted = F.col("batch") <= _last_finished(spark, folder, through)
+    if since is not None:
+        wanted = wanted & (F.col("last_time") >= since)
     retired = _read_if_present(spark, os.path.join(folder, "retired"))
-    return _current(events.where(done), retired.where(done) if retired is not None else None).select(*EVENT_COLUMNS)
+    return _current(events.where(wanted), retired.where(wanted) if retired is not None else None)
+
+
+def current_events(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The events built so far: one row per event, as the batch definition gives them."""
+    return _events_so_far(spark, output_dir).select(*EVENT_COLUMNS)
+
+
+def ongoing_events(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The outages still going on: those whose last sample lies within the gap limit of the feed's
+    latest one. Only events and samples from that last stretch of time are read."""
+    folder, through = _newest_folder(spark, output_dir)
+    points = _read_if_present(spark, os.path.join(folder, "points"))
+    latest = None
+    if points is not None:
+        points = points.where(F.col("batch") <= _last_finished(spark, folder, through))
+        latest = points.agg(F.max(TIME)).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], ONGOING_SCHEMA)
+    since = _ntz(latest, -MAX_GAP_MINUTES)
+    largest = points.where(F.col(TIME) >= since).groupBy(*GROUP_KEYS, F.col(TIME).alias("last_time")).agg(
+        F.max("_largest").cast("bigint").alias("customers_out"))
+    return _events_so_far(spark, output_dir, since).join(largest, [*GROUP_KEYS, "last_time"]).select(
+        *GROUP_KEYS, "start_time", F.col("last_time").alias("last_sample_time"), F.col("duration_hrs").alias("hours_so_far"),
+        "customers_out", "magnitude")

@@ -6,11 +6,15 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 
-from countyscope.plans import outages
-from countyscope.streaming.events import EVENT_COLUMNS, _BatchWriter, current_events, fold_batches, start_event_stream
-from support import assert_same_rows
+from countyscope import jobs
+from countyscope.plans import outage_sql, outages
+from countyscope.sources.sinks import read_stored_table
+from countyscope.streaming.events import (EVENT_COLUMNS, _BatchWriter, current_events, fold_batches, ongoing_events,
+                                          start_event_stream)
+from support import assert_same_rows, duckdb_result
 
 
 def _write_parts(folder, table, parts):
@@ -99,3 +103,40 @@ def test_folds_restarts_and_repeated_batches_change_no_event(spark, odd, tmp_pat
     # A stop between a batch's end and its entry in the checkpoint delivers the batch again.
     _BatchWriter(out, 8, 2)(spark.read.parquet(f"{source}/part-004.parquet"), 4)
     assert_same_rows(current_events(spark, out), expected)
+
+
+def test_outages_still_going_on(spark, small_tables, odd, tmp_path):
+    for data_dir in (small_tables, odd):
+        assert_same_rows(jobs.ongoing_outages(spark, data_dir), duckdb_result(data_dir, outage_sql.ONGOING_OUTAGES_SQL))
+    # Shuffled files and a restart give the same list.
+    table = pq.read_table(os.path.join(odd, "outage_samples.parquet"))
+    parts = list(enumerate(np.array_split(np.random.default_rng(1).permutation(table.num_rows), 4)))
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    for some in (parts[:2], parts[2:]):
+        _write_parts(source, table, some)
+        _drain(spark, source, out, checkpoint, report_ongoing=True)
+    assert_same_rows(read_stored_table(spark, f"{out}/ongoing"), duckdb_result(odd, outage_sql.ONGOING_OUTAGES_SQL))
+
+
+def test_an_outage_is_reported_at_once_and_closed_later(spark, tmp_path):
+    """Made-up samples: one county's outage is overtaken by another's more than 135 minutes later."""
+    at = [dt.datetime(2023, 5, 1, 8, 0), dt.datetime(2023, 5, 1, 10, 15), dt.datetime(2023, 5, 1, 10, 30)]
+    table = pa.table({"fips_code": [1, 2, 2], "county": ["A", "B", "B"], "state": ["S"] * 3, "sum": [20, 30, 40],
+                      "run_start_time": pa.array(at, pa.timestamp("us"))})
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    going_on = []
+    for i in range(3):
+        _write_parts(source, table, [(i, [i])])
+        _drain(spark, source, out, checkpoint)
+        going_on.append({(r.fips_code, r.customers_out, r.hours_so_far) for r in ongoing_events(spark, out).collect()})
+    assert going_on == [{(1, 20, 0.25)}, {(1, 20, 0.25), (2, 30, 0.25)}, {(2, 40, 0.5)}]
+
+
+def test_stream_without_kept_samples_is_empty(spark, odd, tmp_path):
+    table = pq.read_table(os.path.join(odd, "outage_samples.parquet"))
+    low = table.filter(pa.compute.less(table["sum"], 10))
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    _write_parts(source, low, [(0, range(low.num_rows))])
+    _drain(spark, source, out, checkpoint, report_ongoing=True)
+    fold_batches(spark, out)
+    assert current_events(spark, out).collect() == ongoing_events(spark, out).collect() == []
