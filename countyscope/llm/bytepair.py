@@ -39,10 +39,10 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES, LEAF_CHARS = 32, 1 << 16
 
 # Words that a worker keeps, and the longest one among them.
-KEPT_WORDS, KEPT_WORD_BYTES = 1_000_000, 256
+KEPT_WORDS, KEPT_WORD_BYTES = 400_000, 256
 
-# Tokens decoded at once.
-_DECODED_TOKENS = 1 << 20
+# Text encoded and tokens decoded at once; encoding holds a string for each word.
+_ENCODED_BYTES, _DECODED_TOKENS = 2 << 20, 1 << 17
 
 
 def split_pattern() -> re.Pattern:
@@ -230,7 +230,7 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     path = _ranks_path(tokenizer_dir)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, slice_bytes=_ENCODED_BYTES):
             ids, offsets = _table(path).encode([text.decode("utf-8", "replace") for text in texts])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], names=["doc_id", "ids"])
