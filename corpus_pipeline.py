@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countyscope.llm import mixing, packing, quality, secret_scan, simhash
 from countyscope.llm.queries import learning_labels
-from countyscope.session import shared_work_dir
+from countyscope.session import shared_work_dir, work_folder
 from countyscope.sources.tables import read_table
 
 
@@ -27,7 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced by a mark."""
+    """All documents, with secrets in their texts replaced by a mark. Texts that an earlier run scanned
+    are not scanned again if the session names a folder for the ledger (``secret_scan.LEDGER_SETTING``)."""
     return secret_scan.redact_documents(docs)
 
 
@@ -50,12 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is a table in the shared work folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    folder = os.path.join(shared_work_dir(spark), f"corpus-{uuid.uuid4().hex}")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
+def _applied(spark: SparkSession, docs: DataFrame, sf_dir: str, stages: list) -> DataFrame:
+    (_, stage), *rest = stages
+    if not rest:
+        path = f"{shared_work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        return spark.read.parquet(path)
+    # Early tables hold texts with their secrets, so none outlives the run.
+    with work_folder(spark, "corpus-stage") as path:
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+        return _applied(spark, spark.read.parquet(path), sf_dir, rest)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each stage's result is a table in the shared work folder; only the last one stays."""
+    return _applied(spark, read_table(spark, sf_dir, "documents"), sf_dir, STAGES)

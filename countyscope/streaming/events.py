@@ -42,14 +42,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from countyscope.functions.columns import add_minutes
 from countyscope.operators.sessions import sessionize_points
 from countyscope.plans.outages import GROUP_KEYS, MAX_GAP_MINUTES, STEP_MINUTES, TIME, VALUE, kept_samples
 from countyscope.sources.sinks import append_rows, write_table
-from countyscope.sources.tables import stream_table
+from countyscope.sources.tables import read_if_present, stream_table
 
 EVENT_COLUMNS = [*GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count"]
 _GROUP_SCHEMA = "fips_code long, county string, state string, start_time timestamp_ntz, "
@@ -70,17 +69,6 @@ def _write_partitions(df: DataFrame, path: str, *spread) -> None:
      .partitionBy("bucket", "batch").parquet(path))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before any row was written there (a
-    micro-batch that writes no rows leaves a folder without data files)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _current(events: DataFrame | None, retired: DataFrame | None) -> DataFrame | None:
     """Events not replaced by a later micro-batch; an event is named by its group, start
     time and the micro-batch that wrote it. Kept samples have no NULL group key."""
@@ -104,7 +92,7 @@ def _ntz(value, minutes: int = 0) -> F.Column:
 
 def _newest_folder(spark: SparkSession, output_dir: str) -> tuple[str, int]:
     """The folder that holds all events, and the last micro-batch folded into it (-1: none yet)."""
-    folds = _read_if_present(spark, os.path.join(output_dir, "folds"))
+    folds = read_if_present(spark, os.path.join(output_dir, "folds"))
     if folds is None:
         return output_dir, -1
     newest = folds.orderBy(F.col("through").desc(), "folder").first()
@@ -112,7 +100,7 @@ def _newest_folder(spark: SparkSession, output_dir: str) -> tuple[str, int]:
 
 
 def _last_finished(spark: SparkSession, folder: str, through: int) -> int:
-    finished = _read_if_present(spark, os.path.join(folder, "finished"))
+    finished = read_if_present(spark, os.path.join(folder, "finished"))
     return through if finished is None else finished.agg(F.max("batch")).first()[0]
 
 
@@ -121,7 +109,7 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
     ``output_dir``; a running stream folds by itself."""
     folder, through = _newest_folder(spark, output_dir)
     last = _last_finished(spark, folder, through)
-    points = _read_if_present(spark, os.path.join(folder, "points"))
+    points = read_if_present(spark, os.path.join(folder, "points"))
     if last == through or points is None:
         return
     done = F.col("batch") <= last
@@ -131,7 +119,7 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
     merged = points.where(done).groupBy("bucket", *GROUP_KEYS, TIME).agg(
         F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"), F.max("_largest").alias("_largest"))
     _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"), F.trunc(TIME, "month"))
-    events, retired = (_read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
+    events, retired = (read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
     current = _current(events.where(done), retired.where(done) if retired is not None else None)
     _write_partitions(current.withColumn("batch", number), os.path.join(target, "events"))
     append_rows(spark.createDataFrame([(last, name)], "through long, folder string").coalesce(1), os.path.join(output_dir, "folds"))
@@ -171,7 +159,7 @@ class _BatchWriter:
         # A first load may hold years of samples, so buckets are spread by month as well.
         _write_partitions(new_points, self._path("points"), F.trunc(TIME, "month"))
 
-        points_all = _read_if_present(spark, self._path("points"))
+        points_all = read_if_present(spark, self._path("points"))
         if points_all is None:
             return
         new_points = points_all.filter(F.col("batch") == batch_id)
@@ -189,8 +177,8 @@ class _BatchWriter:
         near = (F.col("start_time") <= _ntz(hi, MAX_GAP_MINUTES)) & \
                (F.col("last_time") >= _ntz(lo, -MAX_GAP_MINUTES))
         earlier = in_touched & (F.col("batch") < batch_id) & near
-        events_all = _read_if_present(spark, self._path("events"))
-        retired_all = _read_if_present(spark, self._path("retired"))
+        events_all = read_if_present(spark, self._path("events"))
+        retired_all = read_if_present(spark, self._path("retired"))
         state = _current(
             events_all.filter(earlier) if events_all is not None else None,
             retired_all.filter(earlier) if retired_all is not None else None,
@@ -258,13 +246,13 @@ def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, c
 def _events_so_far(spark: SparkSession, output_dir: str, since: F.Column | None = None) -> DataFrame:
     """The events of all finished micro-batches, or those with a sample at ``since`` or later."""
     folder, through = _newest_folder(spark, output_dir)
-    events = _read_if_present(spark, os.path.join(folder, "events"))
+    events = read_if_present(spark, os.path.join(folder, "events"))
     if events is None:
         return spark.createDataFrame([], EVENT_SCHEMA)
     wanted = F.col("batch") <= _last_finished(spark, folder, through)
     if since is not None:
         wanted = wanted & (F.col("last_time") >= since)
-    retired = _read_if_present(spark, os.path.join(folder, "retired"))
+    retired = read_if_present(spark, os.path.join(folder, "retired"))
     return _current(events.where(wanted), retired.where(wanted) if retired is not None else None)
 
 
@@ -277,7 +265,7 @@ def ongoing_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The outages still going on: those whose last sample lies within the gap limit of the feed's
     latest one. Only events and samples from that last stretch of time are read."""
     folder, through = _newest_folder(spark, output_dir)
-    points = _read_if_present(spark, os.path.join(folder, "points"))
+    points = read_if_present(spark, os.path.join(folder, "points"))
     latest = None
     if points is not None:
         points = points.where(F.col("batch") <= _last_finished(spark, folder, through))
