@@ -12,7 +12,6 @@ score 0. If there is nothing to learn from, every text is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.llm.ngrams import document_frequencies, in_blocks, inverse_frequencies, ngram_counts, sampled_counts, tf_idf
+from countyscope.llm.ngrams import by_parts, document_frequencies, in_blocks, inverse_frequencies, ngram_counts, sampled_counts, tf_idf
 from countyscope.llm.passages import occurrences
 from countyscope.llm.text import text_slices
 
@@ -29,12 +28,16 @@ NGRAM_SIZES = (1, 2, 3)
 WIDTH = 4096
 TRAIN_ROWS = 6000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def character_counts(texts: list[bytes]) -> np.ndarray:
-    """Hashed counts of lower-case character n-grams."""
-    chars = [t.decode("utf-8", "replace").lower() for t in texts]
+    """Hashed counts of lower-case character n-grams, each over the whole text."""
+    return by_parts(texts, _lower_case_counts)
+
+
+def _lower_case_counts(texts: list[bytes]) -> np.ndarray:
+    # The one letter whose lower case depends on what follows gets a single form.
+    chars = [t.decode("utf-8", "replace").lower().replace("ς", "σ") for t in texts]
     codes = np.frombuffer("".join(chars).encode("utf-32-le", "replace"), np.uint32)
     return ngram_counts(codes, np.fromiter(map(len, chars), np.int64, len(chars)), NGRAM_SIZES, WIDTH)
 
@@ -117,7 +120,7 @@ def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataF
             for start, counts in in_blocks(texts, character_counts) if model else ():
                 best, p = model.predict(counts)
                 for i in range(len(counts)):
-                    if _LETTER.search(texts[start + i].decode("utf-8", "replace")):
+                    if any(map(str.isalpha, texts[start + i].decode("utf-8", "replace"))):
                         names[start + i], scores[start + i] = model.languages[best[i]], p[i]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              names=["doc_id", "lang_pred", "score"])

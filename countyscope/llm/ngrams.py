@@ -45,29 +45,50 @@ def ngram_counts(codes: np.ndarray, lengths: np.ndarray, sizes: tuple[int, ...],
 
 
 def in_blocks(texts: list[bytes], count: Counter) -> Iterator[tuple[int, np.ndarray]]:
-    """Counts of a bounded number of texts at a time, with the index of the first one.
-
-    A text longer than a block is counted in parts, cut at a white-space byte where there is one.
-    """
+    """Counts of a bounded number of texts at a time, with the index of the first one."""
     start = 0
     while start < len(texts):
         end, size = start, 0
         while end < len(texts) and end - start < _DOCS and (end == start or size + len(texts[end]) <= _CHARS):
             size += len(texts[end])
             end += 1
-        if size > _CHARS:
-            text, at, total = texts[start], 0, 0
-            while at < len(text):
-                cut = text.rfind(b" ", at + 1, at + _CHARS) if at + _CHARS < len(text) else len(text)
-                cut = cut if cut > at else at + _CHARS
-                total = total + count([text[at:cut]])
-                at = cut
-            yield start, total
-        else:
-            yield start, count(texts[start:end])
+        yield start, count(texts[start:end])
+        start = end
+
+
+def parts_of(text: bytes, size: int) -> Iterator[tuple[int, int]]:
+    """Start and end of parts of about ``size`` bytes that cut no character, at white space where there is some."""
+    start = 0
+    while start < len(text):
+        end = min(start + size, len(text))
+        if end < len(text):
+            space = max(text.rfind(blank, start + size // 2, end) for blank in (b" ", b"\n"))
+            end = space if space > 0 else end
+            while text[end] & 0xC0 == 0x80:
+                end -= 1
+        yield start, end
         start = end
 
 
+def by_parts(texts: list[bytes], count: Counter, overlap: int = 2, size: int = _CHARS) -> np.ndarray:
+    """``count(texts)`` for n-grams of up to ``overlap`` + 1 characters, with bounded memory for a long text.
+
+    Each part of a long text takes the last characters of the part before along; what is counted
+    twice that way is taken off again, so the counts equal those of the whole text.
+    """
+    if len(texts) != 1 or len(texts[0]) <= size:
+        return count(texts)
+    text, total = texts[0], 0
+    for start, end in parts_of(text, size):
+        back = start
+        for _ in range(min(overlap, start)):
+            back -= 1
+            while back and text[back] & 0xC0 == 0x80:
+                back -= 1
+        total = total + count([text[back:end]]) - count([text[back:start]])
+    return total
+
+
 def document_frequencies(documents: DataFrame, count: Counter, width: int) -> tuple[np.ndarray, int]:
     """In how many rows of ``documents`` each feature occurs, and the number of rows.
 
@@ -92,13 +113,17 @@ def sampled_counts(documents: DataFrame, label: Column, count: Counter, rows: in
     """Feature counts and labels of about ``rows`` documents, drawn by a hash of their doc_id.
 
     Labels too rare to get about ``LABEL_ROWS`` of these rows are drawn more often, up to that
-    number, so every label is in the sample however large the table is. The driver receives counts, never texts, so its memory does not depend on their length.
+    number or, with very many labels, an equal share of three times ``rows``. So every label is in the
+    sample however large the table is. The driver receives counts, never texts, so its memory does
+    not depend on their length.
     """
     name = label.cast("string")
     found = dict(documents.groupBy(name.alias("label")).count().collect())
     share = rows / max(1, sum(found.values()))
+    # Many labels share what rare ones get, so that they add about three times ``rows`` at most.
+    least = max(1, min(LABEL_ROWS, 3 * rows // max(1, len(found))))
     # A label with few more rows than wanted is taken whole, so that chance leaves none out.
-    odds = {value: 1.0 if n <= 2 * LABEL_ROWS else min(1.0, max(share, LABEL_ROWS / n)) for value, n in found.items()}
+    odds = {value: 1.0 if n <= 2 * least else min(1.0, max(share, least / n)) for value, n in found.items()}
     bound = F.lit(int((1 << 30) * min(1.0, share)))
     rare = [F.lit(x) for value, p in odds.items() if value is not None and p > share for x in (value, int((1 << 30) * p))]
     if rare:

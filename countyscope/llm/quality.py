@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.llm.ngrams import document_frequencies, in_blocks, inverse_frequencies, ngram_counts, sampled_counts, tf_idf
+from countyscope.llm.ngrams import (by_parts, document_frequencies, in_blocks, inverse_frequencies, ngram_counts, parts_of,
+                                    sampled_counts, tf_idf)
 from countyscope.llm.text import text_slices
 
 LABELLED_ROWS = 4000
@@ -30,6 +31,7 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 CHAR_WIDTH, CLASS_WIDTH, MARKS = 1024, 512, 12
 WIDTH = CHAR_WIDTH + CLASS_WIDTH + MARKS
+PART_BYTES = 2 << 20
 
 # Character classes: letters by case, digits, blanks and line ends; other ASCII characters stand for themselves.
 _CLASSES = np.arange(256, dtype=np.uint32)
@@ -38,19 +40,35 @@ _CLASSES[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = ord("A")
 _CLASSES[[*b"0123456789"]] = ord("0")
 
 
-def quality_counts(texts: list[bytes]) -> np.ndarray:
-    """Counts of the three kinds of features, one row per text."""
+def _character_counts(texts: list[bytes]) -> np.ndarray:
     raw = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    chars = ngram_counts(raw.astype(np.uint32), lengths, (3,), CHAR_WIDTH)
-    classes = ngram_counts(_CLASSES[raw], lengths, (1, 2, 3), CLASS_WIDTH)
-    marks = np.zeros((len(texts), MARKS), np.int64)
-    for i, text in enumerate(texts):
-        words = text.split()
+    return np.hstack([ngram_counts(raw.astype(np.uint32), lengths, (3,), CHAR_WIDTH),
+                      ngram_counts(_CLASSES[raw], lengths, (1, 2, 3), CLASS_WIDTH)])
+
+
+def _repetition_marks(text: bytes, size: int = PART_BYTES) -> np.ndarray:
+    """The number of words at the place that their share of distinct ones has, and words that follow themselves."""
+    distinct, count, twice, last = set(), 0, 0, None
+    for start, end in parts_of(text, size):
+        if start and not text[start:start + 1].isspace():
+            # A part that starts within a word: take the text as a whole.
+            return _repetition_marks(text, len(text))
+        words = text[start:end].split()
         if words:
-            marks[i, min(10, 10 * len(set(words)) // len(words))] = len(words)
-            marks[i, 11] = sum(a == b for a, b in zip(words, words[1:]))
-    return np.hstack([chars, classes, marks])
+            twice += (words[0] == last) + sum(a == b for a, b in zip(words, words[1:]))
+            distinct.update(words)
+            count, last = count + len(words), words[-1]
+    marks = np.zeros(MARKS, np.int64)
+    if count:
+        marks[min(10, 10 * len(distinct) // count)] = count
+        marks[11] = twice
+    return marks
+
+
+def quality_counts(texts: list[bytes]) -> np.ndarray:
+    """Counts of the three kinds of features, one row per text, each over the whole text."""
+    return np.hstack([by_parts(texts, _character_counts), np.stack([_repetition_marks(text) for text in texts])])
 
 
 def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

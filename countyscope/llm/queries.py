@@ -29,8 +29,7 @@ def learning_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts by kind, all spans, and a digest of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ledger = materialize(secret_scan.scan_unseen(documents))
-    found = secret_scan.findings(documents, ledger)
+    found = secret_scan.findings(documents, secret_scan.covering_ledger(documents))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.RULES],
                         F.sha2(_spans_text(F.col("spans")).cast("binary"), 256).alias("base_sha256"),

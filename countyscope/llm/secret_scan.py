@@ -5,6 +5,10 @@ holds, for each text and rule version already scanned, the spans found. A scan r
 only the (text, rule version) pairs that the ledger lacks, and findings are joined back
 to every document that carries the text. All of it is DataFrame functions.
 
+The session setting ``LEDGER_SETTING`` names a folder that keeps the ledger between runs; a
+ledger holds digests and offsets, no texts. Without it each run scans all texts. What an
+outdated version of a rule found stays in the ledger but is no finding any more.
+
 NULL texts count as empty. Repeated texts are scanned once and reported for each
 document. Offsets are code points from 0, the end exclusive.
 """
@@ -18,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyscope.session import materialize
+from countyscope.sources.sinks import append_rows
+from countyscope.sources.tables import read_if_present
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{16,}", 0, 16),
 )
 
-LEDGER_SCHEMA = "blob_id string, scanned array<string>, spans array<struct<start:long,rank:int,kind:string,end:long>>"
+LEDGER_SETTING = "spark.countyscope.secretLedger"
+SPAN_TYPE = "array<struct<start:long,rank:int,kind:string,end:long>>"
 
 
 def blob_id(text: Column) -> Column:
@@ -88,22 +95,42 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: tu
     upto = Window.partitionBy("blob_id", "kind").orderBy("pos")
     valued = _by_rule(rules, F.col("kind"), lambda rule: F.length(
         F.regexp_extract("found", rule.pattern, rule.value_group)) >= rule.min_chars)
-    rank = _by_rule(rules, F.col("kind"), lambda rule: F.lit(rules.index(rule)))
+    label = _by_rule(rules, F.col("kind"), lambda rule: F.lit(rule.label))
     placed = pieces.withColumn("end", F.sum(F.col("gap_chars") + chars).over(upto))
-    span = F.struct((F.col("end") - chars).alias("start"), rank.cast("int").alias("rank"), "kind", "end")
+    span = F.struct((F.col("end") - chars).alias("start"), "end", label.alias("rule"))
     return (placed.groupBy("blob_id")
             .agg(F.first("scanned").alias("scanned"),
                  F.array_sort(F.collect_list(F.when(valued, span))).alias("spans")))
 
 
-def findings(documents: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``documents`` with a ``spans`` column: the ledger's spans of the text, empty if none."""
-    found = (ledger.where(F.size("spans") > 0).groupBy("blob_id")
-             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
-    key = "_blob_id"
-    return (documents.withColumn(key, blob_id(F.col("text")))
-            .join(found.withColumnRenamed("blob_id", key), key, "left").drop(key)
-            .withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,rank:int,kind:string,end:long>>"))))
+def covering_ledger(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """A ledger that holds every text of ``documents``: the one that the session keeps, with what it
+    lacked scanned and added, or one for this call only."""
+    spark = documents.sparkSession
+    path = spark.conf.get(LEDGER_SETTING, None)
+    if not path:
+        return materialize(scan_unseen(documents, rules=rules))
+    append_rows(scan_unseen(documents, read_if_present(spark, path), rules), path)
+    return spark.read.parquet(path)
+
+
+def _current_spans(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``_blob_id, spans`` of each text in which the rules, in their present versions, found something."""
+    def ranked(span: Column) -> Column:
+        rank = reduce(lambda rest, i: F.when(span["rule"] == rules[i].label, i).otherwise(rest), range(len(rules)), F.lit(None))
+        return F.struct(span["start"].alias("start"), rank.cast("int").alias("rank"), F.split_part(span["rule"], F.lit("@"), F.lit(1)).alias("kind"),
+                        span["end"].alias("end"))
+
+    valid = F.filter("spans", lambda span: span["rule"].isin([rule.label for rule in rules]))
+    found = ledger.select("blob_id", F.transform(valid, ranked).alias("spans")).where(F.size("spans") > 0)
+    return found.groupBy(F.col("blob_id").alias("_blob_id")).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+
+
+def findings(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``documents`` with a ``spans`` column: the ledger's spans of the text, empty if none. It takes the
+    place of a column of that name."""
+    return (documents.drop("spans").join(_current_spans(ledger, rules), blob_id(F.col("text")) == F.col("_blob_id"), "left").drop("_blob_id")
+            .withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_TYPE))))
 
 
 def _masked(rule: Rule, mark: str):
@@ -121,16 +148,17 @@ def redact(text: Column, rules: tuple[Rule, ...] = RULES, mark: str = "[REDACTED
     return text
 
 
-def redact_documents(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def redact_documents(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with the secrets in ``text`` replaced, and ``n_chars`` brought up to date if there.
 
-    Only texts that the ledger or this scan found secrets in are rewritten.
+    Only texts in which the ledger has secrets are rewritten.
     """
-    new = materialize(scan_unseen(documents, ledger))
-    known = new if ledger is None else ledger.unionByName(new)
-    marked = known.where(F.size("spans") > 0).select(F.col("blob_id").alias("_blob_id")).distinct()
-    clean = (documents.join(marked.withColumn("_secret", F.lit(True)), blob_id(F.col("text")) == F.col("_blob_id"), "left")
-             .withColumn("text", F.when(F.col("_secret"), redact(F.col("text"))).otherwise(F.col("text"))))
+    marked = _current_spans(covering_ledger(documents, rules), rules).select("_blob_id")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"), F.col("text").alias("_text"))
+    found = F.col("_blob_id").isNotNull()
+    clean = rows.join(marked, blob_id(F.col("_text")) == F.col("_blob_id"), "left").select(
+        "_row", F.when(found, redact(F.col("_text"), rules)).alias("_clean"))
+    row = F.col("_row").withField("text", F.coalesce("_clean", "_row.text"))
     if "n_chars" in documents.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_secret"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return clean.select(documents.columns)
+        row = row.withField("n_chars", F.coalesce(F.length("_clean").cast("long"), "_row.n_chars"))
+    return clean.select(row.alias("_row")).select("_row.*")

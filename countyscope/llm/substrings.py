@@ -1,9 +1,10 @@
-"""Remove substrings that an earlier document already holds, exact to the byte.
+"""Remove substrings that an earlier document already holds.
 
 A byte goes if a string of ``LENGTH`` bytes around it also occurs in a document with a
-smaller doc_id. Equal strings are found as in distributed prefix doubling: Spark sorts
-positions by a short rank, positions whose rank is unique drop out, and the rest are ranked
-anew by longer ones until the length is reached.
+smaller doc_id. Strings are compared by 64-bit hashes of growing length: those whose short
+string is unique drop out, and only the rest are compared by longer ones. Positions are never
+sorted across the corpus. With n strings a false match is expected about n²/2⁶⁴ times, so from some
+billions of strings on a few bytes may go that nobody repeats.
 
 Documents are grouped by ranges of doc_id, so "earlier" between groups is a comparison of group
 numbers. Each group asks three questions in turn, each with one hash per distinct item, and

@@ -84,3 +84,29 @@ def test_sample_holds_rare_labels(spark):
     documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 5_000 == 7, "rare").otherwise("common").alias("lang"))
     _, labels = ngrams.sampled_counts(documents, F.col("lang"), language.character_counts, 100)
     assert labels.count("rare") == 4 and 100 <= labels.count("common") <= 300
+
+
+@pytest.mark.parametrize("count", [language.character_counts, quality.quality_counts])
+def test_long_texts_count_like_short_ones(count, monkeypatch):
+    """Features of a text of 5 MB, made up for the test, are the same whole and in parts."""
+    words = ["straße", "the", "ΣΟΦΟΣ", "mot", "中文字", "a\nb", "x" * 50, "été"]
+    text = (" ".join(words[i * i % 8] + str(i % 977) for i in range(520_000)) + " " + "é" * 300_000).encode()
+    assert len(text) > 5e6
+    parts = count([text])
+    monkeypatch.setattr(ngrams.by_parts, "__defaults__", (2, len(text)))
+    monkeypatch.setattr(quality._repetition_marks, "__defaults__", (len(text),))
+    assert (parts == count([text])).all() and parts.any()
+
+
+def test_texts_without_letters_have_no_language(spark, odd_documents):
+    model = language.train_language_model(odd_documents)
+    texts = ["½", "² ①", "123 _ %", "٣", None, "", "ª", "字"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.predict_language(documents, model).collect()}
+    assert sorted(i for i in found if found[i] != "und") == [6, 7]
+
+
+def test_many_labels_share_the_sample(spark):
+    documents = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), (F.col("id") % 300).cast("string").alias("lang"))
+    _, labels = ngrams.sampled_counts(documents, F.col("lang"), language.character_counts, 600)
+    assert len(set(labels)) > 280 and len(labels) < 4 * 600
