@@ -12,9 +12,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countyscope.operators.correlation import correlation_matrix
-from countyscope.plans import boundaries, county_table, deliveries, facilities, indicators, modelling, outage_links, outage_series, outages, temperatures, text_cells
+from countyscope.plans import (boundaries, county_table, deliveries, facilities, indicators, modelling, outage_links,
+                               outage_periods, outage_series, outages, temperatures, text_cells)
 from countyscope.session import materialize, shared_work_dir
 from countyscope.sources.sinks import append_rows, read_stored_table, write_csv, write_matrix_csv, write_table
 from countyscope.sources.tables import read_table, table_path
@@ -132,6 +134,23 @@ def stored_outage_events(spark: SparkSession, path: str) -> DataFrame:
     return outage_series.events_of_ordered(read_stored_table(spark, path))
 
 
+def outage_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage totals by state, county and month, with the sums of each level."""
+    return outage_periods.totals_by_level(_samples(spark, data_dir))
+
+
+def quarterly_counties_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many counties of each state had outages in each quarter, from daily sketches."""
+    quarter = F.trunc("day", "quarter").alias("quarter")
+    return outage_periods.counties_hit(outage_periods.daily_counties(_samples(spark, data_dir)), F.col("state"), quarter)
+
+
+def store_daily_counties(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store the daily sketches behind ``quarterly_counties_hit``; ``outage_periods.counties_hit`` merges
+    those of any period."""
+    write_table(outage_periods.daily_counties(_samples(spark, data_dir)), path)
+
+
 def outage_rollup_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county roll-up with list cells as bracketed text, as ``export_outage_rollup`` writes it."""
     return text_cells.rollup_text(county_outage_rollup(spark, data_dir))

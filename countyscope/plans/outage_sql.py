@@ -208,3 +208,11 @@ FROM events e JOIN kept k ON e.fips_code = k.fips_code AND e.county = k.county A
 WHERE e.end_time + INTERVAL 120 MINUTE >= (SELECT MAX(run_start_time) FROM kept)
 GROUP BY ALL
 """
+
+OUTAGE_TOTALS_BY_LEVEL_SQL = "WITH " + OUTAGE_EVENTS_CTE + """
+SELECT state, fips_code, CAST(date_trunc('month', start_time) AS DATE) AS month, 'month' AS level,
+       COUNT(*) AS events, SUM(duration_hrs) AS total_hours, CAST(SUM(magnitude) AS BIGINT) AS total_magnitude FROM events GROUP BY ALL
+UNION ALL SELECT state, fips_code, NULL, 'county', COUNT(*), SUM(duration_hrs), CAST(SUM(magnitude) AS BIGINT) FROM events GROUP BY ALL
+UNION ALL SELECT state, NULL, NULL, 'state', COUNT(*), SUM(duration_hrs), CAST(SUM(magnitude) AS BIGINT) FROM events GROUP BY ALL
+UNION ALL SELECT NULL, NULL, NULL, 'all', COUNT(*), SUM(duration_hrs), CAST(SUM(magnitude) AS BIGINT) FROM events
+"""
