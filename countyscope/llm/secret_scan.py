@@ -129,7 +129,9 @@ def _current_spans(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def findings(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with a ``spans`` column: the ledger's spans of the text, empty if none. It takes the
     place of a column of that name."""
-    return (documents.drop("spans").join(_current_spans(ledger, rules), blob_id(F.col("text")) == F.col("_blob_id"), "left").drop("_blob_id")
+    # The digest is a column before the join, so texts that nobody asks for are not shuffled.
+    keyed = documents.drop("spans").withColumn("_text_id", blob_id(F.col("text")))
+    return (keyed.join(_current_spans(ledger, rules), F.col("_text_id") == F.col("_blob_id"), "left").drop("_text_id", "_blob_id")
             .withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_TYPE))))
 
 
@@ -154,10 +156,9 @@ def redact_documents(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> D
     Only texts in which the ledger has secrets are rewritten.
     """
     marked = _current_spans(covering_ledger(documents, rules), rules).select("_blob_id")
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"), F.col("text").alias("_text"))
-    found = F.col("_blob_id").isNotNull()
-    clean = rows.join(marked, blob_id(F.col("_text")) == F.col("_blob_id"), "left").select(
-        "_row", F.when(found, redact(F.col("_text"), rules)).alias("_clean"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"), blob_id(F.col("text")).alias("_text_id"))
+    clean = rows.join(marked, F.col("_text_id") == F.col("_blob_id"), "left").select(
+        "_row", F.when(F.col("_blob_id").isNotNull(), redact(F.col("_row.text"), rules)).alias("_clean"))
     row = F.col("_row").withField("text", F.coalesce("_clean", "_row.text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.coalesce(F.length("_clean").cast("long"), "_row.n_chars"))
