@@ -34,6 +34,7 @@ def test_given_documents(spark, data_root):
     documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     check(documents)
     check(documents, group_bytes=20_000, range_bytes=50_000)
+    check(documents, group_bytes=20_000, range_bytes=50_000, deal_bits=3)
 
 
 def test_odd_rows(odd_documents, no_documents):
@@ -55,3 +56,17 @@ def test_overlapping_and_periodic_texts(spark, partitions):
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
     check(documents)
     check(documents, group_bytes=700, range_bytes=2000)
+    check(documents, group_bytes=700, range_bytes=2000, deal_bits=2)
+
+
+def test_ranges_are_evenly_filled():
+    import random
+
+    import pyarrow as pa
+
+    from countyscope.llm.substrings import _Group
+
+    text = random.Random(3).randbytes(400_000)
+    questions = _Group(pa.table({"doc_id": [1], "text": [text]}), 4).asked(0, [], 1)
+    sizes = [len(k) for k in questions.column("keys").to_pylist()]
+    assert len(sizes) == 16 and max(sizes) < 1.2 * min(sizes)
