@@ -6,9 +6,10 @@ rule with relaxed distances keeps the edges that lead in different directions. A
 beam search in every shard, and its results are ranked by exact cosines.
 
 Equal vectors are one node that carries the smallest ids, so a vector that fills much of the
-table takes one place and loses no result. Vectors that are NULL, zero, of another length
-than most or hold a NULL or non-finite component take no part. A vec_id on several rows is
-as near as the nearest of them. Rows without a vec_id are left out.
+table takes one place and loses no result. Vectors that are NULL, zero or hold a NULL or
+non-finite component take no part. Where vectors differ in length, each is compared with those of
+its own length. A vec_id on several rows is as near as the nearest of them. Rows without a
+vec_id are left out.
 """
 
 from __future__ import annotations
@@ -70,20 +71,51 @@ def beam_search(units: np.ndarray, graph: np.ndarray, entry: np.ndarray, queries
     return np.where(near > -np.inf, np.take_along_axis(nodes, order, axis=1), -1), near
 
 
-def robust_prune(units: np.ndarray, node: int, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
-    """Up to ``degree`` candidates, nearest first, none much nearer to a kept one than to ``node``."""
-    candidates = np.unique(candidates[(candidates >= 0) & (candidates != node)])
-    distance = 1 - units[candidates] @ units[node]
-    candidates = candidates[np.argsort(distance, kind="stable")]
-    distance = np.sort(distance)
-    between = 1 - units[candidates] @ units[candidates].T
-    left, kept = np.ones(len(candidates), bool), []
-    while len(kept) < degree and left.any():
-        best = int(left.argmax())
-        kept.append(best)
-        left &= alpha * between[best] > distance
-        left[best] = False
-    return candidates[kept]
+def robust_prune(units: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+    """For each node up to ``degree`` of its candidates, nearest first, none much nearer to a kept one than to the node.
+
+    ``candidates`` has one row per node; -1 stands for none, there and in the result.
+    """
+    rows = np.arange(len(nodes))
+    candidates = np.sort(candidates, axis=1)
+    left = (np.diff(candidates, axis=1, prepend=-1) != 0) & (candidates != nodes[:, None])
+    distance = np.where(left, 1 - np.einsum("ijk,ik->ij", units[candidates], units[nodes]), np.inf)
+    order = np.argsort(distance, axis=1, kind="stable")
+    candidates, distance, left = (np.take_along_axis(x, order, axis=1) for x in (candidates, distance, left))
+    vectors = units[candidates]
+    between = alpha * (1 - vectors @ vectors.transpose(0, 2, 1))
+    kept = np.full((len(nodes), degree), -1, np.int32)
+    for place in range(degree):
+        best = left.argmax(axis=1)
+        some = left[rows, best]
+        if not some.any():
+            break
+        kept[some, place] = candidates[rows, best][some]
+        left &= between[rows, best] > distance
+        left[rows, best] = False
+    return kept
+
+
+def _link_back(units: np.ndarray, graph: np.ndarray, new: np.ndarray, alpha: float, block: int = 128) -> None:
+    """Give the neighbours of ``new`` nodes edges back to them; lists that grow too long are pruned."""
+    degree = graph.shape[1]
+    to, place = graph[new], np.repeat(new, degree)
+    to, place = to[to >= 0], place[to.ravel() >= 0]
+    order = np.argsort(to, kind="stable")
+    to, place = to[order], place[order]
+    others, first, count = np.unique(to, return_index=True, return_counts=True)
+    by_count = np.argsort(count, kind="stable")  # blocks of like width need little padding
+    for at in range(0, len(others), block):
+        part = by_count[at:at + block]
+        asked = np.arange(count[part].max())
+        incoming = np.where(asked < count[part, None], place[np.minimum(first[part, None] + asked, len(place) - 1)], -1)
+        merged = np.sort(np.hstack([graph[others[part]], incoming]), axis=1)
+        merged[:, 1:][merged[:, 1:] == merged[:, :-1]] = -1
+        merged = np.sort(merged, axis=1)[:, ::-1]
+        long = merged[:, degree] >= 0
+        graph[others[part[~long]]] = merged[~long, :degree]
+        if long.any():
+            graph[others[part[long]]] = robust_prune(units, others[part[long]], merged[long], degree, alpha)
 
 
 def build_graph(units: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM, alpha: float = ALPHA,
@@ -104,19 +136,8 @@ def build_graph(units: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM,
         fellows = units[new] @ units[new].T
         np.fill_diagonal(fellows, -np.inf)
         close = new[np.argsort(-fellows, axis=1)[:, :min(8, len(new) - 1)]]
-        back: dict[int, list[int]] = {}
-        for i, node in enumerate(new.tolist()):
-            kept = robust_prune(units, node, np.concatenate([found[i], close[i]]), degree, alpha)
-            graph[node, :len(kept)] = kept
-            for other in kept.tolist():
-                back.setdefault(other, []).append(node)
-        for other, nodes in back.items():
-            own = graph[other][graph[other] >= 0]
-            merged = np.unique(np.concatenate([own, nodes]))
-            if len(merged) > degree:
-                merged = robust_prune(units, other, merged, degree, alpha)
-            graph[other] = -1
-            graph[other, :len(merged)] = merged
+        graph[new] = robust_prune(units, new, np.hstack([found, close]), degree, alpha)
+        _link_back(units, graph, new, alpha)
         start += len(new)
     return graph, entry
 
@@ -133,7 +154,7 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, top: int = TOP, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """One row per shard: ``shard, shards, ids, vectors, graph, entry``, the arrays as bytes.
+    """One row per vector length and shard: ``length, shard, shards, ids, vectors, graph, entry, nodes``, the arrays as bytes.
 
     ``vectors`` has vec_id and embedding, usable ones only. Each node lists the smallest
     ``top + 1`` ids of its vector: enough for a query that is among them.
@@ -151,12 +172,13 @@ def build_index(vectors: DataFrame, top: int = TOP, shard_vectors: int = SHARD_V
         used = np.zeros((len(pdf), 1), np.int64)
         for i, own in enumerate(pdf["ids"]):
             ids[i, :len(own)], used[i] = own, len(own)
-        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "shards": [shards], "ids": [np.hstack([used, ids]).tobytes()],
+        return pd.DataFrame({"length": [units.shape[1]], "shard": [int(pdf["shard"].iloc[0])], "shards": [shards], "ids": [np.hstack([used, ids]).tobytes()],
                              "vectors": [units.tobytes()], "graph": [graph.tobytes()], "entry": [entry.tobytes()], "nodes": [len(pdf)]})
 
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")).repartition(shards, "shard")
-    return dealt.groupBy("shard").applyInPandas(
-        build, "shard int, shards int, ids binary, vectors binary, graph binary, entry binary, nodes int")
+    shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")
+    dealt = nodes.withColumns({"length": F.size("embedding"), "shard": shard}).repartitionById(shards, "shard")
+    return dealt.groupBy("length", "shard").applyInPandas(
+        build, "length int, shard int, shards int, ids binary, vectors binary, graph binary, entry binary, nodes int")
 
 
 def search(index: DataFrame, shards: int, queries: DataFrame, top: int = TOP, beam: int = SEARCH_BEAM,
@@ -166,7 +188,7 @@ def search(index: DataFrame, shards: int, queries: DataFrame, top: int = TOP, be
     Queries go to every shard in blocks, so a task holds one shard and one block.
     """
     blocks = max(1, -(-queries.count() // query_block))
-    asked = (queries.select(F.col("vec_id").alias("query_id"), "embedding").distinct()
+    asked = (queries.select(F.col("vec_id").alias("query_id"), "embedding", F.size("embedding").alias("length")).distinct()
              .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
     held = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -198,7 +220,7 @@ def search(index: DataFrame, shards: int, queries: DataFrame, top: int = TOP, be
             out.append(pd.DataFrame({"query_id": own[rows[found]], "vec_id": members[rows, best][found], "score": flat[rows, best][found]}))
         return pd.concat(out)
 
-    met = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInPandas(run, "query_id long, vec_id long, score double")
+    met = asked.groupBy("length", "shard", "block").cogroup(held.groupBy("length", "shard", "block")).applyInPandas(run, "query_id long, vec_id long, score double")
     nearest = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return nearest.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
@@ -207,8 +229,6 @@ def search(index: DataFrame, shards: int, queries: DataFrame, top: int = TOP, be
 def nearest_neighbours(embeddings: DataFrame, queries: Column, top: int = TOP) -> DataFrame:
     """Search all of ``embeddings`` (vec_id, embedding) for the rows where ``queries`` holds."""
     vectors = embeddings.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", "embedding")
-    common = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    vectors = vectors.where(F.size("embedding") == (common["length"] if common else 0))
     index = materialize(build_index(vectors, top))
     shards = index.select("shards").first()
     return search(index, shards["shards"] if shards else 1, vectors.where(queries), top)

@@ -80,6 +80,29 @@ def test_vector_search_with_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=3 if i % 3 else 4).tolist()) for i in range(101)]
+    expected = {}
+    for length in (3, 4):
+        expected |= exact_neighbours([r for r in rows if len(r[1]) == length], lambda i: i % 50 == 0)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in sorted(expected) for i, _ in expected[q]]
+
+
+def test_pruning_keeps_what_one_node_at_a_time_would():
+    rng = np.random.default_rng(8)
+    units = neighbours._units(rng.normal(size=(60, 5)))
+    nodes, candidates = np.arange(20), rng.integers(-1, 60, (20, 30))
+    for node, own, kept in zip(nodes, candidates, neighbours.robust_prune(units, nodes, candidates, 6, 1.2)):
+        wanted = []
+        for other in sorted({*own.tolist()} - {-1, node}, key=lambda k: 1 - units[k] @ units[node]):
+            if len(wanted) < 6 and all(1.2 * (1 - units[other] @ units[k]) > 1 - units[other] @ units[node] for k in wanted):
+                wanted.append(other)
+        assert kept[kept >= 0].tolist() == wanted
+
+
 def test_sample_holds_rare_labels(spark):
     documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 5_000 == 7, "rare").otherwise("common").alias("lang"))
     _, labels = ngrams.sampled_counts(documents, F.col("lang"), language.character_counts, 100)
