@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from countyscope import jobs
 from countyscope.operators.nearest import nearest_polygons
 from countyscope.plans import boundaries, facility_sql
+from countyscope.sources.shapefile import read_delivered_sets, read_shapefile_sets
 from countyscope.sources.sinks import read_stored_table
+from countyscope.sources.tables import read_table
 from support import assert_same_rows, duckdb_result
 
 NAD83 = b'GEOGCS["GCS_North_American_1983",DATUM["D_North_American_1983",SPHEROID["GRS_1980",6378137,298.257222101]]]'
@@ -83,6 +85,28 @@ def test_records_of_a_delivery(spark):
     assert sorted(map(str, again.drop("delivered").collect())) == sorted(map(str, merged.drop("delivered").collect()))
 
 
+def test_files_in_a_folder_read_like_delivered_ones(spark, small_tables, tmp_path):
+    sets = read_table(spark, small_tables, "boundary_files")
+    for row in sets.collect():
+        for ending in ("shp", "shx", "dbf", "prj", "cpg"):
+            (tmp_path / f"set{row['set_id']}.{ending}").write_bytes(row[ending] or b"")
+    found = read_shapefile_sets(spark, str(tmp_path), records_per_task=30)
+    attributes = {f.name: f.dataType for f in found.schema if f.name not in ("rings", "crs")}
+    delivered = read_delivered_sets(sets, attributes).select(found.columns)
+    assert len(attributes) == 8 and sets.count() > 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, delivered.collect()))
+
+
+def test_attributes_in_another_order(spark, tmp_path):
+    fields = (("ALAND", "N", 14), ("NAME", "C", 20), ("GEOID", "C", 5))
+    for name, files in (("a", _set(1, [(False, {"GEOID": "01001", "NAME": "Alt", "ALAND": 5}, [_square(0, 0)])])),
+                        ("b", _set(2, [(False, {"GEOID": "01003", "NAME": "Neu", "ALAND": 6}, [_square(2, 2)])], fields=fields))):
+        for ending, content in zip(("shp", "shx", "dbf", "prj", "cpg"), files[1:]):
+            (tmp_path / f"{name}.{ending}").write_bytes(content)
+    rows = read_shapefile_sets(spark, str(tmp_path)).orderBy("GEOID").collect()
+    assert [(r.GEOID, r.NAME, r.ALAND) for r in rows] == [("01001", "Alt", 5), ("01003", "Neu", 6)]
+
+
 def test_other_coordinate_systems_fail(spark):
     sets = _sets(spark, _set(1, [(False, {"GEOID": "1"}, [_square(0, 0)])], prj=b'PROJCS["Albers",GEOGCS["GCS_North_American_1983"]]'))
     with pytest.raises(PySparkException, match="unsupported coordinate system"):
