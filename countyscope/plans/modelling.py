@@ -10,8 +10,11 @@ reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ FILLED = "number_of_data_centers"
 ALPHA = 0.1
 TEST_FRACTION = 0.2
 SEED = 1
+ROWS_AT_ONCE = 32  # rows of a block compared at once with another block, so that their distances stay in the cache
 
 
 def complete_feature_rows(table: DataFrame):
@@ -217,25 +221,49 @@ def model_comparison(table: DataFrame, folds: int = 5) -> DataFrame:
     return rank_all(scores, [F.col("rmse").asc(), F.col("model").asc()])
 
 
-def matched_comparison(table: DataFrame, blocks: int = 64) -> DataFrame:
+def _nearest_rows(having: pd.DataFrame, lacking: pd.DataFrame) -> pd.DataFrame:
+    """For each row of one block its nearest row in a block of others, ties to the smallest code and label."""
+    lacking = lacking.sort_values([ID, "label"])
+    found = []
+    if len(having) and len(lacking):
+        x, y = np.stack(having["_x"]), np.stack(lacking["_x"]).T.copy()
+        for start in range(0, len(x), ROWS_AT_ONCE):
+            squares = np.zeros((len(x[start:start + ROWS_AT_ONCE]), y.shape[1]))
+            for own, other in zip(x[start:start + ROWS_AT_ONCE].T, y):
+                squares += (own[:, None] - other) ** 2
+            distance = np.sqrt(squares)
+            nearest = np.where(np.isnan(distance), np.inf, distance).argmin(axis=1)
+            found.append((nearest, distance[np.arange(len(nearest)), nearest]))
+    nearest, distance = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, int), np.empty(0))
+    match = lacking.iloc[nearest]
+    return pd.DataFrame({"_row": having["_row"].to_numpy()[:len(nearest)], "distance": distance,
+                         "match_fips_code": match[ID].to_numpy(), "match_outage_hours": match["label"].to_numpy()})
+
+
+def matched_comparison(table: DataFrame, block_rows: int = 8192) -> DataFrame:
     """Each row with data centers beside the most similar row without any.
 
-    The rows with data centers meet the others block by block, and only the nearest one of
-    each block leaves its task.
+    Both kinds of rows are dealt into blocks of about ``block_rows``, and every two blocks meet in
+    a task. Pairs are compared there and never become rows: only the nearest one leaves the task.
     """
     rows, features = complete_feature_rows(table)
     compared = [f for f in features if f != FILLED]
     scaled = minmax_scaled(rows, compared, unscaled=[FILLED]).select(
-        ID, "label", FILLED, F.array(*[F.col(f"`{f}`") for f in compared]).alias("_x"))
+        ID, "label", (F.col(FILLED) > 0).alias("_has"), F.array(*[F.col(f"`{f}`") for f in compared]).alias("_x"))
     # Row numbers tell repeated rows apart. They are stored, so every later read sees the same ones.
     scaled = materialize(scaled.withColumn("_row", F.monotonically_increasing_id()))
-    having = scaled.where(F.col(FILLED) > 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    lacking = scaled.where(F.col(FILLED) <= 0).select(
-        F.pmod(F.col("_row"), F.lit(blocks)).cast("int").alias("_block"), F.col(ID).alias("match_fips_code"),
-        F.col("label").alias("match_outage_hours"), F.col("_x").alias("_y"))
-    squares = F.zip_with("_x", "_y", lambda x, y: (x - y) * (x - y))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s))
-    match = F.when(F.col("_y").isNotNull(), F.struct(distance.alias("distance"), "match_fips_code", "match_outage_hours"))
-    nearest = having.join(lacking, "_block", "left").groupBy("_row", ID, F.col("label").alias("outage_hours")).agg(F.min(match).alias("_m"))
-    return nearest.select(ID, "outage_hours", "_m.match_fips_code", "_m.match_outage_hours", "_m.distance",
-                          (F.col("outage_hours") - F.col("_m.match_outage_hours")).alias("difference"))
+    sizes = dict(scaled.groupBy("_has").count().collect())
+    blocks = {has: max(1, math.ceil(sizes.get(has, 0) / block_rows)) for has in (True, False)}
+
+    def dealt(has: bool) -> DataFrame:
+        own = F.pmod(F.xxhash64("_row"), F.lit(blocks[has])).cast("int")
+        met = F.explode(F.sequence(F.lit(0), F.lit(blocks[not has] - 1)))
+        placed = scaled.where(F.col("_has") == has).withColumn("_own", own).withColumn("_met", met)
+        return placed.withColumnsRenamed({"_own": "_a", "_met": "_b"} if has else {"_own": "_b", "_met": "_a"}).groupBy("_a", "_b")
+
+    nearest = dealt(True).cogroup(dealt(False)).applyInPandas(
+        _nearest_rows, "_row long, distance double, match_fips_code long, match_outage_hours double")
+    best = nearest.groupBy("_row").agg(F.min(F.struct("distance", "match_fips_code", "match_outage_hours")).alias("_m"))
+    return scaled.where("_has").join(best, "_row", "left").select(
+        ID, F.col("label").alias("outage_hours"), "_m.match_fips_code", "_m.match_outage_hours", "_m.distance",
+        (F.col("label") - F.col("_m.match_outage_hours")).alias("difference"))

@@ -33,6 +33,12 @@ def test_each_county_meets_its_nearest(spark, numbers):
     assert np.allclose(got, sorted(expected))
 
 
+def test_blocks_of_any_size_give_the_same_matches(spark, numbers):
+    table = _table(spark, *numbers)
+    whole, cut = (sorted(map(tuple, modelling.matched_comparison(table, block_rows=n).collect())) for n in (8192, 7))
+    assert len(whole) == 20 and whole == cut
+
+
 def test_without_a_county_to_match(spark, numbers):
     x, _, hours = numbers
     rows = modelling.matched_comparison(_table(spark, x[:4], [1, 2, 3, 4], hours[:4])).collect()
