@@ -6,21 +6,16 @@ than ``max_gap_minutes`` after the group's latest earlier sample; a gap of exact
 rows count each time.
 
 Design for skew. One group (a county) may hold a large share of all rows, so no
-step partitions raw rows by the group alone, and the sample table is scanned once:
-
-1. Samples are pre-aggregated to one row per distinct ``(group, time)`` with the
-   total value and the copy count (map-side partial aggregation absorbs copies).
-2. Distinct times are partitioned by ``(group, calendar day)``. Because the gap
-   limit is shorter than a day, only times in the last ``max_gap`` of the previous
-   calendar day can bridge into a day; those times are also sent, marked as
-   carried, to the next day's partition. A ``lag`` inside each day partition then
-   gives every real time its true predecessor.
-3. Inside a day, a running count of event starts cuts the day into segments.
-   Segment 0 continues an event from an earlier day; the others open events.
-4. Segments (a handful per group-day) are numbered per group with a running sum
-   of openings, and events are the sums over their segments.
-
-Every window sees at most one group-day of distinct times, or one group's list
+step partitions raw rows by the group alone, and only one step moves them:
+
+1. Samples are dealt out by ``(group, calendar day)`` and put in order there.
+2. A running count of gaps over the limit cuts the day into segments.
+3. Segments (a handful per group-day) are put in order per group. One opens an event
+   if it lies more than the gap limit after the segment before it, which may be one of
+   an earlier day. A running sum numbers the events, and events are the sums over
+   their segments.
+
+Every window sees at most one group-day of samples, or one group's list
 of day segments. No self-join is needed to build events.
 """
 
@@ -30,51 +25,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import add_minutes, hours_between
-from countyscope.session import materialize
 
-COPIES_AT_ONCE = 1 << 16
 
+def by_day(samples: DataFrame, keys, ts: str) -> DataFrame:
+    """The samples with their ``_day``, those of one group and day in one partition."""
+    return samples.withColumn("_day", F.to_date(ts)).repartition(*keys, "_day")
 
-def distinct_points(samples: DataFrame, keys, ts: str, value: str) -> DataFrame:
-    """One row per distinct (keys, ts) with the total ``_magnitude`` and the ``_copies`` count."""
-    return samples.groupBy(*keys, ts).agg(F.sum(value).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"))
 
-
-def day_partitioned_points(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int) -> DataFrame:
-    """Distinct (keys, ts) with ``_magnitude``, ``_copies``, ``_day`` and ``_seg``
-    (segment number within the group-day); carried rows are dropped again."""
-    return segment_points(distinct_points(samples, keys, ts, value), keys, ts, max_gap_minutes)
+def _as_points(samples: DataFrame, value: str) -> DataFrame:
+    return samples.withColumn("_magnitude", F.col(value)).withColumn("_copies", F.lit(1))
 
 
 def segment_points(points: DataFrame, keys, ts: str, max_gap_minutes: int) -> DataFrame:
-    """``_day`` and ``_seg`` for points. Points with equal (keys, ts) get the same."""
-    keys = list(keys)
-    day = F.to_date(F.col(ts))
-    next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
-    late = F.col(ts) >= next_midnight - F.expr(f"INTERVAL {int(max_gap_minutes)} MINUTES")
-    own = F.struct(day.alias("d"), F.lit(False).alias("c"))
-    carried = F.struct(F.date_add(day, 1).alias("d"), F.lit(True).alias("c"))
-    rows = points.select(*keys, ts, "_magnitude", "_copies",
-                         F.explode(F.when(late, F.array(own, carried)).otherwise(F.array(own))).alias("_dc"))
-    rows = rows.select(*keys, ts, "_magnitude", "_copies", F.col("_dc.d").alias("_day"), F.col("_dc.c").alias("_carry"))
-    in_day = Window.partitionBy(*keys, "_day").orderBy(ts, "_carry")
-    prev = F.lag(ts).over(in_day)
-    rows = rows.withColumn("_prev", prev)
-    opens = F.col("_prev").isNull() | (F.col(ts) > add_minutes("_prev", max_gap_minutes))
-    rows = rows.withColumn("_open", F.when(~F.col("_carry") & opens, 1).otherwise(0))
-    rows = rows.withColumn("_seg", F.sum("_open").over(in_day))
-    return rows.filter(~F.col("_carry")).select(*keys, ts, "_magnitude", "_copies", "_day", "_seg")
-
-
-def numbered_segments(points: DataFrame, keys, ts: str) -> DataFrame:
+    """``_seg``, the segment number within the group-day, for rows with a ``_day``. Rows with equal (keys, ts) get the same."""
+    in_day = Window.partitionBy(*keys, "_day").orderBy(ts)
+    rows = points.withColumn("_prev", F.lag(ts).over(in_day))
+    cuts = F.when(F.col(ts) > add_minutes("_prev", max_gap_minutes), 1).otherwise(0)
+    return rows.withColumn("_cut", cuts).withColumn("_seg", F.sum("_cut").over(in_day)).drop("_prev", "_cut")
+
+
+def numbered_segments(points: DataFrame, keys, ts: str, max_gap_minutes: int) -> DataFrame:
     """Per (keys, _day, _seg): first and last time, totals and the group's event_no."""
     keys = list(keys)
     segments = points.groupBy(*keys, "_day", "_seg").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"),
         F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
-    by_time = Window.partitionBy(*keys).orderBy("_first").rowsBetween(Window.unboundedPreceding, 0)
-    opens = F.when(F.col("_seg") > 0, 1).otherwise(0)
-    return segments.withColumn("event_no", F.sum(opens).over(by_time).cast("bigint"))
+    by_time = Window.partitionBy(*keys).orderBy("_first")
+    joins = F.col("_first") <= add_minutes(F.lag("_last").over(by_time), max_gap_minutes)
+    return segments.withColumn("_opens", F.when(joins, 0).otherwise(1)) \
+        .withColumn("event_no", F.sum("_opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
 
 
 def events_from_segments(segments: DataFrame, keys, step_minutes: int = 15) -> DataFrame:
@@ -94,30 +73,31 @@ def events_from_segments(segments: DataFrame, keys, step_minutes: int = 15) -> D
 def sessionize(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135,
                step_minutes: int = 15) -> DataFrame:
     """Events of ``samples`` (see module doc), one row per (keys, event_no)."""
-    points = day_partitioned_points(samples, keys, ts, value, max_gap_minutes)
-    return events_from_segments(numbered_segments(points, keys, ts), keys, step_minutes)
+    return _events(_as_points(by_day(samples, keys, ts), value), keys, ts, max_gap_minutes, step_minutes)
 
 
 def sessionize_points(points: DataFrame, keys, ts: str, max_gap_minutes: int = 135,
                       step_minutes: int = 15) -> DataFrame:
     """Events of points that are already distinct per (keys, ts), with ``_magnitude`` and
     ``_copies``; the same rows ``sessionize`` gives for the samples behind them."""
+    return _events(points.withColumn("_day", F.to_date(ts)), keys, ts, max_gap_minutes, step_minutes)
+
+
+def _events(points: DataFrame, keys, ts: str, max_gap_minutes: int, step_minutes: int) -> DataFrame:
     segmented = segment_points(points, keys, ts, max_gap_minutes)
-    return events_from_segments(numbered_segments(segmented, keys, ts), keys, step_minutes)
+    return events_from_segments(numbered_segments(segmented, keys, ts, max_gap_minutes), keys, step_minutes)
 
 
 def tag_samples(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: int = 135) -> DataFrame:
     """Every sample (keys, ts, value) with the ``event_no`` of its event, repeated rows included.
 
-    The samples are read once: their distinct rows are cut into segments and stored, and only
-    the segments' event numbers, a few per group-day, are joined to them. Copies are restored
-    in two steps, so that no array grows with their number.
+    Segments of a day are numbered in order, so a sample's event follows from its segment and from the
+    event of the day's first one. Only that number, one per group-day, is joined to the samples,
+    which stay where they are. Reading the samples twice is cheaper than storing them in between.
     """
     keys = list(keys)
-    points = samples.groupBy(*keys, ts, F.col(value).alias("_magnitude")).agg(F.count(F.lit(1)).alias("_copies"))
-    points = materialize(segment_points(points, keys, ts, max_gap_minutes))
-    numbers = numbered_segments(points, keys, ts).select(*keys, "_day", "_seg", "event_no")
-    tagged = points.join(numbers, on=[*keys, "_day", "_seg"]).select(*keys, ts, F.col("_magnitude").alias(value), "event_no", "_copies")
-    blocks = tagged.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies", F.lit(COPIES_AT_ONCE).cast("bigint"))))
-    last = F.least("_copies", F.col("_from") + F.lit(COPIES_AT_ONCE - 1))
-    return blocks.withColumn("_copy", F.explode(F.sequence("_from", last))).select(*keys, ts, value, "event_no")
+    points = segment_points(_as_points(by_day(samples, keys, ts), value), keys, ts, max_gap_minutes)
+    first = numbered_segments(points, keys, ts, max_gap_minutes).where(F.col("_seg") == 0) \
+        .select(*keys, "_day", F.col("event_no").alias("_first_no"))
+    tagged = segment_points(by_day(samples, keys, ts), keys, ts, max_gap_minutes).join(first, [*keys, "_day"])
+    return tagged.select(*keys, ts, value, (F.col("_first_no") + F.col("_seg")).alias("event_no"))

@@ -19,6 +19,13 @@ def test_spread_matches_reference_sql(spark, data_root, folder):
     assert_same_rows(jobs.outage_spread(spark, data_dir), duckdb_result(data_dir, outage_sql.OUTAGE_SPREAD_SQL))
 
 
+def test_samples_move_once(spark, small_tables):
+    # A second shuffle of all samples would show as an exchange by county and time besides the one by county and day.
+    plan = jobs.outage_event_list(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert sum("_day" in line or "run_start_time" in line for line in moves) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_regions_match_a_plain_search(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
