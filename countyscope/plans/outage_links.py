@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countyscope.functions.columns import hours_between
 from countyscope.operators.components import connected_components
 from countyscope.plans.outages import GROUP_KEYS, neighbor_pairs, outage_events
-from countyscope.session import materialize
+from countyscope.session import materialize, stored
 
 
 def _directed(pairs: DataFrame) -> DataFrame:
@@ -21,17 +21,18 @@ def outage_spread(samples: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Each event with the latest earlier start of an event in a neighbouring county.
 
     An as-of join without comparing events: the starts of all neighbours are merged into the
-    county's own timeline, one row per time, and each event looks back to the last one.
+    county's own timeline, and each event looks back to the last one.
     """
-    events = materialize(outage_events(samples))
-    starts = events.groupBy("fips_code", "start_time").agg(F.max("end_time").alias("_end"))
-    nearby = _directed(neighbor_pairs(adjacency)).join(starts.withColumnRenamed("fips_code", "other"), "other") \
-        .groupBy("fips_code", "start_time").agg(F.min(F.struct("other", "start_time", "_end")).alias("_start"))
-    own = events.select(*GROUP_KEYS, "start_time", F.lit(None).cast(nearby.schema["_start"].dataType).alias("_start"), F.lit(True).alias("_event"))
-    timeline = own.unionByName(nearby.withColumn("_event", F.lit(False)), allowMissingColumns=True)
-    # Events come before starts of the same time, so those found lie strictly earlier.
-    before = Window.partitionBy("fips_code").orderBy("start_time", F.col("_event").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    prior = timeline.withColumn("_prior", F.last("_start", ignorenulls=True).over(before)).where("_event")
+    events = stored(outage_events(samples).select(*GROUP_KEYS, "start_time", "end_time"))
+    starts = events.groupBy(F.col("fips_code").alias("other"), "start_time").agg(F.max("end_time").alias("_end"))
+    nearby = _directed(neighbor_pairs(adjacency)).join(starts, "other")
+    timeline = events.select(*GROUP_KEYS, "start_time").unionByName(nearby, allowMissingColumns=True)
+    # Events come before starts of the same time, so those found lie strictly earlier. Of several
+    # starts at once the one with the smallest code comes last.
+    in_time = Window.partitionBy("fips_code").orderBy("start_time", F.col("other").desc_nulls_first())
+    start = F.when(F.col("other").isNotNull(), F.struct("other", "start_time", "_end"))
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    prior = timeline.withColumn("_prior", F.last(start, ignorenulls=True).over(before)).where(F.col("other").isNull())
     return prior.select(*GROUP_KEYS, "start_time", F.col("_prior.other").alias("prior_fips_code"),
                         F.col("_prior.start_time").alias("prior_start_time"),
                         hours_between("_prior.start_time", "start_time").alias("lag_hrs"),
