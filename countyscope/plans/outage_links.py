@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countyscope.functions.columns import hours_between
 from countyscope.operators.components import connected_components
 from countyscope.plans.outages import GROUP_KEYS, neighbor_pairs, outage_events
-from countyscope.session import materialize, stored
+from countyscope.session import stored
 
 
 def _directed(pairs: DataFrame) -> DataFrame:
@@ -52,15 +52,17 @@ def regional_outages(samples: DataFrame, adjacency: DataFrame) -> DataFrame:
     spells = joined.groupBy("fips_code", "_no").agg(
         F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
         F.count(F.lit(1)).alias("events"), F.sum("magnitude").alias("magnitude"))
-    spells = materialize(spells.withColumn("node", F.monotonically_increasing_id()))
+    spells = stored(spells.withColumn("node", F.monotonically_increasing_id()))
 
-    # Spells meet day by day, which keeps a county's long history out of one comparison.
+    # Spells meet day by day, which keeps a county's long history out of one comparison. Two that
+    # share several days are linked on the first one, and a day's links are joined in one place.
     days = spells.select("fips_code", "start_time", "end_time", "node",
                          F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))).alias("day"))
     a, b = (days.select(F.col("fips_code").alias(f"fips_{s}"), "day", F.col("start_time").alias(f"_from_{s}"),
                         F.col("end_time").alias(f"_to_{s}"), F.col("node").alias(node)) for s, node in (("a", "u"), ("b", "v")))
     links = neighbor_pairs(adjacency).join(a, "fips_a").join(b, ["fips_b", "day"]) \
-        .where((F.col("_from_a") < F.col("_to_b")) & (F.col("_from_b") < F.col("_to_a"))).select("u", "v")
+        .where((F.col("_from_a") < F.col("_to_b")) & (F.col("_from_b") < F.col("_to_a"))
+               & (F.col("day") == F.to_date(F.greatest("_from_a", "_from_b")))).repartition("day").select("u", "v")
     region = F.coalesce("component", "node")
     return spells.join(connected_components(links), "node", "left").groupBy(region.alias("_region")).agg(
         F.min(F.struct("start_time", "fips_code")).alias("_first"), F.max("end_time").alias("end_time"),

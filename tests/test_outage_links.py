@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from countyscope import jobs
+from countyscope.operators import components
 from countyscope.operators.components import connected_components
 from countyscope.operators.segments import best_cuts
 from countyscope.plans import outage_links, outage_series, outage_sql, outages
@@ -26,6 +27,12 @@ def test_samples_move_once(spark, small_tables):
     assert sum("_day" in line or "run_start_time" in line for line in moves) == 1
 
 
+def test_links_of_one_partition_are_joined_at_once(spark):
+    links = spark.range(1, 5000).selectExpr("id as u", "id - 1 as v").coalesce(1)
+    batches = links.mapInArrow(components._joined_here, "u long, v long").collect()
+    assert len(batches) == 4999 and {r.v for r in batches} == {0}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_regions_match_a_plain_search(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
