@@ -78,9 +78,9 @@ def sessionize(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: i
 
 def sessionize_points(points: DataFrame, keys, ts: str, max_gap_minutes: int = 135,
                       step_minutes: int = 15) -> DataFrame:
-    """Events of points that are already distinct per (keys, ts), with ``_magnitude`` and
+    """Events of points that are already distinct per (keys, ts), with ``_day``, ``_magnitude`` and
     ``_copies``; the same rows ``sessionize`` gives for the samples behind them."""
-    return _events(points.withColumn("_day", F.to_date(ts)), keys, ts, max_gap_minutes, step_minutes)
+    return _events(points, keys, ts, max_gap_minutes, step_minutes)
 
 
 def _events(points: DataFrame, keys, ts: str, max_gap_minutes: int, step_minutes: int) -> DataFrame:

@@ -37,6 +37,7 @@ never re-sessionized or re-read.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import uuid
 
@@ -56,17 +57,30 @@ EVENT_SCHEMA = _GROUP_SCHEMA + "end_time timestamp_ntz, duration_hrs double, mag
 ONGOING_SCHEMA = _GROUP_SCHEMA + "last_sample_time timestamp_ntz, hours_so_far double, customers_out long, magnitude long"
 DEFAULT_BUCKETS = 64
 FOLD_EVERY = 100
+ROWS_PER_TASK = 1 << 18
 
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*GROUP_KEYS), F.lit(buckets)).cast("int")
 
 
-def _write_partitions(df: DataFrame, path: str, *spread) -> None:
-    """Overwrite only the (bucket, batch) partitions present in ``df``, one file each, or one
-    per value of ``spread``."""
-    (df.repartition("bucket", *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch").parquet(path))
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Overwrite only the (bucket, batch) partitions present in ``df``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(path)
+
+
+def _tasks(rows: DataFrame) -> int:
+    """How many tasks share ``rows``. Rows in order are packed so well that parts of the usual size in bytes hold too many."""
+    return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def _pooled(rows: DataFrame, tasks: int, *totals) -> DataFrame:
+    """One row per group and time. Rows are dealt out by bucket and month, as they are then written, so they move once.
+
+    A first load may hold years of samples, so buckets alone would make too few parts.
+    """
+    dealt = rows.withColumn("_month", F.trunc(TIME, "month")).repartition(tasks, "bucket", "_month")
+    return dealt.groupBy("bucket", "_month", *GROUP_KEYS, TIME).agg(*totals).drop("_month")
 
 
 def _current(events: DataFrame | None, retired: DataFrame | None) -> DataFrame | None:
@@ -116,12 +130,12 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
     name = f"folded-{uuid.uuid4().hex}"
     target = os.path.join(output_dir, name)
     number = F.lit(last).cast("bigint")
-    merged = points.where(done).groupBy("bucket", *GROUP_KEYS, TIME).agg(
-        F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"), F.max("_largest").alias("_largest"))
-    _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"), F.trunc(TIME, "month"))
+    merged = _pooled(points.where(done), _tasks(points.where(done)), F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"),
+                     F.max("_largest").alias("_largest"))
+    _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"))
     events, retired = (read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
     current = _current(events.where(done), retired.where(done) if retired is not None else None)
-    _write_partitions(current.withColumn("batch", number), os.path.join(target, "events"))
+    _write_partitions(current.withColumn("batch", number).repartition("bucket"), os.path.join(target, "events"))
     append_rows(spark.createDataFrame([(last, name)], "through long, folder string").coalesce(1), os.path.join(output_dir, "folds"))
 
 
@@ -153,11 +167,9 @@ class _BatchWriter:
 
     def _add(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         kept = kept_samples(batch)
-        new_points = kept.groupBy(*GROUP_KEYS, TIME).agg(
-            F.sum(VALUE).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"), F.max(VALUE).alias("_largest")) \
-            .withColumn("bucket", _bucket(self.buckets)).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        # A first load may hold years of samples, so buckets are spread by month as well.
-        _write_partitions(new_points, self._path("points"), F.trunc(TIME, "month"))
+        new_points = _pooled(kept.withColumn("bucket", _bucket(self.buckets)), _tasks(batch),
+                             F.sum(VALUE).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"), F.max(VALUE).alias("_largest"))
+        _write_partitions(new_points.withColumn("batch", F.lit(batch_id).cast("bigint")), self._path("points"))
 
         points_all = read_if_present(spark, self._path("points"))
         if points_all is None:
@@ -187,7 +199,7 @@ class _BatchWriter:
         # Earlier events that the new points can reach: within the gap limit of the
         # group's new time range (anything between them is covered too).
         if state is not None:
-            e, r = state.alias("e"), ranges.alias("r")
+            e, r = state.alias("e"), F.broadcast(ranges).alias("r")
             reach = (F.col("e.start_time") <= add_minutes(F.col("r._hi"), MAX_GAP_MINUTES)) & \
                     (F.col("e.last_time") >= add_minutes(F.col("r._lo"), -MAX_GAP_MINUTES))
             affected = e.join(r, on=["bucket", *GROUP_KEYS], how="inner").filter(reach) \
@@ -207,22 +219,23 @@ class _BatchWriter:
         # this one; a time delivered in several batches is summed once more here.
         span_lo, span_hi = _time_bounds(spans)
         p = points_all.filter(in_touched & (F.col("batch") <= batch_id)
-                              & F.col(TIME).between(_ntz(span_lo), _ntz(span_hi))).alias("p")
-        window = p.join(spans.alias("s"), on=["bucket", *GROUP_KEYS], how="inner") \
-            .filter(F.col(f"p.{TIME}").between(F.col("s._lo"), F.col("s._hi")))
-        points = window.groupBy("bucket", *GROUP_KEYS, TIME).agg(
+                              & F.col(TIME).between(_ntz(span_lo), _ntz(span_hi)))
+        # Spans, one row per county, are broadcast, so only county-days meet in a task.
+        window = p.join(F.broadcast(spans), on=["bucket", *GROUP_KEYS]).filter(F.col(TIME).between(F.col("_lo"), F.col("_hi")))
+        day = [*GROUP_KEYS, "_day"]
+        points = window.withColumn("_day", F.to_date(TIME)).repartition(_tasks(p), "bucket", *day).groupBy("bucket", *day, TIME).agg(
             F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
         rebuilt = sessionize_points(points, ["bucket", *GROUP_KEYS], TIME, MAX_GAP_MINUTES, STEP_MINUTES)
         rebuilt = rebuilt.select(
             "bucket", *GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count",
             add_minutes("end_time", -STEP_MINUTES).alias("last_time"),
             F.lit(batch_id).cast("bigint").alias("batch"))
-        _write_partitions(rebuilt, self._path("events"))
+        _write_partitions(rebuilt.repartition("bucket"), self._path("events"))
         if affected is not None:
             retired = affected.select("bucket", *GROUP_KEYS, "start_time", "last_time",
                                       F.col("batch").alias("of_batch")) \
                 .withColumn("batch", F.lit(batch_id).cast("bigint"))
-            _write_partitions(retired, self._path("retired"))
+            _write_partitions(retired.repartition("bucket"), self._path("retired"))
 
 
 def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, checkpoint_dir: str,

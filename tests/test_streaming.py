@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from countyscope import jobs
 from countyscope.plans import outage_sql, outages
 from countyscope.sources.sinks import read_stored_table
+from countyscope.streaming import events
 from countyscope.streaming.events import (EVENT_COLUMNS, _BatchWriter, current_events, fold_batches, ongoing_events,
                                           start_event_stream)
 from support import assert_same_rows, duckdb_result
@@ -140,3 +141,7 @@ def test_stream_without_kept_samples_is_empty(spark, odd, tmp_path):
     _drain(spark, source, out, checkpoint, report_ongoing=True)
     fold_batches(spark, out)
     assert current_events(spark, out).collect() == ongoing_events(spark, out).collect() == []
+
+
+def test_tasks_grow_with_the_rows(spark):
+    assert [events._tasks(spark.range(n)) for n in (0, 5, 3 * events.ROWS_PER_TASK)] == [1, 1, 3]
