@@ -11,12 +11,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countyscope.operators.forest import fit_trees
 from countyscope.operators.linear import LinearFit, assembled, fit_assembled
 from countyscope.operators.percentiles import exact_percentiles
 from countyscope.operators.ranking import rank_all
@@ -195,12 +195,9 @@ def recursive_elimination(train: DataFrame, features, label: str = "label", keep
 
 def fit_forest(train: DataFrame, features, label: str = "label", trees: int = 100, seed: int = 1,
                max_depth: int = 30, max_bins: int = 64) -> PipelineModel:
-    """A random forest regressor: every feature considered at each split, trees grown to MLlib's depth limit."""
+    """A random forest regressor: every feature considered at each split, trees grown until leaves are pure or ``max_depth`` deep."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    forest = RandomForestRegressor(featuresCol="_features", labelCol=label, numTrees=trees,
-                                   featureSubsetStrategy="all", maxDepth=max_depth, maxBins=max_bins,
-                                   minInstancesPerNode=1, seed=seed)
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return PipelineModel([assembler, fit_trees(assembler.transform(train), "_features", label, trees, seed, max_depth, max_bins)])
 
 
 def forest_importance(train: DataFrame, features, label: str = "label", trees: int = 100, seed: int = 1,

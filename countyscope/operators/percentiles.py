@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from countyscope.session import materialize
 
 
-def exact_percentiles(df: DataFrame, columns, fractions) -> list[list[float] | None]:
-    """For each column its percentiles, interpolated as by ``percentile``; None for a column without values.
+def ranked_values(df: DataFrame, columns) -> tuple[DataFrame, dict]:
+    """``column, value, n, upto``: each column's distinct values, how many rows hold them and how many hold
+    them or smaller ones; and the rows with a value by column. Columns go by their places.
 
     The distinct values are range-partitioned and counted per partition. A value's rank is then
     its rank inside its partition plus the rows of the partitions before.
@@ -24,9 +25,13 @@ def exact_percentiles(df: DataFrame, columns, fractions) -> list[list[float] | N
     parts = ordered.groupBy("column", "part").agg(F.sum("n").alias("rows"))
     before = parts.select("column", "part", (F.sum("rows").over(Window.partitionBy("column").orderBy("part")) - F.col("rows")).alias("before"))
     rank = F.col("before") + F.sum("n").over(Window.partitionBy("column", "part").orderBy("value"))
-    ranked = ordered.join(before, ["column", "part"]).select("column", "value", rank.alias("upto"))
-
     totals = {r["column"]: r["rows"] for r in parts.groupBy("column").agg(F.sum("rows").alias("rows")).collect()}
+    return ordered.join(before, ["column", "part"]).select("column", "value", "n", rank.alias("upto")), totals
+
+
+def exact_percentiles(df: DataFrame, columns, fractions) -> list[list[float] | None]:
+    """For each column its percentiles, interpolated as by ``percentile``; None for a column without values."""
+    ranked, totals = ranked_values(df, columns)
     places = {i: [fraction * (rows - 1) for fraction in fractions] for i, rows in totals.items()}
     if not places:
         return [None] * len(columns)
