@@ -11,6 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -215,8 +216,11 @@ def forest_importance(train: DataFrame, features, label: str = "label", trees: i
 
 def _neighbour_maker(features, quartiles, bin_stats, samples, seed):
     """Function that draws the neighbours of each row: their values, and their bins as one byte per feature."""
+    width = len(features)
+
     def make(batches):
-        for key, own in (row for pdf in batches for row in zip(pdf["_key"].tolist(), pdf[features].to_numpy(dtype=float))):
+        for key, own in (row for b in batches for row in zip(b.column("_key").to_pylist(), np.stack(
+                [b.column(f).cast(pa.float64()).to_numpy(zero_copy_only=False) for f in features], axis=1))):
             rng = np.random.default_rng([seed, key & 0x7FFFFFFF])
             bins, values = np.empty((samples, len(features)), np.uint8), np.empty((samples, len(features)))
             for j, (freq, means, stds, lows, highs) in enumerate(bin_stats):
@@ -233,30 +237,41 @@ def _neighbour_maker(features, quartiles, bin_stats, samples, seed):
                 bins[:, j], values[:, j] = b, v
                 bins[0, j] = np.searchsorted(quartiles[j], own[j], side="left")
             values[0] = own
-            yield pd.DataFrame({"_key": key, "_n": np.arange(samples), "_bins": [b.tobytes() for b in bins],
-                                "_x": list(values)})
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), samples, [None, pa.py_buffer(bins)]).cast(pa.binary())
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(samples + 1) * width, pa.int32()), pa.array(values.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(samples, key)), packed, lists], names=["_key", "_bins", "_x"])
 
     return make
 
 
-def _surrogate_fitter(features, names, num_features, width):
-    """Function that fits the local surrogate of each model to one row's scored neighbours."""
-    def fit(key, pdf):
-        pdf = pdf.sort_values("_n")
-        bins = np.frombuffer(b"".join(pdf["_bins"]), np.uint8).reshape(len(pdf), -1)
+def _surrogate_fitter(features, names, samples, num_features, width):
+    """Function that fits the local surrogate of each model to every row's scored neighbours, which follow each other."""
+    def fit(key, table):
+        bins = np.frombuffer(b"".join(table.column("_bins").to_pylist()), np.uint8).reshape(len(table), -1)
         same = (bins == bins[0]).astype(float)
         kern = np.sqrt(np.exp(-((same - 1.0) ** 2).sum(axis=1) / width ** 2))
         found = []
-        for name, preds in zip(names, np.stack(pdf["_p"].to_list()).T):
+        for name, preds in zip(names, table.column("_p").combine_chunks().flatten().to_numpy().reshape(len(table), -1).T):
             chosen = _select_by_weights(same, preds, kern, num_features)
             coef, b0, score = _weighted_ridge(same[:, chosen], preds, kern, 1.0)
             found.append(pd.DataFrame({
-                "_key": key[0], "model": name, "feature": [features[j] for j in chosen], "bin": bins[0, chosen].astype(int),
+                "_key": key, "model": name, "feature": [features[j] for j in chosen], "bin": bins[0, chosen].astype(np.int32),
                 "weight": coef, "intercept": b0, "local_prediction": b0 + same[0, chosen] @ coef,
                 "model_prediction": preds[0], "score": score}))
-        return pd.concat(found)
+        return pa.RecordBatch.from_pandas(pd.concat(found), preserve_index=False)
+
+    def run(batches):
+        held, count = [], 0
+        for batch in batches:
+            while len(batch):
+                part = batch.slice(0, samples - count)
+                held.append(part)
+                count, batch = count + len(part), batch.slice(len(part))
+                if count == samples:
+                    yield fit(held[0].column("_key")[0].as_py(), pa.Table.from_batches(held))
+                    held, count = [], 0
 
-    return fit
+    return run
 
 
 def _weighted_ridge(x, y, sw, alpha):
@@ -310,20 +325,21 @@ def lime_explanations(models, train: DataFrame, rows: DataFrame, id_col: str,
     ridge fit are kept and refitted with ridge alpha 1.
 
     ``models`` is one model or a dict of them by name, which share the neighbours. Spark
-    scores the neighbours of all rows; only one row's own ones, a fixed number, meet in a group.
+    scores the neighbours of all rows. A row's own ones, a fixed number, stay together in the task that
+    drew them, so they are never shuffled.
     """
     named = _by_name(models)
     features = features_of(next(iter(named.values())))
     quartiles = [np.unique(q or []) for q in exact_percentiles(train, features, [0.25, 0.5, 0.75])]
     make = _neighbour_maker(features, quartiles, _bin_statistics(train, features, quartiles), samples, seed)
-    fit = _surrogate_fitter(features, list(named), num_features, 0.75 * math.sqrt(len(features)))
+    fit = _surrogate_fitter(features, list(named), samples, num_features, 0.75 * math.sqrt(len(features)))
     keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in rows.columns]))
     asked = keyed.select("_key", *[F.col(f"`{f}`") for f in features]).dropDuplicates(["_key"])
-    drawn = _spread(asked).mapInPandas(make, "_key long, _n int, _bins binary, _x array<double>")
+    drawn = _spread(asked).mapInArrow(make, "_key long, _bins binary, _x array<double>")
     scored = _rescored(drawn.withColumns({"_j": F.lit(-1), "_v": F.lit(0.0)}), named, features, "_p")
     schema = ("_key long, model string, feature string, bin int, weight double, intercept double, local_prediction double, "
               "model_prediction double, score double")
-    explained = scored.select("_key", "_n", "_bins", "_p").groupBy("_key").applyInPandas(fit, schema)
+    explained = scored.select("_key", "_bins", "_p").mapInArrow(fit, schema)
     # Equal rows have equal explanations: each is computed once and given to every one of them.
     ids = keyed.select("_key", id_col)
     ranked = explained.withColumn("rank", F.row_number().over(

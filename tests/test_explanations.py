@@ -65,6 +65,15 @@ def test_local_explanations_of_a_forest(wide_rows, models):
     assert sorted(own) == sorted(same)
 
 
+def test_neighbours_are_fitted_where_they_are_drawn(wide_rows, models, capsys):
+    asked = wide_rows.where("fips_code < 2")
+    # More neighbours than an Arrow batch holds.
+    found = explain.lime_explanations(models["own"], wide_rows, asked, "fips_code", samples=10_500, num_features=2)
+    found.explain()
+    between = capsys.readouterr().out.split("MapInArrow")[1]
+    assert "Exchange" not in between and found.count() == 2 * 2
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
     rng = np.random.default_rng(8)
