@@ -58,12 +58,18 @@ ONGOING_SCHEMA = _GROUP_SCHEMA + "last_sample_time timestamp_ntz, hours_so_far d
 DEFAULT_BUCKETS = 64
 FOLD_EVERY = 100
 ROWS_PER_TASK = 1 << 18
+STRETCHES_PER_TASK = 8
 
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*GROUP_KEYS), F.lit(buckets)).cast("int")
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """``df`` with rows of a bucket together, in as many tasks as their size asks for."""
+    return df.hint("rebalance", F.col("bucket"))
+
+
 def _write_partitions(df: DataFrame, path: str) -> None:
     """Overwrite only the (bucket, batch) partitions present in ``df``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(path)
@@ -74,13 +80,19 @@ def _tasks(rows: DataFrame) -> int:
     return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
 
 
-def _pooled(rows: DataFrame, tasks: int, *totals) -> DataFrame:
-    """One row per group and time. Rows are dealt out by bucket and month, as they are then written, so they move once.
+def _pooled(rows: DataFrame, buckets: int, *totals) -> DataFrame:
+    """One row per group and time. Rows are dealt out by bucket and stretch of time, as they are then written, so they move once.
 
-    A first load may hold years of samples, so buckets alone would make too few parts.
+    A first load may hold years of samples, so buckets alone would make too few parts. There are a
+    few times as many stretches as tasks, however many rows there are, so that no task gets many more than its share.
     """
-    dealt = rows.withColumn("_month", F.trunc(TIME, "month")).repartition(tasks, "bucket", "_month")
-    return dealt.groupBy("bucket", "_month", *GROUP_KEYS, TIME).agg(*totals).drop("_month")
+    count, first, last = rows.agg(F.count(F.lit(1)), F.min(TIME), F.max(TIME)).first()
+    tasks = max(1, math.ceil(count / ROWS_PER_TASK))
+    seconds = (last - first).total_seconds() if count else 0
+    length = max(1, math.ceil((seconds + 1) / math.ceil(STRETCHES_PER_TASK * tasks / buckets)))
+    since = F.timestamp_diff("SECOND", _ntz(first), F.col(TIME)) if count else F.lit(0)
+    dealt = rows.withColumn("_stretch", F.floor(since / length)).repartition(tasks, "bucket", "_stretch")
+    return dealt.groupBy("bucket", "_stretch", *GROUP_KEYS, TIME).agg(*totals).drop("_stretch")
 
 
 def _current(events: DataFrame | None, retired: DataFrame | None) -> DataFrame | None:
@@ -130,12 +142,12 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
     name = f"folded-{uuid.uuid4().hex}"
     target = os.path.join(output_dir, name)
     number = F.lit(last).cast("bigint")
-    merged = _pooled(points.where(done), _tasks(points.where(done)), F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"),
+    merged = _pooled(points.where(done), DEFAULT_BUCKETS, F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"),
                      F.max("_largest").alias("_largest"))
     _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"))
     events, retired = (read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
     current = _current(events.where(done), retired.where(done) if retired is not None else None)
-    _write_partitions(current.withColumn("batch", number).repartition("bucket"), os.path.join(target, "events"))
+    _write_partitions(_by_bucket(current.withColumn("batch", number)), os.path.join(target, "events"))
     append_rows(spark.createDataFrame([(last, name)], "through long, folder string").coalesce(1), os.path.join(output_dir, "folds"))
 
 
@@ -167,7 +179,7 @@ class _BatchWriter:
 
     def _add(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         kept = kept_samples(batch)
-        new_points = _pooled(kept.withColumn("bucket", _bucket(self.buckets)), _tasks(batch),
+        new_points = _pooled(kept.withColumn("bucket", _bucket(self.buckets)), self.buckets,
                              F.sum(VALUE).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"), F.max(VALUE).alias("_largest"))
         _write_partitions(new_points.withColumn("batch", F.lit(batch_id).cast("bigint")), self._path("points"))
 
@@ -230,12 +242,12 @@ class _BatchWriter:
             "bucket", *GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count",
             add_minutes("end_time", -STEP_MINUTES).alias("last_time"),
             F.lit(batch_id).cast("bigint").alias("batch"))
-        _write_partitions(rebuilt.repartition("bucket"), self._path("events"))
+        _write_partitions(_by_bucket(rebuilt), self._path("events"))
         if affected is not None:
             retired = affected.select("bucket", *GROUP_KEYS, "start_time", "last_time",
                                       F.col("batch").alias("of_batch")) \
                 .withColumn("batch", F.lit(batch_id).cast("bigint"))
-            _write_partitions(retired.repartition("bucket"), self._path("retired"))
+            _write_partitions(_by_bucket(retired), self._path("retired"))
 
 
 def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, checkpoint_dir: str,

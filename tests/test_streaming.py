@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from countyscope import jobs
 from countyscope.plans import outage_sql, outages
@@ -145,3 +146,12 @@ def test_stream_without_kept_samples_is_empty(spark, odd, tmp_path):
 
 def test_tasks_grow_with_the_rows(spark):
     assert [events._tasks(spark.range(n)) for n in (0, 5, 3 * events.ROWS_PER_TASK)] == [1, 1, 3]
+
+
+def test_samples_of_few_days_are_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_TASK", 100)
+    samples = spark.range(4000).selectExpr("int(id % 2) AS bucket", "id % 2 AS fips_code", "string(id % 2) AS county", "string(id % 2) AS state",
+                                           f"TIMESTAMP_NTZ'2023-01-01' + make_dt_interval(0, 0, id) AS {events.TIME}")
+    pooled = events._pooled(samples, 2, F.count(F.lit(1)).alias("n"))
+    sizes = [r["count"] for r in pooled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 600
