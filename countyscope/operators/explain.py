@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyscope.operators.forest import fit_trees
+from countyscope.operators.forest import ForestModel, fit_trees
 from countyscope.operators.linear import LinearFit, assembled, fit_assembled
 from countyscope.operators.percentiles import exact_percentiles
 from countyscope.operators.ranking import rank_all
@@ -146,14 +146,47 @@ def dependence_grid(train: DataFrame, features, grid_size: int, low: float, high
     return values.where(~F.col("_j").isin(many)).unionByName(train.sparkSession.createDataFrame(even, "_j int, _v double"))
 
 
+def _sweeper(model, features, spark):
+    """Function of rows, features and values: how much the rows' predictions change in total if that feature of each
+    has that value. None for a model that can only score every changed row."""
+    if features_of(model) != features:
+        return None
+    if isinstance(model, LinearFit):
+        weights = np.array(model.weights)
+        return lambda x, j, v: np.where(weights[j] == 0, 0.0, weights[j] * (len(x) * v - x.sum(axis=0)[j]))
+    return model.stages[-1].sweeper(spark) if isinstance(model.stages[-1], ForestModel) else None
+
+
+def _swept(base: DataFrame, models: dict, sweepers: dict, grid: DataFrame) -> DataFrame:
+    """``model, _j, _v, _change``: the mean change of each model's predictions for each grid value. Tasks add up
+    the changes of their rows, so changed rows are never made."""
+    places, values = (np.array(c, kind) for c, kind in zip(zip(*grid.collect()), (np.int64, float)))
+    numbers = {name: list(models).index(name) for name in sweepers}
+
+    def run(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, p = (batch.column(c).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) for c in ("_x", "_p"))
+            for name, sweep in sweepers.items():
+                scored = ~np.isnan(p[:, numbers[name]])
+                yield pa.RecordBatch.from_pydict({
+                    "model": [name] * len(places), "_j": pa.array(places, pa.int32()), "_v": values,
+                    "change": sweep(x[scored], places, values), "rows": np.full(len(places), scored.sum())})
+
+    sums = _spread(base).select("_x", "_p").mapInArrow(run, "model string, _j int, _v double, change double, rows long")
+    return sums.groupBy("model", "_j", "_v").agg((F.sum("change") / F.nullif(F.sum("rows"), F.lit(0))).alias("_change"))
+
+
 def partial_dependence(models, train: DataFrame, features, grid_size: int = 100,
                        low: float = 0.05, high: float = 0.95) -> DataFrame:
     """Average prediction over the training rows as each feature is set to each grid value.
 
     The grid is the feature's distinct training values when fewer than ``grid_size``,
     else ``grid_size`` evenly spaced values from its ``low`` to ``high`` percentile.
-    ``models`` is one model or a dict of them by name. Every row is scored again for each grid
-    value; the grid, a bounded table, is broadcast.
+    ``models`` is one model or a dict of them by name. For a ``LinearFit`` or a forest of ``fit_forest``
+    the changes of all grid values are added up row by row. For other models every row is scored again for
+    each grid value. The grid, a bounded table, is known to every task.
     """
     named, features = _by_name(models), list(features)
     read = features_of(next(iter(named.values())))
@@ -161,11 +194,16 @@ def partial_dependence(models, train: DataFrame, features, grid_size: int = 100,
     place = F.element_at(F.array(*[F.lit(read.index(f)) for f in features]), F.col("_j") + 1)
     grid = materialize(grid.select(place.alias("_j"), "_v"))
     base = _scored_base(train, named, read)
-    swept = _spread(base).select("_x", "_p", F.explode(F.array(*[F.lit(read.index(f)) for f in features])).alias("_j")) \
-        .join(F.broadcast(grid), "_j")
-    changes = F.zip_with("_q", "_p", lambda q, p: F.struct((q - p).alias("change"), p.alias("plain")))
-    curves = _rescored(swept, named, read, "_q").select("_j", "_v", _per_model(named, changes)).groupBy("_m.model", "_j", "_v").agg(
-        F.avg("_m.value.change").alias("_change"))
+    sweepers = {name: sweep for name, model in named.items() if (sweep := _sweeper(model, read, train.sparkSession))}
+    curves = _swept(base, named, sweepers, grid) if sweepers else None
+    if others := {name: model for name, model in named.items() if name not in sweepers}:
+        before = F.array(*[F.col("_p")[number] for number, name in enumerate(named) if name in others])
+        moved = _spread(base).select("_x", before.alias("_p"), F.explode(F.array(*[F.lit(read.index(f)) for f in features])).alias("_j")) \
+            .join(F.broadcast(grid), "_j")
+        changes = F.zip_with("_q", "_p", lambda q, p: q - p)
+        rescored = _rescored(moved, others, read, "_q").select("_j", "_v", _per_model(others, changes)).groupBy("_m.model", "_j", "_v").agg(
+            F.avg("_m.value").alias("_change"))
+        curves = rescored if curves is None else curves.unionByName(rescored)
     means = base.select(_per_model(named, F.col("_p"))).groupBy("_m.model").agg(F.avg("_m.value").alias("_mean"))
     # One mean per model for all its grid values: where a feature changes nothing, the curve is exactly flat.
     level = F.element_at(F.create_map(*[F.lit(v) for row in means.collect() for v in row] or [F.lit(""), F.lit(0.0)]), F.col("model"))

@@ -10,20 +10,22 @@ Draws depend on the seed and the values of a row only; equal rows are drawn toge
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.operators.percentiles import ranked_values
 from countyscope.session import materialize
 
 TASK_ROWS = 1 << 18
+BLOCK_VALUES = 1 << 16  # values of several features that are sorted at once
 _MIX = 0x9E3779B97F4A7C15
 # A draw with replacement takes a row as often as a Poisson variable of mean 1 says.
 _DRAWN = np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 16)]))
@@ -51,6 +53,42 @@ class Tree:
             rows, at = rows[on], at[on]
         return found
 
+    def add_changes(self, bins: np.ndarray, changes: np.ndarray) -> None:
+        """Add to ``changes[j, b]`` how much the values of all rows of ``bins`` change if feature j of each lies in bin b.
+
+        ``changes`` holds differences between neighbouring bins. Only the bins that lead a row off its own path
+        are followed, all those that lead the same way at once.
+        """
+        rows, at = np.arange(len(bins)), np.zeros(len(bins), np.int64)
+        low, high = np.zeros(bins.shape, np.int64), np.full(bins.shape, 255)  # bins of a feature that keep a row on its path
+        own, off = np.zeros(len(bins)), []
+        while len(rows):
+            feature, cut = self.feature[at], self.cut[at].astype(np.int64)
+            ended = self.left[at] == at
+            own[rows[ended]] = self.value[at[ended]]
+            rows, at, feature, cut = (c[~ended] for c in (rows, at, feature, cut))
+            right = bins[rows, feature] > cut
+            least, most = low[rows, feature], high[rows, feature]
+            off.append((rows, feature, np.where(right, least, np.maximum(least, cut + 1)), np.where(right, np.minimum(most, cut), most),
+                        self.left[at] + ~right))
+            low[rows, feature] = np.where(right, np.maximum(least, cut + 1), least)
+            high[rows, feature] = np.where(right, most, np.minimum(most, cut))
+            at = self.left[at] + right
+        rows, moved, least, most, at = (np.concatenate(c) for c in zip(*off)) if off else [np.empty(0, np.int64)] * 5
+        while len(rows):
+            ended = self.left[at] == at
+            change = self.value[at[ended]] - own[rows[ended]]
+            for end, sign in ((least[ended], 1), (most[ended] + 1, -1)):
+                changes += sign * np.bincount(moved[ended] * 257 + end, change, changes.size).reshape(changes.shape)
+            rows, moved, least, most, at = (c[~ended] for c in (rows, moved, least, most, at))
+            feature, cut = self.feature[at], self.cut[at].astype(np.int64)
+            free, bin_ = feature == moved, bins[rows, feature]
+            lefts, rights = np.where(free, least, bin_) <= cut, np.where(free, most, bin_) > cut
+            upto, since = np.where(free, np.minimum(most, cut), most), np.where(free, np.maximum(least, cut + 1), least)
+            left, right = self.left[at], self.left[at] + 1
+            rows, moved, least, most, at = (np.concatenate([a[lefts], b[rights]]) for a, b in (
+                (rows, rows), (moved, moved), (least, since), (upto, most), (left, right)))
+
     def grafted(self, node: int, below: Tree) -> Tree:
         """This tree with ``below`` in place of a leaf."""
         moved = len(self.left) - 1
@@ -75,7 +113,7 @@ def binned(x: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
 def grown(bins: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int) -> tuple[Tree, np.ndarray]:
     """A regression tree over all rows given, and how much each feature lowers its squared error.
 
-    All nodes of a level are cut together: rows are sorted by node and bin, once per feature.
+    All nodes of a level are cut together: rows are sorted by node and bin, for several features at once if they are few.
     """
     columns, gains = np.ascontiguousarray(bins.T), np.zeros(bins.shape[1])
     lefts, features, cuts, values, size = [], [], [], [], 1
@@ -90,25 +128,31 @@ def grown(bins: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int) -
         squares = np.bincount(node, centred * (y - mean[node]), count)
         best = np.where(squares > _ROUNDING * mean ** 2 * total, 1e-12 * squares, np.inf)
         feature, cut = np.full(count, -1), np.full(count, 255)
-        for j, column in enumerate(columns if depth < max_depth else ()):
-            key = (node << 8) | column
-            order = np.argsort(key, kind="stable")
-            key = key[order]
-            ends = np.flatnonzero(key[1:] != key[:-1])
-            ends = ends[key[ends] >> 8 == key[ends + 1] >> 8]  # the last row of each bin but a node's last one
+        # Short numbers are sorted digit by digit, several times as fast as whole keys.
+        digits = [(node >> shift).astype(np.uint16) for shift in range(0, count.bit_length(), 16)]
+        before = np.cumsum(total) - total
+        for start in range(0, len(columns) if depth < max_depth else 0, step := max(1, BLOCK_VALUES // len(node))):
+            part = columns[start:start + step]
+            order = np.argsort(part, axis=1, kind="stable")
+            for digit in digits:
+                order = np.take_along_axis(order, np.argsort(digit[order], axis=1, kind="stable"), axis=1)
+            key = (node[order] << 8) | np.take_along_axis(part, order, axis=1)
+            # The last row of each bin but a node's last one, by feature.
+            j, ends = np.nonzero((key[:, 1:] != key[:, :-1]) & (key[:, 1:] >> 8 == key[:, :-1] >> 8))
             if not len(ends):
                 continue
-            owner = key[ends] >> 8
-            before = np.concatenate([[0.0], np.cumsum(total)])[owner]
-            lower = np.cumsum(weight[order])[ends] - before
+            owner, upto = key[j, ends] >> 8, key[j, ends] & 255
+            lower = np.cumsum(weight[order], axis=1)[j, ends] - before[owner]
             # Sums around a node's mean are zero over the node, so those of earlier nodes cancel out.
-            gain = np.cumsum(centred[order])[ends] ** 2 * (1 / lower + 1 / (total[owner] - lower))
-            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            gain = np.cumsum(centred[order], axis=1)[j, ends] ** 2 * (1 / lower + 1 / (total[owner] - lower))
+            place = j * count + owner
+            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
             most = np.maximum.reduceat(gain, first)
-            at = np.flatnonzero(gain >= _TIE * np.repeat(most, np.diff(np.append(first, len(owner)))))
-            at = at[np.append(True, owner[at][1:] != owner[at][:-1])]
-            at = at[_TIE * gain[at] > best[owner[at]]]
-            best[owner[at]], feature[owner[at]], cut[owner[at]] = gain[at], j, key[ends[at]] & 255
+            at = np.flatnonzero(gain >= _TIE * np.repeat(most, np.diff(np.append(first, len(place)))))
+            at = at[np.append(True, place[at][1:] != place[at][:-1])]
+            for k, own in enumerate(np.split(at, np.searchsorted(j[at], np.arange(1, len(part)))), start):
+                own = own[_TIE * gain[own] > best[owner[own]]]
+                best[owner[own]], feature[owner[own]], cut[owner[own]] = gain[own], k, upto[own]
         split = feature >= 0
         np.add.at(gains, feature[split], best[split])
         own = size - count + np.arange(count)
@@ -138,10 +182,27 @@ class ForestModel(Model):
     def getPredictionCol(self) -> str:
         return "prediction"
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _broadcast(self, spark: SparkSession) -> Broadcast:
         if self._shared is None:
-            self._shared = dataset.sparkSession.sparkContext.broadcast((self.trees, self.cuts))
-        shared = self._shared
+            self._shared = spark.sparkContext.broadcast((self.trees, self.cuts))
+        return self._shared
+
+    def sweeper(self, spark: SparkSession) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        """Function of rows, features and values: how much the rows' predictions change in total if that feature of each has that value."""
+        shared = self._broadcast(spark)
+
+        def swept(x: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+            trees, cuts = shared.value
+            bins, changes = binned(x, cuts), np.zeros((len(cuts), 257))
+            for tree in trees:
+                tree.add_changes(bins, changes)
+            bin_ = np.array([np.searchsorted(cuts[j], v, side="left") for j, v in zip(features, values)], np.int64)
+            return np.cumsum(changes, axis=1)[features, bin_] / len(trees)
+
+        return swept
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shared = self._broadcast(dataset.sparkSession)
 
         @F.arrow_udf("double")
         def predicted(x: pa.Array) -> pa.Array:

@@ -55,6 +55,14 @@ def test_curves_equal_rescored_rows(spark, wide_rows, models):
         assert r.average_prediction == pytest.approx(expected)
 
 
+def test_curves_of_known_models_make_no_changed_rows(wide_rows, models, monkeypatch):
+    rescored, made = explain._rescored, []
+    monkeypatch.setattr(explain, "_rescored", lambda *args: made.append(args) or rescored(*args))
+    known = {name: models[name] for name in ("own", "forest")}
+    assert explain.partial_dependence(known, wide_rows, ["f39", "f2"], grid_size=5).count() == 2 * 2 * 5
+    assert len(made) == 1  # the rows as they are
+
+
 def test_local_explanations_of_a_forest(wide_rows, models):
     asked = wide_rows.where("fips_code < 4")
     found = explain.lime_explanations(models, wide_rows, asked, "fips_code", samples=400, num_features=3).collect()

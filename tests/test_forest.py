@@ -43,3 +43,17 @@ def test_a_tree_parts_all_rows_that_differ():
     y = np.random.default_rng(0).random(256)
     tree, gains = grown(bins, y, np.ones(256), 30)
     assert np.allclose(tree.value[tree.leaves(bins)], y) and gains.sum() == pytest.approx(256 * y.var())
+
+
+def test_changes_of_a_swept_feature_equal_changed_rows():
+    rng = np.random.default_rng(1)
+    bins = rng.integers(0, 9, (200, 3)).astype(np.uint8)
+    tree, _ = grown(bins, rng.random(200) + bins[:, 0], np.ones(200), 30)
+    changes = np.zeros((3, 257))
+    tree.add_changes(bins, changes)
+    for j in range(3):
+        for value in range(10):
+            moved = bins.copy()
+            moved[:, j] = value
+            expected = tree.value[tree.leaves(moved)].sum() - tree.value[tree.leaves(bins)].sum()
+            assert np.cumsum(changes[j])[value] == pytest.approx(expected, abs=1e-9)
