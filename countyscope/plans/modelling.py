@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,19 +203,23 @@ def model_comparison(table: DataFrame, folds: int = 5) -> DataFrame:
     """
     cleaned, features = cleaned_inputs(table)
     rows = materialize(assign_folds(cleaned, folds, SEED))
-    predicted = None
-    for fold in sorted(r["fold"] for r in rows.select("fold").distinct().collect()):
+
+    def scored(fold: int) -> DataFrame:
         train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
         mean = train.agg(F.avg("label")).first()[0]
         if mean is None:
             raise ValueError("a comparison needs at least two complete rows")
         guesses = {"mean": F.lit(mean), "lasso": fit_lasso(train, features, "label", ALPHA).prediction(),
                    "forest": F.col("prediction")}
-        scored = fit_forest(train, features, trees=100, seed=SEED).transform(test).select("label", F.explode(
+        return fit_forest(train, features, trees=100, seed=SEED).transform(test).select("label", F.explode(
             F.array(*[F.struct(F.lit(name).alias("model"), guess.alias("guess")) for name, guess in guesses.items()])).alias("_m"))
-        predicted = scored if predicted is None else predicted.unionByName(scored)
-    if predicted is None:
+
+    present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    if not present:
         raise ValueError("a comparison needs at least two complete rows")
+    # Each fit is a row of short jobs, so those of all folds run side by side.
+    with ThreadPool(len(present)) as pool:
+        predicted = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(rows.sparkSession)(scored), present))
     error = F.col("label") - F.col("_m.guess")
     squared = F.avg(error * error)
     scores = predicted.groupBy("_m.model").agg(

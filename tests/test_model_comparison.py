@@ -1,5 +1,7 @@
 """Model comparison and county matching on made-up county tables."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -57,3 +59,14 @@ def test_comparison_prefers_a_model_where_one_fits(spark, numbers):
     assert {r.n_rows for r in scores.values()} == {60}
     assert all(r.mae <= r.rmse for r in scores.values())
     assert scores["lasso"].r2 > 0.9 and scores["forest"].r2 > 0.8 and scores["mean"].r2 <= 0 and scores["mean"]["rank"] == 3
+
+
+def test_folds_are_fitted_side_by_side(spark, numbers, monkeypatch):
+    fit, all_started = modelling.fit_forest, threading.Barrier(5)
+
+    def waiting(*args, **options):
+        all_started.wait(timeout=60)
+        return fit(*args, **options)
+
+    monkeypatch.setattr(modelling, "fit_forest", waiting)
+    assert modelling.model_comparison(_table(spark, *numbers)).count() == 3
