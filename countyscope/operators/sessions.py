@@ -76,13 +76,6 @@ def sessionize(samples: DataFrame, keys, ts: str, value: str, max_gap_minutes: i
     return _events(_as_points(by_day(samples, keys, ts), value), keys, ts, max_gap_minutes, step_minutes)
 
 
-def sessionize_points(points: DataFrame, keys, ts: str, max_gap_minutes: int = 135,
-                      step_minutes: int = 15) -> DataFrame:
-    """Events of points that are already distinct per (keys, ts), with ``_day``, ``_magnitude`` and
-    ``_copies``; the same rows ``sessionize`` gives for the samples behind them."""
-    return _events(points, keys, ts, max_gap_minutes, step_minutes)
-
-
 def _events(points: DataFrame, keys, ts: str, max_gap_minutes: int, step_minutes: int) -> DataFrame:
     segmented = segment_points(points, keys, ts, max_gap_minutes)
     return events_from_segments(numbered_segments(segmented, keys, ts, max_gap_minutes), keys, step_minutes)

@@ -8,30 +8,30 @@ stop and restart at any point gives the same rows, each event once.
 Layout under ``output_dir`` (every table partitioned by ``bucket``, a hash of the
 county group, and ``batch``, the micro-batch id):
 
-- ``points``: the kept samples of each micro-batch, pre-aggregated to one row per
-  (group, time) with total count, copies and largest single count;
-- ``events``: events written by each micro-batch (new or recomputed ones);
-- ``retired``: events of earlier micro-batches that a micro-batch replaced (named by
-  group, start time and writing batch; ``last_time`` lets scans skip old history);
+- ``points``: the kept samples of each micro-batch. Samples of a group that were read together and
+  follow each other within the gap limit are one row with its first and last time, total count and
+  copies, and the largest single count at the last time;
+- ``events``: events written by each micro-batch (new or recomputed ones). ``replaced`` names those of
+  earlier micro-batches, by start time and writing batch, whose place an event takes;
 - ``finished``: the micro-batches whose tables are complete;
 - ``ongoing``, on request: after each micro-batch the outages still going on, as a stored table.
 
 Every so many micro-batches, and when ``fold_batches`` is called, the stored batches are
-folded into one: its points and current events start a new folder with the same tables, and
-later micro-batches are written there. A row in ``folds`` makes the folder valid, so a fold
+folded into one: its current events and its latest points start a new folder with the same tables,
+and later micro-batches are written there. A row in ``folds`` makes the folder valid, so a fold
 that stops halfway changes nothing. Readers use the newest valid folder only.
 
-The current events are ``events`` minus ``retired``. Micro-batch N reads only what
+The current events are those that no later one replaces. Micro-batch N reads only what
 micro-batches before N wrote, plus its own points, and overwrites only its own
-``batch=N`` partitions. Replaying N after a failure therefore rewrites identical
-files: nothing is lost and nothing counts twice. Structured Streaming's checkpoint
+``batch=N`` partitions. Replaying N after a failure therefore rewrites the same
+rows: nothing is lost and nothing counts twice. Structured Streaming's checkpoint
 records which micro-batches are done and which input files each one covers.
 
-Work per micro-batch is bounded by what it touches: the new points, and for each
-touched group only the events within the gap limit of the new points and the stored
-points inside their time span (partition pruning on ``bucket``; time bounds as
-literals, which Parquet statistics use to skip older files). The whole history is
-never re-sessionized or re-read.
+Later samples can only lengthen or join events, never part them, so an event's totals
+are all that is needed of its samples. Work per micro-batch is bounded by what it touches:
+the new points, and for each touched group the events within the gap limit of the new
+points (partition pruning on ``bucket``; time bounds as literals, which Parquet statistics
+use to skip older files). Samples of earlier micro-batches are never read again.
 """
 
 from __future__ import annotations
@@ -40,13 +40,17 @@ import datetime as dt
 import math
 import os
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
-from countyscope.functions.columns import add_minutes
-from countyscope.operators.sessions import sessionize_points
+from countyscope.functions.columns import add_minutes, hours_between
 from countyscope.plans.outages import GROUP_KEYS, MAX_GAP_MINUTES, STEP_MINUTES, TIME, VALUE, kept_samples
 from countyscope.sources.sinks import append_rows, write_table
 from countyscope.sources.tables import read_if_present, stream_table
@@ -56,20 +60,18 @@ _GROUP_SCHEMA = "fips_code long, county string, state string, start_time timesta
 EVENT_SCHEMA = _GROUP_SCHEMA + "end_time timestamp_ntz, duration_hrs double, magnitude long, sample_count long, last_time timestamp_ntz"
 ONGOING_SCHEMA = _GROUP_SCHEMA + "last_sample_time timestamp_ntz, hours_so_far double, customers_out long, magnitude long"
 DEFAULT_BUCKETS = 64
+SHARE = ["bucket", "_share"]
+REPLACED = "array<struct<start_time: timestamp_ntz, last_time: timestamp_ntz, batch: bigint>>"
 FOLD_EVERY = 100
 ROWS_PER_TASK = 1 << 18
 STRETCHES_PER_TASK = 8
+ROWS_READ_TOGETHER = 1 << 19
 
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*GROUP_KEYS), F.lit(buckets)).cast("int")
 
 
-def _by_bucket(df: DataFrame) -> DataFrame:
-    """``df`` with rows of a bucket together, in as many tasks as their size asks for."""
-    return df.hint("rebalance", F.col("bucket"))
-
-
 def _write_partitions(df: DataFrame, path: str) -> None:
     """Overwrite only the (bucket, batch) partitions present in ``df``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(path)
@@ -80,6 +82,58 @@ def _tasks(rows: DataFrame) -> int:
     return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
 
 
+def _pieces(samples: DataFrame) -> DataFrame:
+    """Kept samples as rows of ``points``, named by their last time.
+
+    They are put together in the task that reads them, so far fewer rows move than there are samples. The
+    order of arrival decides how many pieces an event comes in, not what they add up to.
+    """
+    time, value = samples.schema[TIME].dataType, samples.schema[VALUE].dataType
+    total = T.DoubleType() if isinstance(value, T.FractionalType) else T.LongType()
+    schema = T.StructType([*[samples.schema[c] for c in (*GROUP_KEYS, TIME)], T.StructField("_first", time), T.StructField("_magnitude", total),
+                           T.StructField("_copies", T.LongType()), T.StructField("_largest", total)])
+    arrow_schema, gap = to_arrow_schema(schema), MAX_GAP_MINUTES * 60_000_000
+
+    def joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        codes = [rows[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in GROUP_KEYS]
+        at = rows[TIME].cast(pa.timestamp("us")).cast(pa.int64()).to_numpy()
+        counts = rows[VALUE].cast(arrow_schema.field("_magnitude").type).to_numpy()
+        order = np.lexsort((counts, at, *codes))
+        at, counts = at[order], counts[order]
+        opens = np.append(True, np.diff(at) > gap)
+        for code in codes:
+            opens[1:] |= np.diff(code[order]) != 0
+        first = np.flatnonzero(opens)
+        last = np.append(first[1:], len(at)) - 1
+        if np.abs(np.add.reduceat(counts.astype(float), first)).max() >= 2.0 ** 63 and total == T.LongType():
+            raise OverflowError("the total count of an outage does not fit a long")
+        ends = rows.select([*GROUP_KEYS, TIME]).take(pa.array(order[last])).combine_chunks()
+        starts = rows[TIME].take(pa.array(order[first])).combine_chunks()
+        columns = [*[ends[c].combine_chunks() for c in ends.column_names], starts, np.add.reduceat(counts, first), last - first + 1, counts[last]]
+        return pa.RecordBatch.from_arrays([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow_schema)],
+                                          schema=arrow_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            if len(batch):
+                held, size = [*held, batch], size + len(batch)
+            if size >= ROWS_READ_TOGETHER:
+                yield joined(held)
+                held, size = [], 0
+        if held:
+            yield joined(held)
+
+    return samples.mapInArrow(run, schema)
+
+
+def _pooled_points(rows: DataFrame, buckets: int) -> DataFrame:
+    """Pieces of a group with the same last time belong to one event, so they become one row."""
+    return _pooled(rows, buckets, F.min("_first").alias("_first"), F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"),
+                   F.max("_largest").alias("_largest"))
+
+
 def _pooled(rows: DataFrame, buckets: int, *totals) -> DataFrame:
     """One row per group and time. Rows are dealt out by bucket and stretch of time, as they are then written, so they move once.
 
@@ -95,19 +149,24 @@ def _pooled(rows: DataFrame, buckets: int, *totals) -> DataFrame:
     return dealt.groupBy("bucket", "_stretch", *GROUP_KEYS, TIME).agg(*totals).drop("_stretch")
 
 
-def _current(events: DataFrame | None, retired: DataFrame | None) -> DataFrame | None:
-    """Events not replaced by a later micro-batch; an event is named by its group, start
-    time and the micro-batch that wrote it. Kept samples have no NULL group key."""
-    if events is None or retired is None:
-        return events
-    replaced = retired.select("bucket", *GROUP_KEYS, "start_time", F.col("of_batch").alias("batch"))
-    return events.join(replaced, on=["bucket", *GROUP_KEYS, "start_time", "batch"], how="left_anti")
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows of a group in one task, and those of a bucket in few. A step by ``SHARE`` and group, and the write after it, move no row again."""
+    tasks = _tasks(rows)
+    shares = math.ceil(STRETCHES_PER_TASK * tasks / DEFAULT_BUCKETS)
+    return rows.withColumn("_share", F.pmod(F.hash(*GROUP_KEYS), F.lit(shares))).repartition(tasks, *SHARE)
+
 
+def _with_replaced(events: DataFrame) -> DataFrame:
+    """``events`` and, marked as ``_gone``, the names of those that they replace."""
+    gone = events.select("bucket", *GROUP_KEYS, F.explode("replaced").alias("_old")).select("bucket", *GROUP_KEYS, "_old.*", F.lit(True).alias("_gone"))
+    return events.drop("replaced").withColumn("_gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)
 
-def _time_bounds(ranges: DataFrame):
-    """Earliest ``_lo`` and latest ``_hi`` over a small per-group range table."""
-    row = ranges.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-    return row["lo"], row["hi"]
+
+def _current(dealt: DataFrame) -> DataFrame:
+    """Dealt events not replaced by a later micro-batch; an event is named by its group, start
+    time and the micro-batch that wrote it. Kept samples have no NULL group key."""
+    named = Window.partitionBy(*SHARE, *GROUP_KEYS, "start_time", "batch")
+    return dealt.withColumn("_gone", F.bool_or("_gone").over(named)).where(~F.col("_gone")).drop("_gone")
 
 
 def _ntz(value, minutes: int = 0) -> F.Column:
@@ -142,12 +201,13 @@ def fold_batches(spark: SparkSession, output_dir: str) -> None:
     name = f"folded-{uuid.uuid4().hex}"
     target = os.path.join(output_dir, name)
     number = F.lit(last).cast("bigint")
-    merged = _pooled(points.where(done), DEFAULT_BUCKETS, F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"),
-                     F.max("_largest").alias("_largest"))
-    _write_partitions(merged.withColumn("batch", number), os.path.join(target, "points"))
-    events, retired = (read_if_present(spark, os.path.join(folder, n)) for n in ("events", "retired"))
-    current = _current(events.where(done), retired.where(done) if retired is not None else None)
-    _write_partitions(_by_bucket(current.withColumn("batch", number)), os.path.join(target, "events"))
+    # Of the samples, only those of outages that may still go on are asked for again.
+    points = points.where(done)
+    latest = points.where(F.col(TIME) >= _ntz(points.agg(F.max(TIME)).first()[0], -MAX_GAP_MINUTES))
+    _write_partitions(_pooled_points(latest, DEFAULT_BUCKETS).withColumn("batch", number), os.path.join(target, "points"))
+    events = read_if_present(spark, os.path.join(folder, "events")).where(done)
+    current = _current(_dealt(_with_replaced(events))).drop("_share")
+    _write_partitions(current.withColumn("batch", number).withColumn("replaced", F.lit(None).cast(REPLACED)), os.path.join(target, "events"))
     append_rows(spark.createDataFrame([(last, name)], "through long, folder string").coalesce(1), os.path.join(output_dir, "folds"))
 
 
@@ -178,76 +238,51 @@ class _BatchWriter:
             write_table(ongoing_events(spark, self.output_dir), os.path.join(self.output_dir, "ongoing"))
 
     def _add(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        kept = kept_samples(batch)
-        new_points = _pooled(kept.withColumn("bucket", _bucket(self.buckets)), self.buckets,
-                             F.sum(VALUE).alias("_magnitude"), F.count(F.lit(1)).alias("_copies"), F.max(VALUE).alias("_largest"))
-        _write_partitions(new_points.withColumn("batch", F.lit(batch_id).cast("bigint")), self._path("points"))
+        pieces = _pieces(kept_samples(batch)).withColumn("bucket", _bucket(self.buckets))
+        number = F.lit(batch_id).cast("bigint")
+        _write_partitions(_pooled_points(pieces, self.buckets).withColumn("batch", number), self._path("points"))
 
-        points_all = read_if_present(spark, self._path("points"))
-        if points_all is None:
+        points = read_if_present(spark, self._path("points"))
+        if points is None:
             return
-        new_points = points_all.filter(F.col("batch") == batch_id)
+        points = points.where(F.col("batch") == batch_id)
         # Touched buckets: at most ``buckets`` small integers, used for partition pruning.
-        touched = [r["bucket"] for r in new_points.select("bucket").distinct().collect()]
+        lo, hi, touched = points.agg(F.min("_first"), F.max(TIME), F.collect_set("bucket")).first()
         if not touched:
             return
-        in_touched = F.col("bucket").isin(touched)
-        ranges = new_points.groupBy("bucket", *GROUP_KEYS).agg(F.min(TIME).alias("_lo"), F.max(TIME).alias("_hi"))
-
-        # Only events ending within the gap limit of the batch's times can be reached.
-        # The bounds are literals, so they reach the Parquet scans and row-group
-        # statistics skip older history instead of reading it every micro-batch.
-        lo, hi = _time_bounds(ranges)
-        near = (F.col("start_time") <= _ntz(hi, MAX_GAP_MINUTES)) & \
-               (F.col("last_time") >= _ntz(lo, -MAX_GAP_MINUTES))
-        earlier = in_touched & (F.col("batch") < batch_id) & near
-        events_all = read_if_present(spark, self._path("events"))
-        retired_all = read_if_present(spark, self._path("retired"))
-        state = _current(
-            events_all.filter(earlier) if events_all is not None else None,
-            retired_all.filter(earlier) if retired_all is not None else None,
-        )
-
-        # Earlier events that the new points can reach: within the gap limit of the
-        # group's new time range (anything between them is covered too).
-        if state is not None:
-            e, r = state.alias("e"), F.broadcast(ranges).alias("r")
-            reach = (F.col("e.start_time") <= add_minutes(F.col("r._hi"), MAX_GAP_MINUTES)) & \
-                    (F.col("e.last_time") >= add_minutes(F.col("r._lo"), -MAX_GAP_MINUTES))
-            affected = e.join(r, on=["bucket", *GROUP_KEYS], how="inner").filter(reach) \
-                .select("bucket", *GROUP_KEYS, "start_time", "last_time", "batch")
-            spans = ranges.join(
-                affected.groupBy("bucket", *GROUP_KEYS).agg(F.min("start_time").alias("_elo"),
-                                                             F.max("last_time").alias("_ehi")),
-                on=["bucket", *GROUP_KEYS], how="left",
-            ).select("bucket", *GROUP_KEYS,
-                     F.least("_lo", F.coalesce("_elo", "_lo")).alias("_lo"),
-                     F.greatest("_hi", F.coalesce("_ehi", "_hi")).alias("_hi"))
+        rows = points.select("bucket", *GROUP_KEYS, F.col("_first").alias("start_time"), F.col(TIME).alias("last_time"),
+                             F.col("_magnitude").alias("magnitude"), F.col("_copies").alias("sample_count"), "batch", F.lit(False).alias("_gone"))
+        events = read_if_present(spark, self._path("events"))
+        if events is not None:
+            # Only events ending within the gap limit of the batch's times can be reached.
+            # The bounds are literals, so they reach the Parquet scans and row-group
+            # statistics skip older history instead of reading it every micro-batch.
+            near = (F.col("start_time") <= _ntz(hi, MAX_GAP_MINUTES)) & (F.col("last_time") >= _ntz(lo, -MAX_GAP_MINUTES))
+            earlier = events.where(F.col("bucket").isin(touched) & (F.col("batch") < batch_id) & near)
+            # Of those, the ones within the gap limit of their own group's times. Ranges, one row per county, are broadcast.
+            ranges = points.groupBy("bucket", *GROUP_KEYS).agg(F.min("_first").alias("_lo"), F.max(TIME).alias("_hi"))
+            reached = (F.col("start_time") <= add_minutes("_hi", MAX_GAP_MINUTES)) & (F.col("last_time") >= add_minutes("_lo", -MAX_GAP_MINUTES))
+            earlier = _with_replaced(earlier).join(F.broadcast(ranges), ["bucket", *GROUP_KEYS]).where(reached)
+            rows = rows.unionByName(earlier.select(rows.columns))
+            rows = _current(_dealt(rows))
         else:
-            affected = None
-            spans = ranges
-
-        # Every stored point of a touched group inside its span, from all batches up to
-        # this one; a time delivered in several batches is summed once more here.
-        span_lo, span_hi = _time_bounds(spans)
-        p = points_all.filter(in_touched & (F.col("batch") <= batch_id)
-                              & F.col(TIME).between(_ntz(span_lo), _ntz(span_hi)))
-        # Spans, one row per county, are broadcast, so only county-days meet in a task.
-        window = p.join(F.broadcast(spans), on=["bucket", *GROUP_KEYS]).filter(F.col(TIME).between(F.col("_lo"), F.col("_hi")))
-        day = [*GROUP_KEYS, "_day"]
-        points = window.withColumn("_day", F.to_date(TIME)).repartition(_tasks(p), "bucket", *day).groupBy("bucket", *day, TIME).agg(
-            F.sum("_magnitude").alias("_magnitude"), F.sum("_copies").alias("_copies"))
-        rebuilt = sessionize_points(points, ["bucket", *GROUP_KEYS], TIME, MAX_GAP_MINUTES, STEP_MINUTES)
-        rebuilt = rebuilt.select(
-            "bucket", *GROUP_KEYS, "start_time", "end_time", "duration_hrs", "magnitude", "sample_count",
-            add_minutes("end_time", -STEP_MINUTES).alias("last_time"),
-            F.lit(batch_id).cast("bigint").alias("batch"))
-        _write_partitions(_by_bucket(rebuilt), self._path("events"))
-        if affected is not None:
-            retired = affected.select("bucket", *GROUP_KEYS, "start_time", "last_time",
-                                      F.col("batch").alias("of_batch")) \
-                .withColumn("batch", F.lit(batch_id).cast("bigint"))
-            _write_partitions(_by_bucket(retired), self._path("retired"))
+            rows = _dealt(rows)
+
+        # Pieces may overlap, so a new event begins after the latest time of all rows before.
+        group = [*SHARE, *GROUP_KEYS]
+        in_order = Window.partitionBy(*group).orderBy("start_time", "last_time", "batch").rowsBetween(Window.unboundedPreceding, -1)
+        joins = F.col("start_time") <= add_minutes(F.max("last_time").over(in_order), MAX_GAP_MINUTES)
+        opens = rows.withColumn("_opens", F.when(joins, 0).otherwise(1))
+        numbered = opens.withColumn("_event", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        old = F.when(F.col("batch") < batch_id, F.struct("start_time", "last_time", "batch"))
+        rebuilt = numbered.groupBy(*group, "_event").agg(
+            F.min("start_time").alias("start_time"), F.max("last_time").alias("last_time"), F.sum("magnitude").alias("magnitude"),
+            F.sum("sample_count").alias("sample_count"), F.max("batch").alias("batch"), F.collect_list(old).alias("replaced"))
+        end = add_minutes("last_time", STEP_MINUTES)
+        changed = rebuilt.where(F.col("batch") == batch_id).select(
+            "bucket", *GROUP_KEYS, "start_time", end.alias("end_time"), hours_between("start_time", end).alias("duration_hrs"),
+            "magnitude", "sample_count", "last_time", "batch", F.col("replaced").cast(REPLACED).alias("replaced"))
+        _write_partitions(changed, self._path("events"))
 
 
 def start_event_stream(spark: SparkSession, source_path: str, output_dir: str, checkpoint_dir: str,
@@ -274,11 +309,13 @@ def _events_so_far(spark: SparkSession, output_dir: str, since: F.Column | None
     events = read_if_present(spark, os.path.join(folder, "events"))
     if events is None:
         return spark.createDataFrame([], EVENT_SCHEMA)
-    wanted = F.col("batch") <= _last_finished(spark, folder, through)
+    last = _last_finished(spark, folder, through)
+    events = events.where(F.col("batch") <= last)
     if since is not None:
-        wanted = wanted & (F.col("last_time") >= since)
-    retired = read_if_present(spark, os.path.join(folder, "retired"))
-    return _current(events.where(wanted), retired.where(wanted) if retired is not None else None)
+        events = events.where(F.col("last_time") >= since)
+    if last == through:
+        return events  # a snapshot holds no event that was replaced
+    return _current(_dealt(_with_replaced(events)))
 
 
 def current_events(spark: SparkSession, output_dir: str) -> DataFrame:

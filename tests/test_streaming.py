@@ -155,3 +155,17 @@ def test_samples_of_few_days_are_shared_by_many_tasks(spark, monkeypatch):
     pooled = events._pooled(samples, 2, F.count(F.lit(1)).alias("n"))
     sizes = [r["count"] for r in pooled.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 600
+
+
+def test_stored_rows_grow_with_the_outages_not_with_their_samples(spark, tmp_path):
+    """Made-up samples: one outage of 400 samples, which arrive in three files, the middle of it last."""
+    start = dt.datetime(2023, 6, 1)
+    table = pa.table({"fips_code": [1] * 400, "county": ["A"] * 400, "state": ["S"] * 400, "sum": [10 + i % 7 for i in range(400)],
+                      "run_start_time": pa.array([start + dt.timedelta(minutes=15 * i) for i in range(400)], pa.timestamp("us"))})
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    for i, part in enumerate((range(100), range(300, 400), range(100, 300))):
+        _write_parts(source, table, [(i, part)])
+        _drain(spark, source, out, checkpoint)
+    assert spark.read.parquet(f"{out}/points").count() == 3
+    event, = current_events(spark, out).collect()
+    assert (event.start_time, event.duration_hrs, event.magnitude, event.sample_count) == (start, 100.0, sum(10 + i % 7 for i in range(400)), 400)
