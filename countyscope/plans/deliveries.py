@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import normalize_key, to_number
@@ -106,30 +106,47 @@ def merged_indicators(longs: dict[str, DataFrame], records: DataFrame) -> DataFr
     The latest record of a cell counts. Stored rows of other cells stay as they are, repeated
     ones too. ``delivered`` tells where a row comes from.
     """
+    return merged_cells(longs, records).drop("area_key")
+
+
+def merged_cells(longs: dict[str, DataFrame], records: DataFrame) -> DataFrame:
+    """``merged_indicators`` with ``area_key``, the area's key as the stored row spells it."""
     key = ["source", "fips_code", "attribute"]
     named = _indicator_cells(records).where(F.col("area_key").isNotNull() & F.col("attribute").isNotNull())
     latest = (named.withColumn("fips_code", normalize_key("area_key", "area key")).groupBy(*key)
               .agg(F.max_by(F.struct("state", "area_name", "value"), F.struct("file_id", "record_no")).alias("_last"))
-              .select(*key, "_last.*", F.lit(True).alias("delivered")))
+              .select(*key, "_last.*", F.lit(True).alias("delivered"), F.lit(None).cast("string").alias("area_key")))
     stored = None
     for source in SOURCE_ORDER:
         state = TABLE_COLUMNS[source][1]
         rows = longs[source].select(
             F.lit(source).alias("source"), normalize_key(SOURCES[source].key, "area key").alias("fips_code"),
             F.col(state).alias("state"), F.col("Area_name").alias("area_name"), F.col("Attribute").alias("attribute"),
-            F.col("Value").cast("string").alias("value"), F.lit(False).alias("delivered"))
+            F.col("Value").cast("string").alias("value"), F.lit(False).alias("delivered"),
+            F.col(SOURCES[source].key).cast("string").alias("area_key"))
         stored = rows if stored is None else stored.unionByName(rows)
-    columns = ["source", "fips_code", "state", "area_name", "attribute", "value", "delivered"]
+    columns = ["source", "fips_code", "state", "area_name", "attribute", "value", "delivered", "area_key"]
     return stored.join(latest.select(*key), key, "left_anti").select(columns).unionByName(latest.select(columns))
 
 
 def updated_long_tables(merged: DataFrame) -> dict[str, DataFrame]:
-    """The merged indicators as one long table per source again, with that source's column names."""
+    """The merged cells as one long table per source again, with that source's column names.
+
+    An area that is stored under two spellings of its key stays two areas, as it is without a delivery;
+    delivered cells go to the first of them.
+    """
+    stored_key = F.min("area_key").over(Window.partitionBy("source", "fips_code"))
+    merged = merged.withColumn("area_key", F.coalesce("area_key", stored_key, F.col("fips_code").cast("string")))
     return {s: merged.where(F.col("source") == s).select(
-        F.col("fips_code").cast("string").alias(SOURCES[s].key), F.col("attribute").alias("Attribute"), F.col("value").alias("Value"))
+        F.col("area_key").alias(SOURCES[s].key), F.col("attribute").alias("Attribute"), F.col("value").alias("Value"))
         for s in SOURCE_ORDER}
 
 
+def _delivery_order() -> Column:
+    """A number that grows with the file and the record. It is a decimal, since file numbers may take a whole long."""
+    return F.col("file_id").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("record_no")
+
+
 def with_delivered_facilities(facilities: DataFrame, records: DataFrame) -> DataFrame:
     """Stored facilities and one more for each delivered record. New ones get ids below zero."""
     def typed(name: str) -> Column:
@@ -137,8 +154,7 @@ def with_delivered_facilities(facilities: DataFrame, records: DataFrame) -> Data
         return (to_number(cell) if name in NUMERIC_COLUMNS else cell).alias(name)
 
     names = TABLE_COLUMNS["facilities"]
-    number = -(F.col("file_id") * F.lit(1 << 32) + F.col("record_no"))
-    new = records.where(F.col("source") == "facilities").select(number.alias("facility_id"), *map(typed, names))
+    new = records.where(F.col("source") == "facilities").select((-_delivery_order()).alias("facility_id"), *map(typed, names))
     return facilities.select("facility_id", *names).unionByName(new)
 
 
@@ -147,7 +163,7 @@ def with_delivered_adjacency(adjacency: DataFrame, records: DataFrame) -> DataFr
     columns = ["county_name", "county_geoid", "neighbor_name", "neighbor_geoid"]
     cells = [F.col("cells")[name].alias(column) for name, column in zip(TABLE_COLUMNS["adjacency"], columns)]
     last = adjacency.agg(F.max("line_no")).first()[0] or 0
-    line = F.lit(last) + F.col("file_id") * F.lit(1 << 32) + F.col("record_no")
+    line = F.lit(last) + _delivery_order()
     new = records.where(F.col("source") == "adjacency").select(line.alias("line_no"), *cells).where("county_name IS NOT NULL AND county_geoid IS NOT NULL")
     return adjacency.select("line_no", *columns).unionByName(new)
 

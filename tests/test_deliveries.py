@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from countyscope import jobs
-from countyscope.plans import deliveries
+from countyscope.plans import deliveries, indicators
 from countyscope.sources.sinks import read_stored_table
 
 
@@ -54,6 +54,31 @@ def test_merge_keeps_replaces_and_adds(spark):
     assert [r.value for r in deliveries.unusable_indicator_records(records).collect()] == ["8"]
 
 
+def test_an_area_stored_under_two_spellings_stays_two_areas(spark):
+    rows = [("01001", "AL", "A", "POV_2023", "1"), ("1001", "AL", "A", "POV_2023", "2"), ("1001", "AL", "A", "INC_2023", "3")]
+    longs = {s: spark.createDataFrame(rows if s == "poverty" else [], ", ".join(f"{c} string" for c in deliveries.TABLE_COLUMNS[s])) for s in indicators.SOURCE_ORDER}
+
+    def refreshed(text):
+        records = deliveries.delivered_records(_files(spark, (1, "poverty", text)))
+        updated = deliveries.updated_long_tables(deliveries.merged_cells(longs, records))
+        return sorted(tuple(r) for r in indicators.wide_indicators(updated["poverty"], indicators.SOURCES["poverty"]).collect())
+
+    assert refreshed(b"") == [("01001", None, "1"), ("1001", "3", "2")]
+    assert refreshed(b"FIPS_Code,Attribute,Value\n1001,INC_2023,4\n1003,INC_2023,5\n") == [("01001", "4", "1"), ("1001", None, "2"), ("1003", "5", None)]
+
+
+def test_large_file_numbers_keep_their_order(spark):
+    header = b"County Name|County GEOID\n"
+    files = _files(spark, (2**63 - 1, "adjacency", header + b"D, TX|4\nE, TX|5\n"), (2**40, "adjacency", header + b"B, TX|2\nC, TX|3\n"),
+                   (2**62, "facilities", b"Data_center\nY\nX\n"))
+    records = deliveries.delivered_records(files)
+    lines = spark.createDataFrame([(2**62, "A, TX", "1", "A, TX", "1")], "line_no long, county_name string, county_geoid string, neighbor_name string, neighbor_geoid string")
+    assert [r.county_geoid for r in deliveries.with_delivered_adjacency(lines, records).orderBy("line_no").collect()] == ["1", "2", "3", "4", "5"]
+    sites = spark.createDataFrame([(7, "Z", None, None, None, None)], "facility_id long, Data_center string, Latitude_of_data_center string, "
+                                  "Longitude_of_data_center string, power_usage_2023_kwh double, carbon_emission_2023_tons double")
+    assert [r.Data_center for r in deliveries.with_delivered_facilities(sites, records).orderBy("facility_id").collect()] == ["X", "Y", "Z"]
+
+
 def test_stored_deliveries(spark, tiny_tables, tmp_path):
     jobs.store_delivered_tables(spark, tiny_tables, str(tmp_path))
     jobs.store_indicator_delivery(spark, tiny_tables, str(tmp_path))
